@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.operators import (admission, billing, context, conversations, metering, policies, reports,
-                                 subscriptions)
+from meterflow.operators import (admission, billing, context, conversations, forecasting, invoices, metering,
+                                 policies, reports, subscriptions)
 from meterflow.plans.tables import Tables
 
 AS_OF = "2025-07-01T00:00:00Z"
@@ -365,3 +365,22 @@ def build_owner_context(spark: SparkSession, table_dir: str) -> DataFrame:
 def build_legacy_context(spark: SparkSession, table_dir: str) -> DataFrame:
     t = Tables(spark, table_dir)
     return context.build_legacy_context(t.settings, t.tenants, t.bills)
+
+
+# ----------------------------------------------------------------------------
+# invoices and forecasts
+
+def render_invoices(spark: SparkSession, table_dir: str, templates: dict[str, str] | None = None) -> DataFrame:
+    t = Tables(spark, table_dir)
+    return invoices.render_invoices(reconciled(t), t.tenants, t.settings, templates)
+
+
+def forecast_tenant_units(spark: SparkSession, table_dir: str) -> DataFrame:
+    t = Tables(spark, table_dir)
+    return forecasting.forecast_tenant_units(t.bills, t.tenants)
+
+
+def predict_unpaid_bills(spark: SparkSession, table_dir: str, as_of=AS_OF_DATE) -> DataFrame:
+    t = Tables(spark, table_dir)
+    scored, _ = forecasting.predict_unpaid_bills(reconciled(t), t.payments, as_of)
+    return scored
