@@ -1,4 +1,4 @@
-SELECT change_id, new_settings.user_id AS user_id,
+SELECT change_id, coalesce(new_settings.user_id, new_user_id) AS user_id,
   CASE WHEN old_settings.plan_id IS DISTINCT FROM new_settings.plan_id THEN 'plan_id'
        WHEN old_settings.current_period_end IS DISTINCT FROM new_settings.current_period_end THEN 'current_period_end'
        WHEN old_settings.ai_quota_resets_at IS DISTINCT FROM new_settings.ai_quota_resets_at THEN 'ai_quota_resets_at'
