@@ -10,7 +10,7 @@ from meterflow.functions.timeutil import date_lit, month_index
 
 def _monthly(bills: DataFrame) -> DataFrame:
     b = bills.where(F.col("units").isNotNull() & (F.col("units") >= 0))
-    return (b.groupBy("user_id", "tenant_id", month_index(F.col("bill_date")).alias("m"))
+    return (b.groupBy("tenant_id", month_index(F.col("bill_date")).alias("m"))
             .agg(F.sum(F.col("units").cast("double")).alias("units")))
 
 
@@ -31,7 +31,9 @@ def forecast_tenant_units(bills: DataFrame, tenants: DataFrame, window: int = 3,
                           high_ratio: float = 1.25) -> DataFrame:
     """Next month's units per active tenant: deseasonalized recent level times the target month's season.
 
-    The level is the mean of the last ``window`` billed months divided by
+    Months are the tenant's own (bills filed under another owner id still
+    count for the tenant); the owner is the tenant's. The level is the mean
+    of the last ``window`` billed months divided by
     their seasonal index; the forecast month is the month after the tenant's
     last billed month. ``likely_high`` marks forecasts above ``high_ratio``
     times the tenant's mean monthly units.
@@ -42,7 +44,7 @@ def forecast_tenant_units(bills: DataFrame, tenants: DataFrame, window: int = 3,
           .withColumn("season", F.coalesce(F.col("season"), F.lit(1.0))))
     w_last = Window.partitionBy("tenant_id").orderBy(F.col("m").desc())
     ranked = ms.withColumn("__rn", F.row_number().over(w_last))
-    agg = ranked.groupBy("tenant_id", "user_id").agg(
+    agg = ranked.groupBy("tenant_id").agg(
         F.avg(F.when(F.col("__rn") <= window, F.col("units") / F.when(F.col("season") > 0, F.col("season"))
                                                   .otherwise(F.lit(1.0)))).alias("level"),
         F.max("m").alias("last_m"),
@@ -51,8 +53,8 @@ def forecast_tenant_units(bills: DataFrame, tenants: DataFrame, window: int = 3,
     agg = agg.withColumn("target_m", F.col("last_m") + 1)
     agg = agg.join(season, (agg["target_m"] % 12 + 1) == season["cal_month"], "left")
     forecast = F.col("level") * F.coalesce(F.col("season"), F.lit(1.0))
-    active = tenants.where(F.col("move_out_date").isNull()).select(F.col("tenant_id").alias("__tid"))
-    out = agg.join(active, agg["tenant_id"] == active["__tid"], "left_semi")
+    active = tenants.where(F.col("move_out_date").isNull()).select(F.col("tenant_id").alias("__tid"), "user_id")
+    out = agg.join(active, agg["tenant_id"] == active["__tid"], "inner")
     target_ym = F.format_string("%04d-%02d", (F.col("target_m") / 12).cast("int"), F.col("target_m") % 12 + 1)
     return out.select("tenant_id", "user_id", target_ym.alias("target_ym"),
                       F.round(forecast, 2).alias("forecast_units"),
