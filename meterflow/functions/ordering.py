@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterflow.session import materialize
+
 
 def prior_sum(df: DataFrame, keys: list[str], order: list[str], bucket: Column,
               value: Column, out: str, inclusive: bool = False) -> DataFrame:
@@ -27,22 +29,41 @@ def prior_sum(df: DataFrame, keys: list[str], order: list[str], bucket: Column,
     ``bucket`` must be non-decreasing along ``order`` within each key (a day
     of an event time, or a block of an increasing id). With ``inclusive``
     the row's own value is counted too.
+
+    The input is shuffled by (keys, bucket) for a window pass giving each
+    row's running sum inside its bucket; bucket totals are aggregated with a
+    map-side combine and get their running offset over the (small) table of
+    buckets; a join on (keys, bucket) adds it back. The join reuses the
+    window's partitioning, so only the small offsets table moves. The input
+    is materialized once, since both branches read it.
     """
     b, v = "__bucket", "__value"
-    d = df.withColumn(b, bucket).withColumn(v, value.cast("long"))
-    totals = d.groupBy(*keys, b).agg(F.sum(v).alias("__bucket_total"))
-    w_buckets = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, b, F.coalesce(F.sum("__bucket_total").over(w_buckets), F.lit(0))
-                            .alias("__offset"))
+    # NULL keys form their own group, as in a window. Keys are replaced by a
+    # non-NULL value plus a NULL flag so that every step can use plain
+    # equality and the join keeps the window's partitioning.
+    dtypes = dict(df.dtypes)
+    gk = []
+    d = df
+    for i, k in enumerate(keys):
+        d = (d.withColumn(f"__g{i}", F.coalesce(F.col(k), F.lit(0).cast(dtypes[k])))
+             .withColumn(f"__n{i}", F.col(k).isNull()))
+        gk += [f"__g{i}", f"__n{i}"]
+    # Shuffle by (keys, bucket) explicitly: an input already partitioned by
+    # the keys alone would satisfy the window's clustering and keep a hot
+    # key's rows in one task.
+    d0 = materialize(d.withColumn(b, bucket).withColumn(v, value.cast("long")))
+    d = d0.repartition(*gk, b)
     frame_end = 0 if inclusive else -1
-    w_rows = Window.partitionBy(*keys, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
-    inner = d.withColumn("__inner", F.coalesce(F.sum(v).over(w_rows), F.lit(0)))
-    renamed = offsets.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)],
-                             F.col(b).alias("__kb"), "__offset")
-    cond = [inner[k].eqNullSafe(renamed[f"__k{i}"]) for i, k in enumerate(keys)] + [inner[b] == renamed["__kb"]]
-    joined = inner.join(renamed, cond, "left")
+    w_rows = Window.partitionBy(*gk, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
+    d = d.withColumn("__inner", F.coalesce(F.sum(v).over(w_rows), F.lit(0)))
+    # Bucket totals aggregate map-side before their shuffle, so a hot key
+    # sends one row per bucket and task.
+    totals = d0.groupBy(*gk, b).agg(F.coalesce(F.sum(v), F.lit(0)).alias("__bucket_total"))
+    w_buckets = Window.partitionBy(*gk).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*gk, b, F.coalesce(F.sum("__bucket_total").over(w_buckets), F.lit(0)).alias("__offset"))
+    joined = d.join(offsets, [*gk, b], "left")
     return (joined.withColumn(out, (F.coalesce(F.col("__offset"), F.lit(0)) + F.col("__inner")).cast("long"))
-            .drop(b, v, "__inner", "__offset", "__kb", *[f"__k{i}" for i in range(len(keys))]))
+            .drop(b, v, "__inner", "__offset", *gk))
 
 
 def position(df: DataFrame, keys: list[str], order: list[str], bucket: Column, out: str) -> DataFrame:

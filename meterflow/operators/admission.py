@@ -8,11 +8,12 @@ appearance over the (small) table of distinct new names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.functions.ordering import day_bucket, prior_sum
-from meterflow.operators.subscriptions import active_tenant_counts, limits_for, property_counts
+from meterflow.functions.ordering import day_bucket, position, prior_sum
+from meterflow.operators.subscriptions import limits_for, property_counts
+from meterflow.session import materialize
 
 
 def tenant_insert_candidates(changes: DataFrame, client_only: bool = True) -> DataFrame:
@@ -32,30 +33,34 @@ def _stored_names(tenants: DataFrame) -> DataFrame:
             .distinct())
 
 
+def owner_state(tenants: DataFrame) -> DataFrame:
+    """Per owner: stored active tenants and distinct stored property names, in one aggregation."""
+    return tenants.groupBy("user_id").agg(
+        F.count_if(F.col("move_out_date").isNull()).alias("stored_active"),
+        F.count_distinct("property_name").alias("stored_properties"))
+
+
 def _with_state(cands: DataFrame, tenants: DataFrame, plans: DataFrame) -> DataFrame:
     c = limits_for(cands, plans, "user_id")
-    active = active_tenant_counts(tenants).withColumnRenamed("user_id", "__a_owner")
-    props = property_counts(tenants).withColumnRenamed("user_id", "__p_owner2")
-    c = (c.join(active, c["user_id"] == active["__a_owner"], "left")
-         .join(props, c["user_id"] == props["__p_owner2"], "left")
-         .withColumn("stored_active", F.coalesce(F.col("active_tenants"), F.lit(0)))
-         .withColumn("stored_properties", F.coalesce(F.col("properties"), F.lit(0)))
-         .drop("__a_owner", "__p_owner2", "active_tenants", "properties"))
-    names = _stored_names(tenants)
-    known = names.withColumn("__known", F.lit(True))
+    st = owner_state(tenants).withColumnRenamed("user_id", "__s_owner")
+    c = (c.join(st, c["user_id"] == st["__s_owner"], "left")
+         .withColumn("stored_active", F.coalesce(F.col("stored_active"), F.lit(0)))
+         .withColumn("stored_properties", F.coalesce(F.col("stored_properties"), F.lit(0)))
+         .drop("__s_owner"))
+    known = _stored_names(tenants).withColumn("__known", F.lit(True))
     c = (c.join(known, (c["user_id"] == known["__n_owner"]) & (c["property_name"] == known["__n_name"]), "left")
          .withColumn("known_name", F.coalesce(F.col("__known"), F.lit(False)))
          .drop("__n_owner", "__n_name", "__known"))
-    return c
+    return materialize(c)
 
 
 def _property_pass(c: DataFrame) -> DataFrame:
     """Property step: NULL and known names pass; new names take free slots by first appearance."""
     new = c.where(F.col("property_name").isNotNull() & ~F.col("known_name"))
     first = new.groupBy(F.col("user_id").alias("__r_owner"), F.col("property_name").alias("__r_name")).agg(
-        F.min("change_id").alias("__first"))
-    ranked = first.withColumn("__rank", F.row_number().over(
-        Window.partitionBy("__r_owner").orderBy("__first")))
+        F.min("change_id").alias("__first"), F.min_by("ts", "change_id").alias("__first_ts"))
+    ranked = position(first, ["__r_owner"], ["__first"], day_bucket(F.col("__first_ts")), "__rank") \
+        .drop("__first_ts")
     c = c.join(ranked, (c["user_id"].eqNullSafe(ranked["__r_owner"])) &
                (c["property_name"] == ranked["__r_name"]), "left")
     passes = (F.col("property_name").isNull() | F.col("known_name") |
@@ -92,7 +97,7 @@ def admit_tenant_batch(cands: DataFrame, tenants: DataFrame, plans: DataFrame) -
     otherwise the tenant error.
     """
     c = _property_pass(_with_state(cands, tenants, plans))
-    c = _tenant_pass(c, F.col("property_ok"))
+    c = materialize(_tenant_pass(c, F.col("property_ok")))
     accepted_new = (c.where(F.col("tenant_ok") & F.col("property_name").isNotNull() & ~F.col("known_name"))
                     .select(F.col("user_id").alias("__f_owner"), F.col("property_name").alias("__f_name"))
                     .distinct())

@@ -23,7 +23,7 @@ from meterflow.operators import (admission, billing, context, conversations, met
                                  subscriptions)
 from meterflow.plans import queries as q
 from meterflow.plans.tables import Tables
-from meterflow.session import new_run_dir
+from meterflow.session import materialize, new_run_dir
 from meterflow.sources.schemas import SCHEMAS, TENANTS, USER_SETTINGS
 from meterflow.sources.tables import load_conformed, write_snapshot
 
@@ -359,7 +359,7 @@ def build_chat_requests_job(spark: SparkSession, table_dir: str, run_dir: str, a
                             preamble: str = context.DEFAULT_PREAMBLE) -> JobResult:
     """Write the batch-inference dataset as JSON lines."""
     t = Tables(spark, table_dir)
-    classified = q.classified_requests(t, as_of)
+    classified = materialize(q.classified_requests(t, as_of))
     ds = context.build_chat_requests(classified, conversations.dedupe_messages(t.messages), q.owner_context(t),
                                      preamble)
     res = JobResult()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from meterflow.operators import (admission, billing, context, conversations, forecasting, invoices, metering,
                                  policies, reports, subscriptions)
 from meterflow.plans.tables import Tables
+from meterflow.session import materialize
 
 AS_OF = "2025-07-01T00:00:00Z"
 AS_OF_DATE = "2025-07-01"
@@ -352,8 +353,8 @@ def daily_active_askers_approx(spark: SparkSession, table_dir: str) -> DataFrame
 # assistant context
 
 def owner_context(t: Tables) -> DataFrame:
-    rec = reconciled(t)
-    summ = summary_of(t, rec)
+    rec = materialize(reconciled(t))
+    summ = materialize(summary_of(t, rec))
     return context.build_owner_context(reports.owner_stats(summ), summ, reports.recent_bills(rec, t.tenants),
                                        reports.monthly_history(rec), t.tenants)
 

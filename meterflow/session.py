@@ -16,6 +16,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -60,3 +61,14 @@ def work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never-before-used folder under the work folder for one job run."""
     return f"{work_dir(spark).rstrip('/')}/{job}/run-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and continue from the stored copy.
+
+    Used where one intermediate result feeds several branches of a plan:
+    without it each branch would recompute the whole lineage. The copy is
+    reliable storage, so a lost executor does not force recomputation.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
