@@ -25,6 +25,7 @@ from meterflow.plans import queries as q
 from meterflow.plans.tables import Tables
 from meterflow.session import materialize, new_run_dir
 from meterflow.sources.schemas import SCHEMAS, TENANTS, USER_SETTINGS
+from meterflow.sources.snapshots import apply_updates, insert_missing
 from meterflow.sources.tables import load_conformed, write_snapshot
 
 
@@ -126,15 +127,6 @@ def _incoming_tenants(changes: DataFrame, op: str) -> DataFrame:
     return changes.where((F.col("table_name") == "tenants") & (F.col("op") == op))
 
 
-def insert_missing(target: DataFrame, incoming: DataFrame, key: str, order: str) -> DataFrame:
-    """Insert-if-absent: stored rows win, then the first incoming row per key in ``order``."""
-    first = (incoming.where(F.col(key).isNotNull())
-             .groupBy(key).agg(F.min_by(F.struct(*[c for c in incoming.columns if c != key]), F.col(order)).alias("r"))
-             .select(key, "r.*").drop(order))
-    new = first.join(target.select(key), key, "left_anti")
-    return target.unionByName(new, allowMissingColumns=True)
-
-
 def _tenant_images(changes: DataFrame) -> DataFrame:
     return changes.select("change_id", F.col("new_tenant.tenant_id").alias("tenant_id"),
                           F.col("new_tenant.user_id").alias("user_id"), F.col("new_tenant.name").alias("name"),
@@ -162,16 +154,6 @@ def insert_missing_tenants(spark: SparkSession, table_dir: str) -> DataFrame:
         .read(spark, "tenants")
 
 
-def apply_updates(target: DataFrame, changes: DataFrame, key: str, order: str, columns: list[str]) -> DataFrame:
-    """Keyed update: the last change per key (by ``order``) sets ``columns``; unmatched changes do nothing."""
-    last = (changes.where(F.col(key).isNotNull()).groupBy(key)
-            .agg(F.max_by(F.struct(*columns), F.col(order)).alias("__new")))
-    j = target.join(last, key, "left")
-    hit = F.col("__new").isNotNull()
-    return j.select(*[F.when(hit, F.col(f"__new.{c}")).otherwise(F.col(c)).alias(c) if c in columns else F.col(c)
-                      for c in target.columns])
-
-
 def apply_tenant_updates_job(spark: SparkSession, table_dir: str, run_dir: str) -> JobResult:
     t = Tables(spark, table_dir)
     ups = _tenant_images(_incoming_tenants(t.changes, "update"))
