@@ -29,6 +29,8 @@ _PANDAS_TYPES = {
 def _clean(value):
     if value is None:
         return None
+    if isinstance(value, (list, tuple)) or hasattr(value, "tolist") and getattr(value, "ndim", 0) > 0:
+        return list(value.tolist() if hasattr(value, "tolist") else value)
     try:
         if pd.isna(value):
             return None
@@ -45,6 +47,9 @@ def _frame(rows: list[tuple], schema: T.StructType) -> pd.DataFrame:
     cols = {}
     for i, field in enumerate(schema.fields):
         values = [r[i] for r in rows]
+        if isinstance(field.dataType, T.ArrayType):
+            cols[field.name] = pd.Series(values, dtype=object)
+            continue
         if isinstance(field.dataType, T.TimestampType):
             cols[field.name] = pd.to_datetime(pd.Series(values, dtype=object))
             continue
@@ -89,3 +94,37 @@ def ordered_fold(df: DataFrame, key: str, order: list[str], out_schema: T.Struct
     return (df.repartition(key)
             .sortWithinPartitions(key, *order)
             .mapInPandas(run, out_schema))
+
+
+def grouped_sorted_map(df: DataFrame, keys: list[str], order: list[str], out_schema: T.StructType,
+                       fn: Callable[[tuple, list[dict]], list[tuple]]) -> DataFrame:
+    """Call ``fn(key, rows)`` once per group of ``keys``, rows in ``order``; emit what it returns.
+
+    Like a grouped pandas map, but groups are cut from a sorted partition
+    stream, so many small groups cost no round trip each; only one group is
+    held in memory at a time, so groups must be bounded (for example one
+    owner's entries in one hour).
+    """
+    names = df.columns
+    ship_by_value()
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, rows = None, []
+        for pdf in batches:
+            out = []
+            for values in pdf.itertuples(index=False, name=None):
+                row = {n: _clean(v) for n, v in zip(names, values)}
+                k = tuple(row[c] for c in keys)
+                if rows and k != current:
+                    out.extend(fn(current, rows))
+                    rows = []
+                current = k
+                rows.append(row)
+            if out:
+                yield _frame(out, out_schema)
+        if rows:
+            yield _frame(fn(current, rows), out_schema)
+
+    return (df.repartition(*keys)
+            .sortWithinPartitions(*keys, *order)
+            .mapInPandas(run, out_schema))

@@ -33,10 +33,10 @@ def _json(c):
 
 def _sorted_json_array(df: DataFrame, owner: str, sort_key, item) -> DataFrame:
     """Per owner: a JSON array of ``item`` structs ordered by ``sort_key``, and its length."""
-    g = df.groupBy(owner).agg(F.array_sort(F.collect_list(F.struct(sort_key.alias("k"), item.alias("v"))))
+    g = df.groupBy(owner).agg(F.sort_array(F.collect_list(F.struct(sort_key.alias("k"), item.alias("v"))))
                               .alias("__items"))
     return g.select(F.col(owner).alias("user_id"), F.size("__items").alias("n"),
-                    _json(F.transform("__items", lambda x: x["v"])).alias("json"))
+                    _json(F.col("__items.v")).alias("json"))
 
 
 def build_owner_context(stats: DataFrame, summary: DataFrame, recent: DataFrame, monthly: DataFrame,
@@ -113,12 +113,10 @@ def request_history(requests: DataFrame, messages: DataFrame, turns: int = 20, c
     j = r.join(m, (r["conv_id"] == m["__c"]) & (m["turn"] <= r["upto_turn"]), "inner")
     w = Window.partitionBy("request_id").orderBy(F.col("turn").desc())
     kept = j.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= turns)
-    g = kept.groupBy("request_id").agg(F.array_sort(F.collect_list(F.struct(
-        F.col("turn").alias("turn"), F.col("role").alias("role"),
-        F.substring("text", 1, chars).alias("content")))).alias("__h"))
-    return g.select("request_id", F.transform("__h", lambda x: F.struct(x["role"].alias("role"),
-                                                                          x["content"].alias("content")))
-                    .alias("history"))
+    g = kept.groupBy("request_id").agg(F.sort_array(F.collect_list(F.struct(
+        F.col("turn").alias("turn"), F.struct(F.col("role").alias("role"),
+                                              F.substring("text", 1, chars).alias("content")).alias("m")))).alias("__h"))
+    return g.select("request_id", F.col("__h.m").alias("history"))
 
 
 def build_chat_requests(classified: DataFrame, messages: DataFrame, contexts: DataFrame,

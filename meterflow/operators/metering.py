@@ -132,8 +132,36 @@ def with_opening_balance(ledger: DataFrame, settings: DataFrame) -> DataFrame:
     return ledger.join(s, ledger["user_id"] == s["__sid"], "left").drop("__sid")
 
 
-def apply_usage_ledger(ledger: DataFrame, settings: DataFrame, order=("ts", "entry_id")) -> DataFrame:
-    """Fold each owner's ledger in ``order``: capped consumes, floored refunds, unchecked increments."""
+def largest_owner_rows(df: DataFrame, owner: str = "user_id") -> int:
+    """Row count of the biggest owner: one aggregation with map-side combine, returning one number."""
+    row = df.groupBy(owner).count().agg(F.max("count").alias("m")).first()
+    return int(row["m"] or 0)
+
+
+def apply_usage_ledger(ledger: DataFrame, settings: DataFrame, order=("ts", "entry_id"),
+                       chunk: str | None = None, max_sequential_rows: int = 2_000_000) -> DataFrame:
+    """Fold each owner's ledger in ``order``: capped consumes, floored refunds, unchecked increments.
+
+    With ``chunk`` (a ``date_trunc`` unit such as 'hour'), owners' entries are
+    cut into time chunks that fold in parallel (``operators.ledger``). By
+    default the size of the largest owner decides: above
+    ``max_sequential_rows`` entries the chunked fold runs in hourly chunks,
+    otherwise one streamed pass per owner, which is cheaper when no owner is
+    large.
+    """
+    from meterflow.operators.ledger import fold_ledger
+    entries = with_opening_balance(ledger.dropDuplicates(["entry_id"]), settings)
+    entries = entries.select("entry_id", "user_id", "kind", "query_limit", "ts", "ingested_at", "__opening")
+    if chunk is None:
+        if largest_owner_rows(ledger) <= max_sequential_rows:
+            return ordered_fold(entries, "user_id", list(order), LEDGER_RESULT,
+                                init=lambda row: row["__opening"], step=ledger_step)
+        chunk = "hour"
+    return fold_ledger(entries, tuple(order), F.date_trunc(chunk, F.col(order[0])))
+
+
+def apply_usage_ledger_sequential(ledger: DataFrame, settings: DataFrame, order=("ts", "entry_id")) -> DataFrame:
+    """The same fold streamed entry by entry per owner; the reference the chunked fold is tested against."""
     entries = with_opening_balance(ledger.dropDuplicates(["entry_id"]), settings)
     entries = entries.select("entry_id", "user_id", "kind", "query_limit", "ts", "ingested_at", "__opening")
     return ordered_fold(entries, "user_id", list(order), LEDGER_RESULT,

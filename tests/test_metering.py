@@ -100,9 +100,11 @@ def test_ledger_matches_row_model(spark, owners):
                          "ingested_at": when})
             expected[eid] = (allowed, bal)
     ledger = make(spark, "quota_ledger", rows).repartition(3)
-    got = {r.entry_id: (r.allowed, r.balance)
-           for r in metering.apply_usage_ledger(ledger, make(spark, "user_settings", settings_rows)).collect()}
-    assert got == expected
+    settings_df = make(spark, "user_settings", settings_rows)
+    for chunk in (None, "day"):
+        got = {r.entry_id: (r.allowed, r.balance)
+               for r in metering.apply_usage_ledger(ledger, settings_df, chunk=chunk).collect()}
+        assert got == expected, chunk
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -131,3 +133,12 @@ def test_classify_matches_row_model(spark, used, plan, kinds, days):
             outcome = "quota_exceeded"
         expected[i + 1] = (outcome, counter)
     assert got == expected
+
+
+def test_chunked_ledger_equals_sequential_fold(spark, sf001):
+    from meterflow.plans.tables import Tables
+    t = Tables(spark, sf001)
+    seq = metering.apply_usage_ledger_sequential(t.ledger, t.settings)
+    for chunk in ("minute", "hour", "day", "month"):
+        par = metering.apply_usage_ledger(t.ledger, t.settings, chunk=chunk)
+        assert par.exceptAll(seq).count() == 0 and seq.exceptAll(par).count() == 0, chunk
