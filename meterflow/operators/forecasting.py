@@ -105,15 +105,18 @@ def predict_unpaid_bills(reconciled_bills: DataFrame, payments: DataFrame, as_of
     from pyspark.ml.feature import StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
+    from meterflow.session import materialize
     d = date_lit(as_of)
-    feats = unpaid_features(unpaid_labels(reconciled_bills, payments, horizon_days), horizon_days)
+    # Training passes over the features several times (scaler, then each
+    # optimizer iteration) and scoring once more: compute them once.
+    feats = materialize(unpaid_features(unpaid_labels(reconciled_bills, payments, horizon_days), horizon_days))
     known = feats.where(F.date_add(F.col("bill_date"), horizon_days) <= d)
     open_bills = feats.where((F.date_add(F.col("bill_date"), horizon_days) > d) & (F.col("bill_date") <= d) &
                              (F.col("balance") > 0))
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="__raw"),
         StandardScaler(inputCol="__raw", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="unpaid", regParam=0.01, maxIter=50),
+        LogisticRegression(featuresCol="features", labelCol="unpaid", regParam=0.01, maxIter=30),
     ])
     model = pipe.fit(known)
     scored = model.transform(open_bills)

@@ -19,12 +19,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.operators import (admission, billing, context, conversations, metering, policies, reports,
-                                 subscriptions)
+from meterflow.operators import admission, billing, context, conversations, policies, reports, subscriptions
 from meterflow.plans import queries as q
 from meterflow.plans.tables import Tables
 from meterflow.session import materialize, new_run_dir
-from meterflow.sources.schemas import SCHEMAS, TENANTS, USER_SETTINGS
+from meterflow.sources.schemas import TENANTS, USER_SETTINGS
 from meterflow.sources.snapshots import apply_updates, insert_missing
 from meterflow.sources.tables import load_conformed, write_snapshot
 

@@ -17,6 +17,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -33,29 +34,31 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
-def _checkpoint_dir(spark: SparkSession) -> str | None:
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if jdir.isDefined():
-        return jdir.get()
-    return spark.conf.get("spark.checkpoint.dir", None) or None
+    return jdir.get() if jdir.isDefined() else None
 
 
 def work_dir(spark: SparkSession) -> str:
     """The shared folder that jobs write snapshots and stream state into.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only a local-mode session
-    without one gets a fresh folder of its own, so tests and single-machine
-    runs work out of the box; a cluster session without one is an error,
-    because a machine-local folder would not be shared by executors.
+    It is the cluster's ``spark.checkpoint.dir`` (applied to the context if it
+    was only configured). Only a local-mode session without one gets a
+    fresh folder of its own, so tests and single-machine runs work out of
+    the box; a cluster session without one is an error, because a
+    machine-local folder would not be shared by executors.
     """
-    found = _checkpoint_dir(spark)
+    found = _context_checkpoint_dir(spark)
     if found:
         return found
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
-    own = tempfile.mkdtemp(prefix="meterflow-")
-    spark.sparkContext.setCheckpointDir(own)
-    return _checkpoint_dir(spark)
+    configured = (spark.conf.get("spark.checkpoint.dir", None)
+                  or spark.sparkContext.getConf().get("spark.checkpoint.dir", None))
+    if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
+        configured = tempfile.mkdtemp(prefix="meterflow-")
+    spark.sparkContext.setCheckpointDir(configured)
+    return _context_checkpoint_dir(spark)
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
