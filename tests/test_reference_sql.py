@@ -24,3 +24,11 @@ SQL = reference_sql()
 def test_query_matches_reference_sql(spark, sf001, name):
     problems = compare(QUERIES[name](spark, sf001), sf001, SQL[name])
     assert not problems, "\n".join(problems)
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_query_matches_reference_sql_on_odd_rows(spark, data_root, name):
+    """The same over a small copy of the tables with NULLs, repeated rows and repeated keys."""
+    odd = str(data_root / "odd")
+    problems = compare(QUERIES[name](spark, odd), odd, SQL[name])
+    assert not problems, "\n".join(problems)
