@@ -117,11 +117,11 @@ def paid_per_bill(payments: DataFrame) -> DataFrame:
     """Total paid per bill_id, each payment counted once.
 
     Copies of a payment are whole-row equal, so grouping by (bill_id,
-    payment_id) removes them; both aggregations cluster on bill_id, so the
-    second reuses the first's shuffle, and the result is already partitioned
-    for the join to bills.
+    payment_id) removes them. Payments are shuffled once, by bill_id: that
+    partitioning satisfies both aggregations and a sort-merge join to bills,
+    where grouping first by (bill_id, payment_id) would shuffle twice.
     """
-    once = (payments.groupBy("bill_id", "payment_id")
+    once = (payments.repartition("bill_id").groupBy("bill_id", "payment_id")
             .agg(F.max("amount").alias("amount")))
     return once.groupBy("bill_id").agg(F.sum("amount").cast("decimal(20,2)").alias("paid"))
 

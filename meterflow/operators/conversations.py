@@ -124,12 +124,18 @@ def daily_active_askers_approx(requests: DataFrame, rsd: float = 0.01) -> DataFr
 def request_last_user_turn(requests: DataFrame, messages: DataFrame, rules=None) -> DataFrame:
     """Per request: whether the last user turn among its turns 1..upto_turn is an injection.
 
-    Requests join their conversation's user turns on conv_id; a conversation
-    has at most a few dozen turns, so the join fan-out is bounded.
+    An as-of lookup without pairing requests and turns: user turns (with
+    their verdict) and requests (at turn ``upto_turn``) are unioned per
+    conversation and ordered by turn, turns before requests at the same
+    number; a request takes the last verdict seen. Requests whose
+    conversation has no user turn up to that point get no row.
     """
-    u = (messages.where(F.col("role") == "user")
-         .select(F.col("conv_id").alias("__c"), "turn", matched_rules(F.col("text"), rules).alias("__rules")))
-    r = requests.select("request_id", "conv_id", "upto_turn")
-    j = r.join(u, (r["conv_id"] == u["__c"]) & (u["turn"] <= r["upto_turn"]), "inner")
-    last = j.groupBy("request_id").agg(F.max_by("__rules", "turn").alias("__rules"))
-    return last.select("request_id", (F.size("__rules") > 0).alias("blocked"))
+    turns = (messages.where(F.col("role") == "user")
+             .select("conv_id", "turn", F.lit(0).alias("__is_req"), F.lit(None).cast("long").alias("request_id"),
+                     (F.size(matched_rules(F.col("text"), rules)) > 0).alias("__flag")))
+    reqs = requests.select("conv_id", F.col("upto_turn").cast("long").alias("turn"), F.lit(1).alias("__is_req"),
+                           "request_id", F.lit(None).cast("boolean").alias("__flag"))
+    w = (Window.partitionBy("conv_id").orderBy("turn", "__is_req")
+         .rowsBetween(Window.unboundedPreceding, 0))
+    u = turns.unionByName(reqs).withColumn("blocked", F.last("__flag", ignorenulls=True).over(w))
+    return u.where((F.col("__is_req") == 1) & F.col("blocked").isNotNull()).select("request_id", "blocked")
