@@ -29,22 +29,26 @@ def meter_usage_stream(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def stream_redact_messages(spark: SparkSession, table_dir: str) -> DataFrame:
+    Tables(spark, table_dir)
     out = screening.redact_message_stream(read_table_stream(spark, table_dir, "chat_messages"))
     return _run(spark, "stream_redact_messages", out)
 
 
 def stream_flag_injections(spark: SparkSession, table_dir: str) -> DataFrame:
+    Tables(spark, table_dir)
     out = screening.flag_injection_stream(read_table_stream(spark, table_dir, "chat_messages"))
     return _run(spark, "stream_flag_injections", out)
 
 
 def stream_authorize_changes(spark: SparkSession, table_dir: str) -> DataFrame:
+    Tables(spark, table_dir)
     out = screening.authorize_change_stream(read_table_stream(spark, table_dir, "row_changes"))
     return _run(spark, "stream_authorize_changes", out)
 
 
 def stream_audit_settings_changes(spark: SparkSession, table_dir: str) -> DataFrame:
     """Audit results, plus a separate alert table of violations written by a second query."""
+    Tables(spark, table_dir)
     changes = read_table_stream(spark, table_dir, "row_changes")
     audited = screening.audit_settings_stream(changes)
     run = new_run_dir(spark, "stream_audit_settings_changes")

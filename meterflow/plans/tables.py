@@ -10,11 +10,17 @@ from meterflow.sources.tables import load_table
 
 
 class Tables:
-    """The tables of one snapshot folder, each read once with its declared schema."""
+    """The tables of one snapshot folder, each read once with its declared schema.
+
+    Binding tables also pins the session time zone to UTC: every rule
+    (calendar months, days, quota resets) is defined on UTC time, and
+    Spark's date functions follow the session zone.
+    """
 
     def __init__(self, spark: SparkSession, table_dir: str):
         self.spark = spark
         self.table_dir = table_dir
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
     def _load(self, name: str) -> DataFrame:
         return load_table(self.spark, self.table_dir, name)

@@ -32,3 +32,13 @@ def test_query_matches_reference_sql_on_odd_rows(spark, data_root, name):
     odd = str(data_root / "odd")
     problems = compare(QUERIES[name](spark, odd), odd, SQL[name])
     assert not problems, "\n".join(problems)
+
+
+def test_results_are_utc_whatever_the_session_zone(spark, sf001):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        for name in ("meter_usage_monthly", "quota_pressure_report", "monthly_history"):
+            problems = compare(QUERIES[name](spark, sf001), sf001, SQL[name])
+            assert not problems, name + "\n" + "\n".join(problems)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
