@@ -2,8 +2,8 @@
 
 Per request, everything but the credit check is known from the request and
 static tables: the screening verdict of its last user turn, the first usable
-reply, and the owner's plan. Those come from stream-static joins against
-small per-conversation tables built once in batch. The credit check runs in
+reply, and the owner's plan. Those come from stream-static joins against a
+per-conversation table of user-turn verdicts and the plans table. The credit check runs in
 ``applyInPandasWithState`` keyed by owner: the state is the running counter,
 so a restarted query continues from the committed count without double
 charging.
@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -34,34 +34,30 @@ ACCOUNTING_RESULT = T.StructType([
 ACCOUNTING_STATE = T.StructType([T.StructField("used", T.IntegerType())])
 
 
-def screening_by_turn(messages: DataFrame) -> DataFrame:
-    """Static table: for each conversation and turn t, whether the last user turn up to t is an injection.
+def user_turn_verdicts(messages: DataFrame) -> DataFrame:
+    """Static table: per conversation, its user turns in order with their injection verdicts.
 
-    Every turn from 1 to the conversation's last stored turn has a row
-    (conversations are short), so a request looks up the row of
-    ``least(upto_turn, last_turn)`` with an equi-join.
+    One small sorted array per conversation, so a streamed request finds the
+    verdict of its last user turn at or below ``upto_turn`` with a
+    stream-static equi-join on conv_id and an in-row lookup.
     """
-    m = conversations.dedupe_messages(messages)
-    flags = m.select("conv_id", "turn", F.when(F.col("role") == "user", is_injection(F.col("text"))).alias("__f"))
-    grid = (flags.groupBy("conv_id").agg(F.max("turn").alias("__last"))
-            .where(F.col("__last") >= 1)
-            .select("conv_id", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__last"))).alias("turn")))
-    g = grid.join(flags, ["conv_id", "turn"], "left")
-    w = Window.partitionBy("conv_id").orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)
-    return g.select("conv_id", "turn", F.last("__f", ignorenulls=True).over(w).alias("blocked"))
+    m = conversations.dedupe_messages(messages).where(F.col("role") == "user")
+    return m.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct(
+        F.col("turn").alias("turn"), is_injection(F.col("text")).alias("blocked")))).alias("user_turns"))
 
 
-def _potential(requests: DataFrame, by_turn: DataFrame, plans: DataFrame) -> DataFrame:
-    last = by_turn.groupBy(F.col("conv_id").alias("__lc")).agg(F.max("turn").alias("__last_turn"))
-    turns = by_turn.select(F.col("conv_id").alias("__bc"), F.col("turn").alias("__bt"), "blocked")
-    r = requests.join(last, requests["conv_id"] == last["__lc"], "left")
-    r = r.withColumn("__key_turn", F.least(F.col("upto_turn").cast("long"), F.col("__last_turn")))
-    r = r.join(turns, (r["conv_id"] == turns["__bc"]) & (r["__key_turn"] == turns["__bt"]), "left")
+def _potential(requests: DataFrame, verdicts: DataFrame, plans: DataFrame) -> DataFrame:
+    v = verdicts.withColumnRenamed("conv_id", "__vc")
+    r = requests.join(v, requests["conv_id"] == v["__vc"], "left")
+    upto = F.col("upto_turn").cast("long")
+    seen = F.filter(F.coalesce(F.col("user_turns"), F.array().cast("array<struct<turn:bigint,blocked:boolean>>")),
+                    lambda x: x["turn"] <= upto)
+    blocked = F.when(F.size(seen) > 0, F.element_at(seen, -1)["blocked"])
     reply_ok = F.get(F.filter(F.transform("attempts", lambda a: F.when(
         (a["status"] >= 200) & (a["status"] <= 299), conversations.usable_content(a["body"]))),
         lambda c: c.isNotNull()), 0).isNotNull()
     potential = (F.when(F.col("upto_turn") == 0, "empty")
-                 .when(F.coalesce(F.col("blocked"), F.lit(False)), "blocked")
+                 .when(F.coalesce(blocked, F.lit(False)), "blocked")
                  .when(reply_ok, "answered")
                  .otherwise("provider_failed"))
     p = plans.select(F.col("user_id").alias("__p"), "has_settings", "queries_used", "credit_limit",
@@ -108,7 +104,7 @@ def _account_owner(key, batches: Iterator[pd.DataFrame], state: GroupState) -> I
 def account_request_stream(requests: DataFrame, messages: DataFrame, plans: DataFrame) -> DataFrame:
     """Outcome, status, credits and counter per request, for requests arriving in (ts, request_id) order."""
     ship_by_value()
-    pot = _potential(requests, screening_by_turn(messages), plans)
+    pot = _potential(requests, user_turn_verdicts(messages), plans)
     signed_in = pot.where(F.col("user_id").isNotNull())
     anonymous = pot.where(F.col("user_id").isNull()).select(
         "request_id", "user_id", F.lit("unauthenticated").alias("outcome"), F.lit(401).alias("status"),
