@@ -300,3 +300,27 @@ def reading_gap_report(tenants: DataFrame, readings: DataFrame, as_of, gap_days:
     gap = F.col("last_read_on").isNull() | (F.col("last_read_on") <= F.date_sub(d, gap_days))
     return j.where(gap).select("tenant_id", "user_id", "last_read_on",
                                F.datediff(d, F.col("last_read_on")).cast("int").alias("days_since"))
+
+
+def reading_bill_reconciliation(consumption: DataFrame, bills: DataFrame, tenants: DataFrame) -> DataFrame:
+    """Per tenant and month: units implied by meter readings against units billed.
+
+    ``consumption`` is the output of ``billing.meter_consumption``; a
+    reading's units count in the month of the reading. Months with readings
+    or bills appear; ``gap`` (billed minus metered) is NULL unless both sides
+    have units. The owner is the tenant's (NULL for unknown tenants).
+    """
+    metered = (consumption.where(F.col("units").isNotNull())
+               .groupBy("tenant_id", year_month(F.col("read_on")).alias("ym"))
+               .agg(F.sum("units").cast("decimal(22,2)").alias("metered_units"),
+                    F.count("*").alias("readings")))
+    billed = (bills.where(F.col("units").isNotNull())
+              .groupBy("tenant_id", year_month(F.col("bill_date")).alias("ym"))
+              .agg(F.sum("units").cast("decimal(22,2)").alias("billed_units"), F.count("*").alias("bills")))
+    j = metered.join(billed, ["tenant_id", "ym"], "full_outer")
+    owners = tenants.select(F.col("tenant_id").alias("__tid"), F.col("user_id"))
+    j = j.join(owners, j["tenant_id"] == owners["__tid"], "left")
+    return j.select("tenant_id", "user_id", "ym", "metered_units", "billed_units",
+                    (F.col("billed_units") - F.col("metered_units")).cast("decimal(22,2)").alias("gap"),
+                    F.coalesce(F.col("readings"), F.lit(0)).alias("readings"),
+                    F.coalesce(F.col("bills"), F.lit(0)).alias("bills"))

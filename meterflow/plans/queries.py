@@ -178,6 +178,11 @@ def tenant_churn_by_month(spark: SparkSession, table_dir: str) -> DataFrame:
     return reports.tenant_churn_by_month(t.tenants)
 
 
+def reading_bill_reconciliation(spark: SparkSession, table_dir: str) -> DataFrame:
+    t = Tables(spark, table_dir)
+    return reports.reading_bill_reconciliation(billing.meter_consumption(t.readings), t.bills, t.tenants)
+
+
 def reading_gap_report(spark: SparkSession, table_dir: str, as_of=AS_OF_DATE) -> DataFrame:
     t = Tables(spark, table_dir)
     return reports.reading_gap_report(t.tenants, t.readings, as_of)
