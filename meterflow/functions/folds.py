@@ -29,8 +29,10 @@ _PANDAS_TYPES = {
 def _clean(value):
     if value is None:
         return None
-    if isinstance(value, (list, tuple)) or hasattr(value, "tolist") and getattr(value, "ndim", 0) > 0:
-        return list(value.tolist() if hasattr(value, "tolist") else value)
+    if isinstance(value, (list, tuple)):
+        return list(value)
+    if getattr(value, "ndim", 0) > 0:
+        return value.tolist()
     try:
         if pd.isna(value):
             return None

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,6 +13,9 @@ from meterflow.functions.plan_catalog import FREE, PLANS, PRO, STARTER, is_known
 from meterflow.functions.timeutil import next_month_start, ts_lit
 from meterflow.sources.schemas import SLABS, USER_SETTINGS
 
+# Shortest billing period a purchase may set, counted from the call.
+MIN_PERIOD = dt.timedelta(days=25)
+
 
 def resolve_plans(users: DataFrame, settings: DataFrame, as_of) -> DataFrame:
     """Effective plan and limits per owner at ``as_of``.
@@ -116,7 +121,7 @@ def validate_plan_activations(activations: DataFrame, settings: DataFrame) -> Da
     new_plan, ts = F.col("new_plan_id"), F.col("ts")
     reason = (F.when(new_plan.isNull() | ~is_known_plan(new_plan), "invalid_plan")
               .when(F.col("new_period_end").isNull() |
-                    (F.col("new_period_end") < ts + F.expr("INTERVAL 25 DAYS")), "invalid_period")
+                    (F.col("new_period_end") < ts + F.expr(f"INTERVAL {MIN_PERIOD.days} DAYS")), "invalid_period")
               .when(F.col("__sid").isNotNull() & (plan_rank(F.col("__plan")) > plan_rank(new_plan)) &
                     (F.col("__end") > ts), "active_downgrade")
               .when(F.col("__sid").isNull(), "missing_settings"))
@@ -124,7 +129,6 @@ def validate_plan_activations(activations: DataFrame, settings: DataFrame) -> Da
 
 
 _RANK = {p[0]: p[2] for p in PLANS}
-_DAY_MICROS = 86_400_000_000
 
 ACTIVATION_RESULT = T.StructType([
     T.StructField("activation_id", T.LongType()), T.StructField("user_id", T.LongType()),
@@ -140,7 +144,7 @@ def _activation_step(state, row):
     new_plan, new_end, ts = row["new_plan_id"], row["new_period_end"], row["ts"]
     if new_plan is None or new_plan not in _RANK:
         reason = "invalid_plan"
-    elif new_end is None or new_end < ts + _timedelta_days(25):
+    elif new_end is None or new_end < ts + MIN_PERIOD:
         reason = "invalid_period"
     elif has and plan in _RANK and end is not None and _RANK[plan] > _RANK[new_plan] and end > ts:
         reason = "active_downgrade"
@@ -155,11 +159,6 @@ def _activation_step(state, row):
     return (has, plan, end), out
 
 
-def _timedelta_days(n):
-    import datetime as dt
-    return dt.timedelta(days=n)
-
-
 def run_plan_activations(activations: DataFrame, settings: DataFrame) -> DataFrame:
     """Judge purchase calls in (ts, activation_id) order per owner, each against the state left by earlier accepted calls."""
     s = settings.select(F.col("user_id").alias("__sid"), F.col("plan_id").alias("__plan"),

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
+from pyspark.sql import functions as F
 from hypothesis import strategies as st
 
 from meterflow.operators import conversations, metering, subscriptions
@@ -122,7 +123,7 @@ def test_classify_matches_row_model(spark, used, plan, kinds, days):
              "ts": T0 + dt.timedelta(days=days[i], seconds=i), "attempts": []} for i in range(len(kinds))]
     pot = make(spark, "assistant_requests", rows).join(
         spark.createDataFrame([(i + 1, k) for i, k in enumerate(kinds)] or [(0, "x")], "request_id long, __potential string"),
-        "request_id").withColumn("reply", __import__("pyspark.sql.functions", fromlist=["lit"]).lit(None).cast("string"))
+        "request_id").withColumn("reply", F.lit(None).cast("string"))
     got = {r.request_id: (r.outcome, r.used_after) for r in metering.classify_requests(pot, plans).collect()}
     counter, expected = used, {}
     for i in order:
