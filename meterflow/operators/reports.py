@@ -254,38 +254,37 @@ def tenant_churn_by_month(tenants: DataFrame) -> DataFrame:
     """Move-ins, move-outs and residents at month end per owner and calendar month.
 
     Residents are counted from two running sums over a month grid (arrivals
-    and departures), never by pairing every tenant with every month.
+    and departures), never by pairing every tenant with every month. Two
+    passes over tenants: per owner (month span, tenants present from the
+    start) and per owner and month (exploded move-in, move-out and departure
+    events).
     """
     mi, mo = F.col("move_in_date"), F.col("move_out_date")
-    span = tenants.groupBy("user_id").agg(
-        F.least(F.min(mi), F.min(mo)).alias("__lo"), F.greatest(F.max(mi), F.max(mo)).alias("__hi"))
-    grid = (span.where(F.col("__lo").isNotNull())
-            .select("user_id", F.explode(F.sequence(F.trunc("__lo", "month"), F.trunc("__hi", "month"),
-                                                     F.expr("INTERVAL 1 MONTH"))).alias("__month")))
-    grid = grid.withColumn("__m", month_index(F.col("__month")))
-    # Arrival month (NULL move-in counts from the start), departure month of
-    # those who left: month of the later of move-in and move-out.
-    ev = tenants.select(
-        "user_id",
-        month_index(mi).alias("__in_m"),
-        month_index(mo).alias("__out_m"),
-        F.when(mo.isNotNull(), month_index(F.greatest(mi, mo))).alias("__leave_m"))
-    ins = ev.where(F.col("__in_m").isNotNull()).groupBy("user_id", F.col("__in_m").alias("__m")) \
-        .agg(F.count("*").alias("move_ins"))
-    outs = ev.where(F.col("__out_m").isNotNull()).groupBy("user_id", F.col("__out_m").alias("__m")) \
-        .agg(F.count("*").alias("move_outs"))
-    leaves = ev.where(F.col("__leave_m").isNotNull()).groupBy("user_id", F.col("__leave_m").alias("__m")) \
-        .agg(F.count("*").alias("__leaves"))
-    early = ev.where(F.col("__in_m").isNull()).groupBy("user_id").agg(F.count("*").alias("__always"))
-    g = (grid.join(ins, ["user_id", "__m"], "left").join(outs, ["user_id", "__m"], "left")
-         .join(leaves, ["user_id", "__m"], "left").join(early, ["user_id"], "left"))
+    per_owner = tenants.groupBy("user_id").agg(
+        F.least(F.min(mi), F.min(mo)).alias("__lo"), F.greatest(F.max(mi), F.max(mo)).alias("__hi"),
+        F.count_if(mi.isNull()).alias("__always"))
+    grid = (per_owner.where(F.col("__lo").isNotNull())
+            .select("user_id", "__always",
+                    F.explode(F.sequence(F.trunc("__lo", "month"), F.trunc("__hi", "month"),
+                                         F.expr("INTERVAL 1 MONTH"))).alias("__month"))
+            .withColumn("__m", month_index(F.col("__month"))))
+    # A departure counts in the month of the later of move-in and move-out,
+    # so a tenant who left before arriving is never resident.
+    events = tenants.select("user_id", F.explode(F.array(
+        F.struct(F.lit("in").alias("kind"), month_index(mi).alias("m")),
+        F.struct(F.lit("out").alias("kind"), month_index(mo).alias("m")),
+        F.struct(F.lit("leave").alias("kind"), F.when(mo.isNotNull(), month_index(F.greatest(mi, mo))).alias("m")),
+    )).alias("e")).where(F.col("e.m").isNotNull())
+    counts = events.groupBy("user_id", F.col("e.m").alias("__m")).agg(
+        F.count_if(F.col("e.kind") == "in").alias("move_ins"),
+        F.count_if(F.col("e.kind") == "out").alias("move_outs"),
+        F.count_if(F.col("e.kind") == "leave").alias("__leaves"))
+    g = grid.join(counts, ["user_id", "__m"], "left").na.fill(0, ["move_ins", "move_outs", "__leaves"])
     w = Window.partitionBy("user_id").orderBy("__m").rowsBetween(Window.unboundedPreceding, 0)
-    resident = (F.coalesce(F.col("__always"), F.lit(0)) +
-                F.sum(F.coalesce(F.col("move_ins"), F.lit(0))).over(w) -
-                F.sum(F.coalesce(F.col("__leaves"), F.lit(0))).over(w))
+    resident = F.col("__always") + F.sum("move_ins").over(w) - F.sum("__leaves").over(w)
     return g.select("user_id", year_month(F.col("__month")).alias("ym"),
-                    F.coalesce(F.col("move_ins"), F.lit(0)).cast("long").alias("move_ins"),
-                    F.coalesce(F.col("move_outs"), F.lit(0)).cast("long").alias("move_outs"),
+                    F.col("move_ins").cast("long").alias("move_ins"),
+                    F.col("move_outs").cast("long").alias("move_outs"),
                     resident.cast("long").alias("resident_end"))
 
 
