@@ -59,12 +59,11 @@ def build_owner_context(stats: DataFrame, summary: DataFrame, recent: DataFrame,
         F.col("ym"), F.coalesce(F.col("__tname"), F.col("tenant_id").cast("string")).alias("t"),
         F.col("billed").alias("a"), F.col("paid").alias("p"), F.col("units").alias("u"),
         F.col("count").alias("c")))
-    owners = (st.select("user_id").unionByName(tn.select("user_id")).unionByName(rc.select("user_id"))
-              .unionByName(hs.select("user_id")).distinct())
-    j = (owners.join(st, "user_id", "left")
-         .join(tn.withColumnRenamed("n", "tenants_n").withColumnRenamed("json", "tenants_json"), "user_id", "left")
-         .join(rc.withColumnRenamed("n", "recent_n").withColumnRenamed("json", "recent_json"), "user_id", "left")
-         .join(hs.withColumnRenamed("n", "history_n").withColumnRenamed("json", "history_json"), "user_id", "left"))
+    j = (st.join(tn.withColumnRenamed("n", "tenants_n").withColumnRenamed("json", "tenants_json"), "user_id",
+                 "full_outer")
+         .join(rc.withColumnRenamed("n", "recent_n").withColumnRenamed("json", "recent_json"), "user_id", "full_outer")
+         .join(hs.withColumnRenamed("n", "history_n").withColumnRenamed("json", "history_json"), "user_id",
+               "full_outer"))
     tenants_n = F.coalesce(F.col("tenants_n"), F.lit(0))
     recent_n = F.coalesce(F.col("recent_n"), F.lit(0))
     history_n = F.coalesce(F.col("history_n"), F.lit(0))
@@ -91,10 +90,8 @@ def build_legacy_context(settings: DataFrame, tenants: DataFrame, bills: DataFra
     b = _sorted_json_array(first, "user_id", F.col("bill_id"),
                            F.struct("bill_id", "tenant_id", "bill_date", "units", "fixed_charge", "tax_percent",
                                     "pump", "slab", "notes"))
-    owners = (s.select("user_id").unionByName(t.select("user_id")).unionByName(b.select("user_id")).distinct())
-    j = (owners.join(s, "user_id", "left")
-         .join(t.select("user_id", F.col("json").alias("tenants_json")), "user_id", "left")
-         .join(b.select("user_id", F.col("json").alias("bills_json")), "user_id", "left"))
+    j = (s.join(t.select("user_id", F.col("json").alias("tenants_json")), "user_id", "full_outer")
+         .join(b.select("user_id", F.col("json").alias("bills_json")), "user_id", "full_outer"))
     doc = F.concat(F.lit("SETTINGS: "), F.coalesce(F.col("settings_json"), F.lit("{}")),
                    F.lit("\nTENANTS: "), F.coalesce(F.col("tenants_json"), F.lit("[]")),
                    F.lit("\nBILLS: "), F.coalesce(F.col("bills_json"), F.lit("[]")))

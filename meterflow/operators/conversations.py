@@ -40,13 +40,17 @@ def flag_injections(messages: DataFrame, rules=None) -> DataFrame:
 
 
 def screen_conversations(messages: DataFrame, rules=None) -> DataFrame:
-    """Per conversation: blocked when its last user turn, untruncated, is flagged."""
-    last = last_user_turn(messages)
-    flagged = last.select("conv_id", matched_rules(F.col("text"), rules).alias("__rules"))
-    convs = messages.select("conv_id").distinct()
-    j = convs.join(flagged, "conv_id", "left")
-    rules_col = F.coalesce(F.col("__rules"), F.array().cast("array<string>"))
-    return j.select("conv_id", (F.size(rules_col) > 0).alias("blocked"), rules_col.alias("rules"))
+    """Per conversation: blocked when its last user turn, untruncated, is flagged.
+
+    One aggregation per conversation finds its last user turn (``max_by``
+    ignores the NULL ordering values of other roles), so conversations
+    without a user turn keep their row.
+    """
+    last = messages.groupBy("conv_id").agg(
+        F.max_by(F.struct("turn", "text"), F.when(F.col("role") == "user", F.col("turn"))).alias("__m"))
+    rules_col = F.when(F.col("__m").isNotNull(), matched_rules(F.col("__m.text"), rules)) \
+        .otherwise(F.array().cast("array<string>"))
+    return last.select("conv_id", (F.size(rules_col) > 0).alias("blocked"), rules_col.alias("rules"))
 
 
 def redact_messages(messages: DataFrame, patterns=None) -> DataFrame:

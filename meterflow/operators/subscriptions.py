@@ -17,17 +17,18 @@ from meterflow.sources.schemas import SLABS, USER_SETTINGS
 MIN_PERIOD = dt.timedelta(days=25)
 
 
-def resolve_plans(users: DataFrame, settings: DataFrame, as_of) -> DataFrame:
+def resolve_plans(users: DataFrame, settings: DataFrame, as_of, keep: tuple[str, ...] = ()) -> DataFrame:
     """Effective plan and limits per owner at ``as_of``.
 
     The stored plan applies only while ``current_period_end > as_of``; a
     NULL or empty plan, NULL period end or missing settings row gives Free.
-    An unknown unexpired plan keeps its id with Free limits.
+    An unknown unexpired plan keeps its id with Free limits. ``keep`` names
+    further settings columns to carry along (NULL without a settings row).
     """
     now = ts_lit(as_of)
     u = users.select(F.col("id").alias("__uid"))
     s = settings.select(F.col("user_id").alias("__sid"), "plan_id", "current_period_end",
-                        "ai_assistant_queries_used")
+                        "ai_assistant_queries_used", *keep)
     j = u.join(s, u["__uid"] == s["__sid"], "full_outer")
     stored_applies = (F.col("plan_id").isNotNull() & (F.col("plan_id") != "") &
                       (F.col("current_period_end") > now))
@@ -36,14 +37,14 @@ def resolve_plans(users: DataFrame, settings: DataFrame, as_of) -> DataFrame:
         F.coalesce(F.col("__uid"), F.col("__sid")).alias("user_id"),
         F.col("__sid").isNotNull().alias("has_settings"),
         eff.alias("effective_plan_id"),
-        F.col("ai_assistant_queries_used").alias("queries_used"))
+        F.col("ai_assistant_queries_used").alias("queries_used"), *keep)
     return out.select(
         "user_id", "has_settings", "effective_plan_id",
         plan_attr(F.col("effective_plan_id"), "credit_limit").cast("int").alias("credit_limit"),
         plan_attr(F.col("effective_plan_id"), "tenant_limit").cast("int").alias("tenant_limit"),
         plan_attr(F.col("effective_plan_id"), "property_limit").cast("int").alias("property_limit"),
         plan_attr(F.col("effective_plan_id"), "priority").cast("boolean").alias("priority"),
-        "queries_used")
+        "queries_used", *keep)
 
 
 def limits_for(df: DataFrame, plans: DataFrame, owner_col: str) -> DataFrame:
@@ -99,13 +100,19 @@ def expiring_subscriptions(settings: DataFrame, tenants: DataFrame, as_of, windo
                     F.col("ai_assistant_queries_used").alias("queries_used"))
 
 
-def plan_mix_report(plans: DataFrame, settings: DataFrame, tenant_status: DataFrame) -> DataFrame:
-    s = settings.select(F.col("user_id").alias("__sid"), "subscription_status")
-    t = tenant_status.select(F.col("user_id").alias("__tid"), "can_add")
-    j = plans.join(s, plans["user_id"] == s["__sid"], "left").join(t, plans["user_id"] == t["__tid"], "left")
+def plan_mix_report(users: DataFrame, settings: DataFrame, tenants: DataFrame, as_of) -> DataFrame:
+    """Owners by effective plan and stored subscription status, with how many are at a limit.
+
+    One pass over each table: plans carry the stored status, and active
+    tenant counts are aggregated once per owner.
+    """
+    plans = resolve_plans(users, settings, as_of, keep=("subscription_status",))
+    c = active_tenant_counts(tenants).withColumnRenamed("user_id", "__o")
+    j = plans.join(c, plans["user_id"] == c["__o"], "left")
+    at_tenant_limit = F.coalesce(F.col("active_tenants"), F.lit(0)) >= F.col("tenant_limit")
     return j.groupBy("effective_plan_id", "subscription_status").agg(
         F.count("*").alias("owners"),
-        F.count_if(F.col("can_add") == F.lit(False)).alias("at_tenant_limit"),
+        F.count_if(at_tenant_limit).alias("at_tenant_limit"),
         F.count_if(F.col("queries_used") >= F.col("credit_limit")).alias("at_credit_limit"))
 
 

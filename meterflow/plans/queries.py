@@ -207,8 +207,7 @@ def property_quota_status(spark: SparkSession, table_dir: str, as_of=AS_OF) -> D
 
 def plan_mix_report(spark: SparkSession, table_dir: str, as_of=AS_OF) -> DataFrame:
     t = Tables(spark, table_dir)
-    p = plans_at(t, as_of)
-    return subscriptions.plan_mix_report(p, t.settings, subscriptions.tenant_quota_status(t.tenants, p))
+    return subscriptions.plan_mix_report(t.users, t.settings, t.tenants, as_of)
 
 
 def expiring_subscriptions(spark: SparkSession, table_dir: str, as_of=AS_OF) -> DataFrame:
