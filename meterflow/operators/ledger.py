@@ -7,10 +7,10 @@ is computed in three parallel phases over chunks of each owner's entries
 (a chunk is one time bucket, an hour by default):
 
 1. Per (owner, chunk): the chunk's transfer function ``F`` (opening counter ->
-   closing counter). Every entry is monotone with unit steps, so for
-   ``b >= T = max limit + refunds`` the chunk only adds ``increments + consumes
-   below cap ... = I - R`` and ``F`` is ``b + tail``; below ``T`` it is a table,
-   evaluated for all openings at once with numpy.
+   closing counter). From an opening ``b >= T = max limit + refunds`` the
+   counter never drops below any limit in the chunk, so every consume is
+   refused and ``F(b) = b + increments - refunds`` (the ``tail`` shift); below
+   ``T``, ``F`` is a table, evaluated for all openings at once with numpy.
 2. Per owner, in chunk order: the opening counter of each chunk, by applying
    the small tables one after another (``ordered_fold``, streamed).
 3. Per (owner, chunk): the entries replayed from their chunk's opening.
@@ -113,7 +113,7 @@ def fold_ledger(entries: DataFrame, order: tuple[str, str], chunk: Column) -> Da
                     .withColumn("__o1", F.col(order[0])).withColumn("__o2", F.col(order[1])))
     tables = grouped_sorted_map(e.select("user_id", "__chunk", "kind", "query_limit", "__o1", "__o2"),
                                 ["user_id", "__chunk"], ["__o1", "__o2"], CHUNK_TABLE, _chunk_table)
-    firsts = e.groupBy("user_id").agg(F.first("__opening").alias("__opening"))
+    firsts = e.groupBy("user_id").agg(F.max("__opening").alias("__opening"))
     seq = tables.join(firsts, "user_id", "left")
     openings = ordered_fold(seq, "user_id", ["__chunk"], OPENINGS,
                             init=_opening_init, step=_opening_step)

@@ -4,7 +4,9 @@ A request may reserve a credit while the owner's counter is under the
 plan's limit. In bulk, "the counter seen by request n" is the stored counter
 plus a running count of earlier charged requests, computed per owner with
 the skew-safe ``prior_sum`` (buckets are UTC days). The free-form ledger,
-with both a cap and a floor, is a true fold and runs through ``ordered_fold``.
+with both a cap and a floor, is a true fold: one streamed pass per owner
+(``ordered_fold``), or the chunked parallel fold of ``operators.ledger``
+when an owner is very large.
 """
 
 from __future__ import annotations
@@ -54,7 +56,7 @@ def quota_pressure_report(monthly: DataFrame) -> DataFrame:
     """Per owner and UTC month: requests allowed and denied by the monthly allowance."""
     m = monthly.withColumn("month", year_month(F.col("ts")))
     return m.groupBy("user_id", "month").agg(
-        F.first("effective_plan_id").alias("effective_plan_id"),
+        F.max("effective_plan_id").alias("effective_plan_id"),
         F.count("*").alias("requests"),
         F.count_if(F.col("allowed")).alias("allowed"),
         F.count_if(~F.col("allowed")).alias("denied"),
