@@ -343,6 +343,9 @@ def build_chat_requests_job(spark: SparkSession, table_dir: str, run_dir: str, a
     classified = materialize(q.classified_requests(t, as_of))
     ds = context.build_chat_requests(classified, conversations.dedupe_messages(t.messages), q.owner_context(t),
                                      preamble)
+    # Joining contexts puts a large owner's prompts (one context copy per
+    # request) in one partition; spread rows by request before encoding.
+    ds = ds.repartition("request_id")
     res = JobResult()
     _write(res, ds, run_dir, "chat_requests", fmt="json")
     return res
