@@ -143,3 +143,15 @@ def test_chunked_ledger_equals_sequential_fold(spark, sf001):
     for chunk in ("minute", "hour", "day", "month"):
         par = metering.apply_usage_ledger(t.ledger, t.settings, chunk=chunk)
         assert par.exceptAll(seq).count() == 0 and seq.exceptAll(par).count() == 0, chunk
+
+
+def test_large_owner_switches_to_chunked_fold(spark, sf001):
+    from meterflow.plans.tables import Tables
+    t = Tables(spark, sf001)
+    assert metering.largest_owner_rows(t.ledger) > 100
+    auto = metering.apply_usage_ledger(t.ledger, t.settings, max_sequential_rows=100)
+    assert "__chunk" in auto._jdf.queryExecution().executedPlan().toString()
+    seq = metering.apply_usage_ledger_sequential(t.ledger, t.settings)
+    assert "__chunk" not in metering.apply_usage_ledger(t.ledger, t.settings)._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert auto.exceptAll(seq).count() == 0 and seq.exceptAll(auto).count() == 0
