@@ -73,21 +73,20 @@ def meter_consumption(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def ownership_consistency_check(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Bills and meter readings whose tenant is unknown or belongs to another owner."""
+    """Bills and distinct meter readings whose tenant is unknown or belongs to another owner."""
     t = Tables(spark, table_dir)
-    owners = t.tenants.select(F.col("tenant_id").alias("__tid"), F.col("user_id").alias("tenant_owner"))
+    owners = t.tenants.select(F.col("tenant_id").alias("__tid"), F.col("user_id").alias("__owner"))
 
-    def check(df, kind, id_col):
-        rows = df.select(F.lit(kind).alias("source"), F.col(id_col).alias("row_id"), "user_id", "tenant_id")
-        if kind == "meter_reading":
-            rows = rows.dropDuplicates(["row_id"])
+    def check(df, source, id_col):
+        rows = df.select(F.lit(source).alias("source"), F.col(id_col).alias("row_id"), "user_id", "tenant_id")
         j = rows.join(owners, rows["tenant_id"] == owners["__tid"], "left")
-        issue = (F.when(F.col("__tid").isNull(), "unknown_tenant")
-                 .when(F.col("tenant_owner") != F.col("user_id"), "owner_mismatch"))
-        return j.select("source", "row_id", "user_id", "tenant_id", "tenant_owner", issue.alias("issue")) \
-            .where(F.col("issue").isNotNull())
+        problem = (F.when(F.col("__tid").isNull(), "unknown_tenant")
+                   .when(~F.col("__owner").eqNullSafe(F.col("user_id")), "owner_mismatch"))
+        return j.select("source", "row_id", "user_id", "tenant_id", problem.alias("problem")) \
+            .where(F.col("problem").isNotNull())
 
-    return check(t.bills, "bill", "bill_id").unionByName(check(t.readings, "meter_reading", "reading_id"))
+    return check(t.bills, "bills", "bill_id").unionByName(
+        check(t.readings.dropDuplicates(["reading_id"]), "meter_readings", "reading_id"))
 
 
 # ----------------------------------------------------------------------------
