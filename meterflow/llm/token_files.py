@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -120,10 +121,20 @@ def tokenizer_words(path: str) -> WordCodes:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
 
+    # In a byte-level vocabulary, every character of a token stands for one byte.
+    names = tokenizer.get_vocab()
+    token_bytes = np.zeros(max(names.values()) + 1, dtype=np.int64)
+    token_bytes[list(names.values())] = [len(name) for name in names]
+
     def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        lengths = np.array([len(x) for x in found], dtype=np.int64)
-        return np.array([i for x in found for i in x], dtype=np.uint32), lengths
+        """Encode words joined to longer texts, cut where a space and a visible character follow, and find their ends by bytes."""
+        starts = [i for i, t in enumerate(texts) if i % 1000 == 0 or len(t) < 2 or t[0] != " " or t[1].isspace()]
+        joined = ["".join(texts[a:b]) for a, b in zip(starts, [*starts[1:], len(texts)])]
+        found = tokenizer.encode_batch_fast(joined, add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, dtype=np.uint32) for e in found]) if found else np.zeros(0, dtype=np.uint32)
+        sizes = pc.binary_length(pa.array(texts, pa.large_string()).cast(pa.large_binary())).to_numpy(zero_copy_only=False)
+        ends = np.searchsorted(np.cumsum(token_bytes[ids]), np.cumsum(sizes), side="right")
+        return ids, np.diff(ends, prepend=0)
 
     return WordCodes(encode)
 
