@@ -74,10 +74,18 @@ def _find_anchors(length: int):
             data, offsets = joined_bytes(part["text"])
             place, first, last, gram, around = anchors(data, offsets, length)
             row = np.searchsorted(offsets, first, side="right") - 1
+            row_key = part["row_key"].take(pa.array(row)).to_numpy()
+            # Of anchors that recur here with all around them, one travels by its hash and stands for all.
+            order = np.lexsort((around, gram))
+            new = np.ones(len(order), dtype=bool)
+            new[1:] = (gram[order[1:]] != gram[order[:-1]]) | (around[order[1:]] != around[order[:-1]])
+            count = np.zeros(len(order), dtype=np.int64)
+            count[order[new]] = np.diff(np.append(np.flatnonzero(new), len(order)))
+            gram = gram.view(np.int64)
             yield pa.RecordBatch.from_arrays([
-                pa.array(gram.view(np.int64)), pa.array(around.view(np.int64)), part["row_key"].take(pa.array(row)),
-                *(pa.array((x - offsets[row]).astype(np.int32)) for x in (place, first, last))],
-                ["gram", "around", "row_key", "place", "first", "last"])
+                pa.array(np.where(count > 0, gram, row_key)), pa.array(count), pa.array(gram), pa.array(around.view(np.int64)),
+                pa.array(row_key), *(pa.array((x - offsets[row]).astype(np.int32)) for x in (place, first, last))],
+                ["deal", "n", "gram", "around", "row_key", "place", "first", "last"])
 
     return run
 
@@ -85,27 +93,35 @@ def _find_anchors(length: int):
 def _classify(length: int):
     """In a partition that holds all anchors of its hashes: drop single ones, settle those that recur with all around them.
 
+    ``n`` counts the anchors that one stands for; those it stands for have 0 and are settled.
+
     Where a hash has different surroundings, the text of each one is needed
     once, as something that the others may partly repeat.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches)) if (batches := list(batches)) else None
+        read = list(batches)
+        table = pa.Table.from_batches(read) if read else None
         if table is None or not table.num_rows:
             return
-        gram, around, row_key, place, first, last = (c.to_numpy() for c in table.columns)
-        order = np.lexsort((around, gram))
-        gram, around = gram[order], around[order]
-        new_gram, new_text = np.ones(len(gram), dtype=bool), np.ones(len(gram), dtype=bool)
-        new_gram[1:] = gram[1:] != gram[:-1]
-        new_text[1:] = new_gram[1:] | (around[1:] != around[:-1])
+        _, n, gram, around, row_key, place, first, last = (c.to_numpy() for c in table.columns)
+        done = np.flatnonzero(n == 0)
+        order = np.flatnonzero(n)
+        order = order[np.lexsort((around[order], gram[order]))]
+        open_gram, open_around = gram[order], around[order]
+        new_gram, new_text = np.ones(len(order), dtype=bool), np.ones(len(order), dtype=bool)
+        new_gram[1:] = open_gram[1:] != open_gram[:-1]
+        new_text[1:] = new_gram[1:] | (open_around[1:] != open_around[:-1])
         text = np.cumsum(new_text) - 1
-        settled = np.bincount(text)[text] > 1
+        settled = np.bincount(text, weights=n[order])[text] > 1
         texts = np.bincount(np.cumsum(new_gram) - 1, weights=new_text)[np.cumsum(new_gram) - 1]
         needed = new_text & (texts > 1)
+        order = np.concatenate([order, done])
+        settled = np.concatenate([settled, np.ones(len(done), dtype=bool)])
+        needed = np.concatenate([needed, np.zeros(len(done), dtype=bool)])
         for at in np.array_split(np.flatnonzero(settled | needed), max(1, len(order) // 50_000)):
             some = order[at]
             yield pa.RecordBatch.from_arrays([
-                pa.array(gram[at]), pa.array(row_key[some]), pa.array(place[some]), pa.array(first[some]),
+                pa.array(gram[some]), pa.array(row_key[some]), pa.array(place[some]), pa.array(first[some]),
                 pa.array((last[some] + length).astype(np.int32)), pa.array(settled[at]), pa.array(needed[at])],
                 ["gram", "row_key", "place", "start", "stop", "settled", "needed"])
 
@@ -280,8 +296,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
         raise ValueError(f"passages must have {2 * GRAM} bytes or more")
     keyed = doc_texts(docs).select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", "text")
     found = keyed.select("row_key", "text").mapInArrow(
-        _find_anchors(length), "gram long, around long, row_key long, place int, first int, last int")
-    classified = materialize(found.repartition("gram").mapInArrow(
+        _find_anchors(length), "deal long, n long, gram long, around long, row_key long, place int, first int, last int")
+    classified = materialize(found.repartition("deal").mapInArrow(
         _classify(length), "gram long, row_key long, place int, start int, stop int, settled boolean, needed boolean"))
     spots = classified.filter("needed").groupBy("row_key").agg(F.collect_list(F.struct("gram", "place", "start", "stop")).alias("spots"))
     around = keyed.join(spots, "row_key").mapInArrow(_surroundings, "gram long, row_key long, place int, left binary, right binary")
