@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.common import doc_texts, joined_bytes, ranges, text_slices
+from meterflow.llm.common import doc_texts, joined_bytes, ranges, spread_join, text_slices
 from meterflow.session import materialize
 
 #: A cut follows a byte whose rolling hash has these bits clear: every 4,096 bytes on average.
@@ -123,7 +123,7 @@ def find_exact_copies(docs: DataFrame, digest: Callable[[bytes, int], bytes] = c
     docs = doc_texts(docs)
     rows = materialize(recipes(docs, verified_seed(docs, digest), digest))
     groups = rows.groupBy("recipe").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return (rows.join(groups.filter("group_size > 1"), "recipe", "left")
+    return (spread_join(rows, groups.filter("group_size > 1"), "recipe", "left")
             .select("doc_id",
                     F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
                     F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"), "text_sha256")

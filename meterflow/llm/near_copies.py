@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.common import doc_texts, joined_bytes, mixed, text_slices, word_hashes
+from meterflow.llm.common import doc_texts, joined_bytes, mixed, spread_join, text_slices, word_hashes
 from meterflow.llm.components import connected_components
 from meterflow.session import materialize
 
@@ -133,10 +133,10 @@ def _candidates(texts: DataFrame) -> DataFrame:
     """
     members = texts.select("doc_id", F.explode("bands").alias("bucket"))
     full = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
-    shared = materialize(members.join(full, "bucket"))
+    shared = materialize(spread_join(members, full, "bucket"))
     ranked = shared.join(shared.groupBy("doc_id").agg(F.sum("n").alias("fame")), "doc_id")
     hubs = ranked.groupBy("bucket").agg(F.max(F.struct("fame", "doc_id"))["doc_id"].alias("hub"))
-    return (shared.join(hubs, "bucket").filter("doc_id <> hub")
+    return (spread_join(shared, hubs, "bucket").filter("doc_id <> hub")
             .select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct())
 
 
@@ -159,9 +159,9 @@ def find_near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
                 .join(whole.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
     links = materialize(compared.select("a", "b", "text_a", "text_b").mapInArrow(_verified(least), "a long, b long"))
     same = rows.filter("words IS NOT NULL").groupBy("words").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    copies = rows.select("doc_id", "words").join(same, "words", "left").select("doc_id", F.coalesce("first", "doc_id").alias("first"))
+    copies = spread_join(rows.select("doc_id", "words"), same, "words", "left").select("doc_id", F.coalesce("first", "doc_id").alias("first"))
     groups = connected_components(links.unionByName(copies.filter("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))))
-    return (copies.join(groups.withColumnRenamed("node", "first"), "first", "left")
+    return (spread_join(copies, groups.withColumnRenamed("node", "first"), "first", "left")
             .select("doc_id", F.coalesce("component", "first").alias("group_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("group_id"))))
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterflow.llm.common import SPACES, doc_texts, text_key, text_slices
+from meterflow.llm.common import SPACES, doc_texts, spread_join, text_key, text_slices
 from meterflow.session import materialize
 
 
@@ -91,7 +91,7 @@ def keep_bitmaps(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, keep_f
             .mapInArrow(_runs, "line binary, n_docs long, first_doc long, first_place int"))
     common = (runs.groupBy("line").agg(F.sum("n_docs").alias("n_docs"), F.min(F.struct("first_doc", "first_place")).alias("first"))
               .filter(F.col("n_docs") >= min_docs))
-    marked = found.join(common, "line", "left")
+    marked = spread_join(found, common, "line", "left")
     drop = F.col("n_docs").isNotNull()
     if keep_first:
         drop = drop & ~F.struct(F.col("doc_id").alias("first_doc"), F.col("place").alias("first_place")).eqNullSafe(F.col("first"))
