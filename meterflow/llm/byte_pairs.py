@@ -28,7 +28,7 @@ from meterflow.llm.word_codes import WordCodes, send_package
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Longer words go through a heap, since the query takes a step for every merge.
 LONGEST_QUERIED = 256
-WORDS_PER_QUERY = 50_000
+WORDS_PER_QUERY = 25_000
 
 MERGE_QUERY = """
 WITH RECURSIVE token(word, pos, next_pos, id, step) AS (
@@ -100,13 +100,13 @@ class BytePairs:
         self.bytes = np.array([self.ranks[bytes([i])] for i in range(256)], dtype=np.int32)
         pairs = [(self.ranks[t[:i]], self.ranks[t[i:]], rank) for t, rank in self.ranks.items()
                  for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks]
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         self._table("pairs", dict(zip(("first", "second", "merged"), np.array(pairs, dtype=np.int32).T)))
         self.db.execute("CREATE TABLE merge AS FROM pairs")
         self._table("pieces", {"id": np.array(list(self.ranks.values()), dtype=np.int32),
                                "piece": pa.array(list(self.ranks), pa.binary())})
         self.db.execute("CREATE TABLE vocabulary AS FROM pieces")
-        self.words = WordCodes(self.encode)
+        self.words = WordCodes(self.encode, most=500_000)
 
     def _table(self, name: str, columns: dict) -> None:
         self.db.register(name, pa.table(columns))
@@ -169,49 +169,43 @@ def byte_pairs(rank_path: str) -> BytePairs:
     return BytePairs(rank_path)
 
 
+def _coded(batches: Iterator[pa.RecordBatch], rank_path: str) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, list[bytes]]]:
+    """For slices of documents: doc_id, all ids, where each document's ids start and end, and the bytes decoded from them."""
+    from meterflow.llm.byte_pairs import byte_pairs
+    pairs = byte_pairs(rank_path)
+    for part in text_slices(batches, max_bytes=1 << 20):
+        ids, lengths = pairs.words.ids(part["text"].to_pylist())
+        yield part["doc_id"], ids, np.concatenate(([0], np.cumsum(lengths))), pairs.decode(ids, lengths)
+
+
 def encode_documents(docs: DataFrame, rank_path: str) -> DataFrame:
-    """Token ids of every whole text: doc_id and ids (array of int). NULL texts have none."""
+    """Token ids of every whole text: doc_id, ids, and data, the bytes that the ids decode to. NULL texts have none."""
     send_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from meterflow.llm.byte_pairs import byte_pairs
-        pairs = byte_pairs(rank_path)
-        for part in text_slices(batches, max_bytes=2 << 20):
-            ids, lengths = pairs.words.ids(part["text"].to_pylist())
-            offsets = np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)
+        for doc_id, ids, at, data in _coded(batches, rank_path):
             yield pa.RecordBatch.from_arrays(
-                [part["doc_id"], pa.ListArray.from_arrays(offsets, ids.astype(np.int32))], ["doc_id", "ids"])
-
-    return doc_texts(docs).mapInArrow(run, "doc_id long, ids array<int>")
+                [doc_id, pa.ListArray.from_arrays(at.astype(np.int32), ids.astype(np.int32)), pa.array(data, pa.binary())],
+                ["doc_id", "ids", "data"])
 
+    return doc_texts(docs).mapInArrow(run, "doc_id long, ids array<int>, data binary")
 
-def decode_documents(tokens: DataFrame, rank_path: str) -> DataFrame:
-    """The inverse of :func:`encode_documents`: doc_id, ids and data, the bytes that the ids stand for."""
-    send_package(tokens.sparkSession)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from meterflow.llm.byte_pairs import byte_pairs
-        pairs = byte_pairs(rank_path)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                ids = part["ids"]
-                data = pairs.decode(ids.flatten().to_numpy(), np.diff(ids.offsets.to_numpy()))
-                yield pa.RecordBatch.from_arrays([part["doc_id"], ids, pa.array(data, pa.binary())], ["doc_id", "ids", "data"])
-
-    return tokens.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, data binary")
+def token_digests(docs: DataFrame, rank_path: str) -> DataFrame:
+    """Encode and decode every whole text like :func:`encode_documents`, but return digests only.
 
+    Per document: n_tokens, ids_sha256 (ids as little-endian unsigned 32-bit
+    integers) and decoded_sha256. One pass does all, so ids never leave their task.
+    """
+    send_package(docs.sparkSession)
 
-def token_digests(tokens: DataFrame) -> DataFrame:
-    """Per document: n_tokens, ids_sha256 (ids as little-endian unsigned 32-bit integers) and decoded_sha256."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            flat, at = batch["ids"].flatten().to_numpy().astype("<u4"), batch["ids"].offsets.to_numpy()
-            at = (at - at[0]).tolist()
+        for doc_id, ids, at, data in _coded(batches, rank_path):
+            flat, ends = ids.astype("<u4"), at.tolist()
             yield pa.RecordBatch.from_arrays([
-                batch["doc_id"], pa.array([b - a for a, b in zip(at, at[1:])], pa.int64()),
-                pa.array([hashlib.sha256(flat[a:b].tobytes()).hexdigest() for a, b in zip(at, at[1:])], pa.string()),
-                pa.array([hashlib.sha256(x.as_buffer() if x.as_buffer() else b"").hexdigest() for x in batch["data"]], pa.string()),
+                doc_id, pa.array(np.diff(at)),
+                pa.array([hashlib.sha256(flat[a:b].tobytes()).hexdigest() for a, b in zip(ends, ends[1:])], pa.string()),
+                pa.array([hashlib.sha256(x).hexdigest() for x in data], pa.string()),
             ], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return tokens.mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return doc_texts(docs).mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -24,6 +24,12 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """Each whole row as the struct ``doc`` beside its key ``row`` (doc_id, text_key), so that no column name can clash."""
+    return docs.select(F.struct(F.col("*")).alias("doc"),
+                       F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_key(F.col("text")).alias("text_key")).alias("row"))
+
+
 def spread_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join on ``key`` so that a hot key of the left side can be split.
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.common import doc_texts, joined_bytes, mixed, spread_join, text_slices, word_hashes
+from meterflow.llm.common import doc_texts, joined_bytes, mixed, packed, spread_join, text_slices, word_hashes
 from meterflow.llm.components import connected_components
 from meterflow.session import materialize
 
@@ -169,4 +169,5 @@ def find_near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
 def drop_near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """The documents with all their columns, one of each group of near copies. Rows without a doc_id all stay."""
     gone = find_near_copies(docs, least).filter("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    return docs.join(gone.withColumnRenamed("doc_id", "__gone"), docs["doc_id"].cast("long") == F.col("__gone"), "left_anti")
+    rows = packed(docs).withColumn("doc_id", F.col("row.doc_id"))
+    return rows.join(gone, "doc_id", "left_anti").select("doc.*")

@@ -33,8 +33,7 @@ def exact_copy_groups(spark: SparkSession, table_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, table_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode all documents by merge ranks, decode them again and report digests of both."""
     ranks = _tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir)
-    tokens = byte_pairs.encode_documents(_table(spark, table_dir, "documents"), ranks)
-    return byte_pairs.token_digests(byte_pairs.decode_documents(tokens, ranks))
+    return byte_pairs.token_digests(_table(spark, table_dir, "documents"), ranks)
 
 
 def document_shards(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -52,8 +51,8 @@ def common_line_removal(spark: SparkSession, table_dir: str) -> DataFrame:
     """What stays of each document without the lines that ten or more documents share."""
     docs = _table(spark, table_dir, "documents").select("doc_id", "text")
     kept = repeated_lines.apply_bitmaps(docs, repeated_lines.keep_bitmaps(docs, min_docs=10, min_chars=1))
-    return kept.select("doc_id", "__lines.n_lines", "__lines.n_dropped",
-                       F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
+    return kept.select("doc.doc_id", "lines.n_lines", "lines.n_dropped",
+                       F.sha2(F.coalesce("doc.text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
 
 
 def quality_scores(spark: SparkSession, table_dir: str) -> DataFrame:

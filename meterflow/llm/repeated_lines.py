@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterflow.llm.common import SPACES, doc_texts, spread_join, text_key, text_slices
+from meterflow.llm.common import SPACES, doc_texts, packed, spread_join, text_key, text_slices
 from meterflow.session import materialize
 
 
@@ -127,19 +127,17 @@ def cut_text(text: pd.Series, keep_bits: pd.Series) -> pd.Series:
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """The documents, all columns and rows, with ``text`` cut to its kept lines and a struct ``__lines`` of the bitmap's row.
+    """Cut each document's ``text`` to its kept lines: the whole row as the struct ``doc``, its bitmap's row as ``lines``.
 
     Only texts that lose a line reach Python; the others stay as they are, NULL included.
     """
-    marks = bitmaps.select(F.struct("doc_id", "text_key").alias("__row"), F.struct("n_lines", "n_dropped", "keep_bits").alias("__lines"))
-    row = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_key(F.col("text")).alias("text_key"))
-    joined = docs.withColumn("__row", row).join(marks, "__row", "left")
-    loses = F.coalesce(F.col("__lines.n_dropped") > 0, F.lit(False))
-    cut = cut_text(F.when(loses, F.coalesce("text", F.lit(""))), F.col("__lines.keep_bits"))
-    return joined.withColumn("text", F.when(loses, cut).otherwise(F.col("text"))).drop("__row")
+    marks = bitmaps.select(F.struct("doc_id", "text_key").alias("row"), F.struct("n_lines", "n_dropped", "keep_bits").alias("lines"))
+    joined = packed(docs).join(marks, "row", "left")
+    loses = F.coalesce(F.col("lines.n_dropped") > 0, F.lit(False))
+    cut = cut_text(F.when(loses, F.coalesce("doc.text", F.lit(""))), F.col("lines.keep_bits"))
+    return joined.select(F.col("doc").withField("text", F.when(loses, cut).otherwise(F.col("doc.text"))).alias("doc"), "lines")
 
 
 def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1) -> DataFrame:
     """The documents, all columns and rows, without the lines that ``min_docs`` or more of them share."""
-    bitmaps = keep_bitmaps(docs, min_docs, min_chars).filter("n_dropped > 0")
-    return apply_bitmaps(docs, bitmaps).drop("__lines")
+    return apply_bitmaps(docs, keep_bitmaps(docs, min_docs, min_chars).filter("n_dropped > 0")).select("doc.*")

@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterflow.llm.common import packed, text_key
 from meterflow.session import materialize
 
 GROUP = 64
@@ -96,7 +97,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     """
     sized = materialize(docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
-        F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"),
+        text_key(F.col("text")).alias("text_key"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
     # Leaves of the tree: groups of about GROUP documents of similar size, numbered through each source.
     sized = sized.withColumn("band", F.floor(F.log2(F.col("size") + F.lit(1)) * 8).cast("int"))
@@ -148,8 +149,6 @@ def take_copies(docs: DataFrame, mix: DataFrame) -> DataFrame:
 
     Repeated rows of one doc_id and text share the largest number of copies decided for them.
     """
-    counts = mix.groupBy("doc_id", "text_key").agg(F.max("copies").cast("int").alias("__copies")).filter("__copies > 0")
-    counts = counts.select(F.struct("doc_id", "text_key").alias("__row"), "__copies")
-    row = F.struct(docs["doc_id"].cast("long").alias("doc_id"), F.xxhash64(F.coalesce(docs["text"], F.lit(""))).alias("text_key"))
-    return (docs.withColumn("__row", row).join(counts, "__row")
-            .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies")))).drop("__row", "__copies", "__copy"))
+    counts = (mix.groupBy("doc_id", "text_key").agg(F.max("copies").cast("int").alias("copies")).filter("copies > 0")
+              .select(F.struct("doc_id", "text_key").alias("row"), "copies"))
+    return packed(docs).join(counts, "row").select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
