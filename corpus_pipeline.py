@@ -41,7 +41,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, table_dir: str) -> Data
 def encode_tokens(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Token ids of each document, with the bytes that they decode to."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return byte_pairs.decode_documents(byte_pairs.encode_documents(docs, ranks), ranks)
+    return byte_pairs.encode_documents(docs, ranks)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
