@@ -41,7 +41,7 @@ def spread_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner")
     return left.withColumn("__deal", deal).join(right.withColumn("__deal", deal), [key, "__deal"], how).drop("__deal")
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
+def text_slices(batches: Iterator[pa.RecordBatch], column: str | int = "text",
                 max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each slice holds about ``max_bytes`` of text, one row at least."""
     for batch in batches:

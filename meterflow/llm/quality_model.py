@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +20,8 @@ from meterflow.llm.common import doc_texts, joined_bytes, text_key, text_slices,
 
 BUCKETS = 1 << 16
 NGRAMS = (3, 5)
+#: Each byte of a slice takes about a hundred bytes of working memory.
+SLICE_BYTES = 1 << 19
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -65,7 +66,7 @@ class QualityModel:
         self.vectors, self.weights, self.bias = vectors, weights, bias
 
     @classmethod
-    def fit(cls, texts: list[str], labels: list[int], dims: int = 16, epochs: int = 12, rate: float = 2.0,
+    def fit(cls, texts: list[str], labels: list[int], dims: int = 16, epochs: int = 6, rate: float = 2.0,
             batch: int = 32, seed: int = 7) -> QualityModel:
         """Learn by stochastic gradient descent; both classes weigh alike. Without any label all scores are 0.5."""
         rng = np.random.default_rng(seed)
@@ -146,7 +147,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model.bucket_scores())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, max_bytes=2 << 20):
+        for part in text_slices(batches, max_bytes=SLICE_BYTES):
             odds = log_odds(part["text"], *shared.value)
             yield pa.RecordBatch.from_arrays([part["doc_id"], part["text_key"], part["held_out"], pa.array(1 / (1 + np.exp(-odds))),
                                               pa.array((odds >= 0).astype(np.int32))],
@@ -159,10 +160,10 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 def keep_good(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The documents that the model doesn't reject, with all their columns. Texts are scored in place, without a shuffle."""
     shared = docs.sparkSession.sparkContext.broadcast(model.bucket_scores())
+    at = docs.columns.index("text")
 
-    @F.pandas_udf("boolean")
-    def good(texts: pd.Series) -> pd.Series:
-        rows = pa.RecordBatch.from_arrays([pa.array(texts.fillna(""), pa.string())], ["text"])
-        return pd.Series(np.concatenate([log_odds(part["text"], *shared.value) for part in text_slices(iter([rows]))]) >= 0)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, at, SLICE_BYTES):
+            yield part.filter(pa.array(log_odds(part[at].fill_null(""), *shared.value) >= 0))
 
-    return docs.filter(good(F.coalesce("text", F.lit(""))))
+    return docs.mapInArrow(run, docs.schema)
