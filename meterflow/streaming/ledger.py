@@ -1,8 +1,7 @@
 """The credit ledger metered as a stream, with one counter of state per owner.
 
-Entries arrive in ingestion order. Redelivered copies (same entry_id, same
-ingestion time) are dropped by a watermarked deduplication, so its state
-stays bounded. Each owner's counter lives in Spark's state store:
+Entries count when they arrive, however late. Redelivered copies (same
+entry_id) are dropped by key. Each owner's counter lives in Spark's state store:
 ``applyInPandasWithState`` receives an owner's new entries of a micro-batch,
 sorts them by (ingested_at, entry_id), folds them onto the stored counter
 and emits one decision per entry. The opening counter comes from a
@@ -51,11 +50,10 @@ def _meter_owner(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
     })
 
 
-def meter_ledger_stream(ledger_stream: DataFrame, settings: DataFrame, dedup_delay: str = "30 days") -> DataFrame:
+def meter_ledger_stream(ledger_stream: DataFrame, settings: DataFrame) -> DataFrame:
     """Decision and balance per distinct entry, in arrival order per owner."""
     ship_by_value()
-    deduped = (ledger_stream.withWatermark("ingested_at", dedup_delay)
-               .dropDuplicatesWithinWatermark(["entry_id"]))
+    deduped = ledger_stream.dropDuplicates(["entry_id"])
     s = settings.select(F.col("user_id").alias("__sid"), F.col("ai_assistant_queries_used").alias("__opening"))
     joined = (deduped.join(s, deduped["user_id"] == s["__sid"], "left")
               .select("entry_id", "user_id", "kind", "query_limit", "ingested_at", "__opening"))

@@ -17,11 +17,11 @@ from meterflow.sources.schemas import SCHEMAS
 
 def read_table_stream(spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int | None = None
                       ) -> DataFrame:
-    """Stream the Parquet files of one table found in ``source_dir`` (``table.parquet`` files or a ``table`` folder)."""
+    """Stream one table: ``<table>.parquet`` in ``source_dir``, a single file or a folder that receives files."""
     reader = spark.readStream.schema(SCHEMAS[table]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.option("pathGlobFilter", f"{table}*.parquet").load(source_dir)
+    return reader.load(f"{source_dir.rstrip('/')}/{table}.parquet*")
 
 
 def start_file_sink(df: DataFrame, output: str, checkpoint: str, name: str | None = None,

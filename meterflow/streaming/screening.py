@@ -2,8 +2,8 @@
 
 The row-level rules are the batch operators' own column expressions, so a
 stream's final output equals the batch query over the same rows. Message
-copies (same conv_id and turn, hence the same sent_at) are removed with a
-watermarked deduplication whose state is bounded by the delay.
+copies (same conv_id and turn) are removed by key, however late they arrive:
+a watermark would also discard rows that arrive late for the first time.
 """
 
 from __future__ import annotations
@@ -14,17 +14,16 @@ from pyspark.sql import functions as F
 from meterflow.operators import conversations, policies
 
 
-def dedupe_message_stream(messages: DataFrame, delay: str = "7 days") -> DataFrame:
-    return (messages.withWatermark("sent_at", delay)
-            .dropDuplicatesWithinWatermark(["conv_id", "turn"]))
+def dedupe_message_stream(messages: DataFrame) -> DataFrame:
+    return messages.dropDuplicates(["conv_id", "turn"])
 
 
-def redact_message_stream(messages: DataFrame, delay: str = "7 days") -> DataFrame:
-    return conversations.redact_messages(dedupe_message_stream(messages, delay))
+def redact_message_stream(messages: DataFrame) -> DataFrame:
+    return conversations.redact_messages(dedupe_message_stream(messages))
 
 
-def flag_injection_stream(messages: DataFrame, delay: str = "7 days") -> DataFrame:
-    return conversations.flag_injections(dedupe_message_stream(messages, delay))
+def flag_injection_stream(messages: DataFrame) -> DataFrame:
+    return conversations.flag_injections(dedupe_message_stream(messages))
 
 
 def authorize_change_stream(changes: DataFrame) -> DataFrame:

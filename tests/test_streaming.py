@@ -8,14 +8,16 @@ from meterflow.streaming import ledger, screening
 from meterflow.streaming.runner import read_table_stream, run_available
 
 
-def _split_by_arrival(src: str, dst_dir, table: str, order_col: str, copies: int = 50):
+def _split_by_arrival(src: str, dst_dir, table: str, order_col: str, copies: int = 50,
+                      order: str = "ascending"):
     """Write a table as two arrival files; the second repeats some rows of the first (redeliveries)."""
-    t = pq.read_table(src).sort_by([(order_col, "ascending")])
+    t = pq.read_table(src).sort_by([(order_col, order)])
     half = t.num_rows // 2
     first, second = t.slice(0, half), t.slice(half)
     import pyarrow as pa
     second = pa.concat_tables([second, first.slice(0, copies)])
-    pq.write_table(first, str(dst_dir / f"{table}-1.parquet"))
+    (dst_dir / f"{table}.parquet").mkdir()
+    pq.write_table(first, str(dst_dir / f"{table}.parquet" / "part-1.parquet"))
     return second
 
 
@@ -32,7 +34,7 @@ def test_ledger_stream_restart_equals_batch(spark, sf001, tmp_path):
 
     run()
     first_count = spark.read.parquet(out).count()
-    pq.write_table(second, str(src / "quota_ledger-2.parquet"))
+    pq.write_table(second, str(src / "quota_ledger.parquet" / "part-2.parquet"))
     run()
     run()
     got = spark.read.parquet(out)
@@ -44,14 +46,14 @@ def test_ledger_stream_restart_equals_batch(spark, sf001, tmp_path):
 def test_redaction_stream_drops_copies_across_batches(spark, sf001, tmp_path):
     src = tmp_path / "src"
     src.mkdir()
-    second = _split_by_arrival(f"{sf001}/chat_messages.parquet", src, "chat_messages", "sent_at")
+    second = _split_by_arrival(f"{sf001}/chat_messages.parquet", src, "chat_messages", "sent_at", order="descending")
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
 
     def run():
         run_available(screening.redact_message_stream(read_table_stream(spark, str(src), "chat_messages")), out, ckpt)
 
     run()
-    pq.write_table(second, str(src / "chat_messages-2.parquet"))
+    pq.write_table(second, str(src / "chat_messages.parquet" / "part-2.parquet"))
     run()
     got = spark.read.parquet(out)
     batch = conversations.redact_messages(conversations.dedupe_messages(Tables(spark, sf001).messages))
