@@ -7,8 +7,11 @@ path, so a rerun or a lost executor never corrupts the input.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterflow.sources.schemas import ADDED_COLUMNS, SCHEMAS
 
@@ -55,14 +58,21 @@ def conform_schema(df: DataFrame, table: str, present: list[str] | None = None)
 
 
 def load_conformed(spark: SparkSession, table_dir: str, table: str) -> DataFrame:
-    """Read a table with the declared schema, filling columns added since it was written."""
+    """Read a table with the declared schema, filling columns added since each of its files was written.
+
+    A folder may hold files of different ages. Files with the same columns are
+    read together, so a newer file keeps its values and NULLs, and only the
+    older ones get defaults.
+    """
+    groups: dict[tuple[str, ...], list[str]] = {}
     path = table_path(table_dir, table)
-    present = set(stored_columns(spark, path))
-    declared = SCHEMAS[table]
-    from pyspark.sql import types as T
-    read_schema = T.StructType([f for f in declared.fields if f.name in present])
-    df = spark.read.schema(read_schema).parquet(path)
-    return conform_schema(df, table, present=list(present))
+    for file in spark.read.parquet(path).inputFiles() or [path]:
+        groups.setdefault(tuple(sorted(stored_columns(spark, file))), []).append(file)
+    parts = []
+    for present, files in groups.items():
+        read_schema = T.StructType([f for f in SCHEMAS[table].fields if f.name in present])
+        parts.append(conform_schema(spark.read.schema(read_schema).parquet(*files), table, present=list(present)))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def write_snapshot(df: DataFrame, run_dir: str, name: str, fmt: str = "parquet") -> str:

@@ -40,3 +40,13 @@ def test_scope_to_many_owners(spark):
     got = sorted(r.tenant_id for r in policies.scope_to_owners(tenants, owners).collect())
     assert got == [1, 3]
     assert policies.scope_to_owners(tenants, owners.where(F.lit(False))).count() == 0
+
+
+def test_files_of_different_ages_keep_their_values(spark, tmp_path):
+    from meterflow.sources.tables import load_conformed
+    path = str(tmp_path / "bills.parquet")
+    spark.sql("SELECT 1L bill_id, 1L user_id").coalesce(1).write.parquet(path)
+    spark.sql("SELECT 2L bill_id, 1L user_id, CAST(7 AS DECIMAL(5,2)) tax_percent UNION ALL SELECT 3L, 1L, NULL"
+              ).coalesce(1).write.mode("append").parquet(path)
+    got = {r.bill_id: r.tax_percent for r in load_conformed(spark, str(tmp_path), "bills").collect()}
+    assert float(got[2]) == 7.0 and got[3] is None
