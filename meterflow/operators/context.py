@@ -12,17 +12,23 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.plan_catalog import plan_attr
 
-# Key legend placed at the top of every context document, explaining the
-# short JSON keys of tenants, bills and history rows.
-LEGEND = (
-    "KEY LEGEND — Tenant: n=name s=status b=bills tb=total_billed tp=total_paid os=outstanding "
-    "au=avg_units r=room ld=last_bill_date ls=last_bill_status la=last_bill_amount\n"
-    "Bill: d=date t=tenant u=units a=amount p=paid s=status k=pump sl=slab nt=notes\n"
-    "History: ym=year-month t=tenant a=billed p=paid u=units c=count"
-)
-
-DEFAULT_PREAMBLE = ("You are the billing assistant of an electricity billing app for property owners. "
-                    "Answer from the owner's data below.")
+# Fields of each section: short key in the document, column of the report.
+TENANT_KEYS = {"who": "name", "now": "status", "cnt": "bills", "sum": "billed", "got": "paid", "due": "outstanding",
+               "avg": "avg_units", "loc": "room", "last": "last_bill_date", "lst": "last_bill_status", "lam": "last_bill_amount"}
+BILL_KEYS = {"on": "bill_date", "who": "tenant_name", "kwh": "units", "sum": "amount", "got": "paid", "now": "status",
+             "pmp": "pump", "bnd": "slab", "txt": "notes"}
+MONTH_KEYS = {"mon": "ym", "who": "tenant", "sum": "billed", "got": "paid", "kwh": "units", "cnt": "count"}
+
+
+def _meaning(section: str, keys: dict[str, str]) -> str:
+    return f"{section}: " + ", ".join(f"{short} is {column.replace('_', ' ')}" for short, column in keys.items())
+
+
+# Every document starts with what its short keys mean.
+LEGEND = "\n".join(["How to read the rows below.", _meaning("Each tenant", TENANT_KEYS), _meaning("Each bill", BILL_KEYS),
+                    _meaning("Each month", MONTH_KEYS)])
+
+DEFAULT_PREAMBLE = "Help a landlord with questions on tenants, electricity use and money owed. Use only the figures given here."
 
 _JSON_OPTS = {"ignoreNullFields": "false"}
 
@@ -39,26 +45,21 @@ def _sorted_json_array(df: DataFrame, owner: str, sort_key, item) -> DataFrame:
                     _json(F.col("__items.v")).alias("json"))
 
 
+def _short(keys: dict[str, str]):
+    return F.struct(*[F.col(column).alias(short) for short, column in keys.items()])
+
+
 def build_owner_context(stats: DataFrame, summary: DataFrame, recent: DataFrame, monthly: DataFrame,
                         tenants: DataFrame) -> DataFrame:
     """One context document per owner: legend, stats, tenants, recent bills and (when any) history."""
     st = stats.select("user_id", _json(F.struct("tenants", "active_tenants", "bills", "billed", "paid",
                                                 "outstanding", "collection_rate")).alias("stats_json"))
-    tn = _sorted_json_array(summary, "user_id", F.col("tenant_id"), F.struct(
-        F.col("name").alias("n"), F.col("status").alias("s"), F.col("bills").alias("b"),
-        F.col("billed").alias("tb"), F.col("paid").alias("tp"), F.col("outstanding").alias("os"),
-        F.col("avg_units").alias("au"), F.col("room").alias("r"), F.col("last_bill_date").alias("ld"),
-        F.col("last_bill_status").alias("ls"), F.col("last_bill_amount").alias("la")))
-    rc = _sorted_json_array(recent, "user_id", F.col("rank"), F.struct(
-        F.col("bill_date").alias("d"), F.col("tenant_name").alias("t"), F.col("units").alias("u"),
-        F.col("amount").alias("a"), F.col("paid").alias("p"), F.col("status").alias("s"),
-        F.col("pump").alias("k"), F.col("slab").alias("sl"), F.col("notes").alias("nt")))
+    tn = _sorted_json_array(summary, "user_id", F.col("tenant_id"), _short(TENANT_KEYS))
+    rc = _sorted_json_array(recent, "user_id", F.col("rank"), _short(BILL_KEYS))
     names = tenants.select(F.col("tenant_id").alias("__tid"), F.col("name").alias("__tname"))
     mh = monthly.join(names, monthly["tenant_id"] == names["__tid"], "left")
-    hs = _sorted_json_array(mh, "user_id", F.struct("ym", "tenant_id"), F.struct(
-        F.col("ym"), F.coalesce(F.col("__tname"), F.col("tenant_id").cast("string")).alias("t"),
-        F.col("billed").alias("a"), F.col("paid").alias("p"), F.col("units").alias("u"),
-        F.col("count").alias("c")))
+    mh = mh.withColumn("tenant", F.coalesce("__tname", F.col("tenant_id").cast("string")))
+    hs = _sorted_json_array(mh, "user_id", F.struct("ym", "tenant_id"), _short(MONTH_KEYS))
     j = (st.join(tn.withColumnRenamed("n", "tenants_n").withColumnRenamed("json", "tenants_json"), "user_id",
                  "full_outer")
          .join(rc.withColumnRenamed("n", "recent_n").withColumnRenamed("json", "recent_json"), "user_id", "full_outer")
@@ -68,12 +69,12 @@ def build_owner_context(stats: DataFrame, summary: DataFrame, recent: DataFrame,
     recent_n = F.coalesce(F.col("recent_n"), F.lit(0))
     history_n = F.coalesce(F.col("history_n"), F.lit(0))
     doc = F.concat(
-        F.lit(LEGEND + "\n\nSTATS: "), F.coalesce(F.col("stats_json"), F.lit("{}")),
-        F.lit("\nTENANTS("), tenants_n.cast("string"), F.lit("): "), F.coalesce(F.col("tenants_json"), F.lit("[]")),
-        F.lit("\nRECENT BILLS("), recent_n.cast("string"), F.lit("): "),
+        F.lit(LEGEND + "\n\nTotals\n"), F.coalesce(F.col("stats_json"), F.lit("{}")),
+        F.lit("\n\nAll tenants: "), tenants_n.cast("string"), F.lit("\n"), F.coalesce(F.col("tenants_json"), F.lit("[]")),
+        F.lit("\n\nNewest bills: "), recent_n.cast("string"), F.lit("\n"),
         F.coalesce(F.col("recent_json"), F.lit("[]")),
         F.lit("\n"),
-        F.when(history_n > 0, F.concat(F.lit("HISTORY("), history_n.cast("string"), F.lit(" groups): "),
+        F.when(history_n > 0, F.concat(F.lit("\nMonth by month: "), history_n.cast("string"), F.lit("\n"),
                                        F.col("history_json"))).otherwise(F.lit("")))
     return j.select("user_id", doc.alias("context"), tenants_n.alias("tenants"), recent_n.alias("recent_bills"),
                     history_n.alias("history_groups"))
