@@ -71,7 +71,8 @@ def potential_outcome(requests: DataFrame, screened: DataFrame, replies: DataFra
                .when(F.coalesce(F.col("blocked"), F.lit(False)), "blocked")
                .when(F.col("reply").isNotNull(), "answered")
                .otherwise("provider_failed"))
-    return r.withColumn("__potential", outcome).drop("blocked")
+    # The raw attempts may hold credentials: they go no further than this row.
+    return r.withColumn("__potential", outcome).drop("blocked", "attempts")
 
 
 def classify_requests(requests_with_potential: DataFrame, plans: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -15,6 +14,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -43,10 +43,8 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder that jobs write snapshots and stream state into.
 
     It is the cluster's ``spark.checkpoint.dir`` (applied to the context if it
-    was only configured). Only a local-mode session without one gets a
-    fresh folder of its own, so tests and single-machine runs work out of
-    the box; a cluster session without one is an error, because a
-    machine-local folder would not be shared by executors.
+    was only configured). A session without one works in a folder below
+    ``spark.sql.warehouse.dir``, which all executors share as well.
     """
     found = _context_checkpoint_dir(spark)
     if found:
@@ -54,9 +52,7 @@ def work_dir(spark: SparkSession) -> str:
     configured = (spark.conf.get("spark.checkpoint.dir", None)
                   or spark.sparkContext.getConf().get("spark.checkpoint.dir", None))
     if not configured:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
-        configured = tempfile.mkdtemp(prefix="meterflow-")
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work"
     spark.sparkContext.setCheckpointDir(configured)
     return _context_checkpoint_dir(spark)
 
