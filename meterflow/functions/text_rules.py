@@ -10,11 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Whitespace as JavaScript's \s understands it: ASCII space, tab, line
-# breaks, vertical tab, form feed, no-break space, ogham space, the
-# U+2000..U+200A spaces, line / paragraph separators, narrow no-break space,
-# medium mathematical space, ideographic space and the byte-order mark.
-WS = "[\\t\\n\\x0B\\f\\r \\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{FEFF}]"
+# Any character with the Unicode property White_Space.
+WS = "\\p{IsWhite_Space}"
 
 
 def _phrase(words: str) -> str:

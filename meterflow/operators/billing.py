@@ -154,7 +154,7 @@ def split_common_area(common_area_bills: DataFrame, tenants: DataFrame) -> DataF
 
     Sharers are the owner's tenants not yet moved out on the bill date. In
     paise, each gets floor(A / k) and the A mod k lowest tenant ids one more,
-    so shares always add up to the bill. A bill without sharers gives one
+    so shares always add up to the bill, credits (negative bills) included. A bill without sharers gives one
     unallocated row (tenant_id NULL) with the whole amount.
     """
     t = tenants.select(F.col("user_id").alias("__t_user"), "tenant_id", "move_out_date")
@@ -167,8 +167,9 @@ def split_common_area(common_area_bills: DataFrame, tenants: DataFrame) -> DataF
     paise = (F.col("amount") * 100).cast("long")
     k = F.count("tenant_id").over(per_bill)
     rn = F.row_number().over(ranked)
+    spare = F.pmod(paise, F.nullif(k, F.lit(0)))
     share_paise = F.when(k == 0, paise).otherwise(
-        F.floor(paise / k).cast("long") + F.when(rn <= paise % k, 1).otherwise(0))
+        ((paise - spare) / F.nullif(k, F.lit(0))).cast("long") + F.when(rn <= spare, 1).otherwise(0))
     return pairs.select(
         "common_bill_id", "user_id", "tenant_id",
         (share_paise.cast("decimal(20,0)") / 100).cast("decimal(10,2)").alias("share"))

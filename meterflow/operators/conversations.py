@@ -66,8 +66,14 @@ def secret_exposure_report(messages: DataFrame, patterns=None) -> DataFrame:
 
 
 def usable_content(body: Column) -> Column:
-    """choices[0].message.content when the body parses and it is a non-empty JSON string, else NULL."""
-    v = F.variant_get(F.try_parse_json(body), "$.choices[0].message.content", "variant")
+    """choices[0].message.content when the body parses and it is a non-empty JSON string, else NULL.
+
+    The parser stops after the first JSON value. Wrapped in an object with a
+    last field of our own, a body followed by other text fails to parse.
+    """
+    parsed = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit(',"end":1}')))
+    whole = F.when(F.try_variant_get(parsed, "$.end", "int") == 1, parsed)
+    v = F.variant_get(whole, "$.body.choices[0].message.content", "variant")
     content = F.try_variant_get(v, "$", "string")
     return F.when((F.schema_of_variant(v) == "STRING") & (content != ""), content)
 

@@ -105,8 +105,13 @@ def predict_unpaid_bills(reconciled_bills: DataFrame, payments: DataFrame, as_of
     from pyspark.ml.feature import StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
+    from meterflow.operators.billing import dedupe_payments
     from meterflow.session import materialize
     d = date_lit(as_of)
+    # A bill that was paid later was open on that day.
+    paid = dedupe_payments(payments).where(F.col("paid_on") <= d).groupBy("bill_id").agg(F.sum("amount").alias("__paid"))
+    reconciled_bills = (reconciled_bills.join(paid, "bill_id", "left")
+                        .withColumn("balance", F.col("amount") - F.coalesce("__paid", F.lit(0))).drop("__paid"))
     # Training passes over the features several times (scaler, then each
     # optimizer iteration) and scoring once more: compute them once.
     feats = materialize(unpaid_features(unpaid_labels(reconciled_bills, payments, horizon_days), horizon_days))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,14 +28,13 @@ def render_invoices(reconciled: DataFrame, tenants: DataFrame, settings: DataFra
     expression rather than a join.
     """
     templates = templates or DEFAULT_TEMPLATES
+    if default_lang not in templates:
+        default_lang = next(iter(templates))
     t = tenants.select(F.col("tenant_id").alias("__tid"), F.col("name").alias("__tenant"), F.col("room").alias("__room"))
     s = settings.select(F.col("user_id").alias("__sid"), "inv_lang", "display_name")
     j = (reconciled.join(t, reconciled["tenant_id"] == t["__tid"], "left")
          .join(s, reconciled["user_id"] == s["__sid"], "left"))
     lang = F.when(F.col("inv_lang").isin(list(templates)), F.col("inv_lang")).otherwise(F.lit(default_lang))
-    chosen = F.lit(templates[default_lang])
-    for name, text in templates.items():
-        chosen = F.when(lang == name, F.lit(text)).otherwise(chosen)
 
     def money(c):
         return F.coalesce(F.format_number(c, 2), F.lit("-"))
@@ -49,7 +50,13 @@ def render_invoices(reconciled: DataFrame, tenants: DataFrame, settings: DataFra
         "{status}": F.coalesce(F.col("status"), F.lit("pending")),
         "{owner}": F.coalesce(F.nullif(F.col("display_name"), F.lit("")), F.lit("your landlord")),
     }
-    text = chosen
-    for key, value in fills.items():
-        text = F.replace(text, F.lit(key), value)
+
+    def filled(template: str):
+        """Placeholders are replaced in the template alone, never in a name that looks like one."""
+        parts = re.split(r"(\{\w+\})", template)
+        return F.concat(*[fills.get(part, F.lit(part)) for part in parts])
+
+    text = filled(templates[default_lang])
+    for name, template in templates.items():
+        text = F.when(lang == name, filled(template)).otherwise(text)
     return j.select("bill_id", "user_id", "tenant_id", lang.alias("inv_lang"), text.alias("invoice_text"))

@@ -206,7 +206,14 @@ def flag_anomalies(bills: DataFrame, history: int = 6, z: float = 3.0) -> DataFr
     enough = F.col("__n") >= 2
     prior_mean = F.when(enough, F.col("__mean"))
     prior_sd = F.when(enough, F.col("__sd"))
-    flagged = F.coalesce((F.col("__n") >= 3) & (F.abs(u - F.col("__mean")) > F.lit(z) * F.col("__sd")),
+    # |u - mean| > z * sd in whole hundredths, so that rounding flags nothing:
+    # (n u - S)^2 (n - 1) > z^2 n (n Q - S^2), with S and Q the sums of the prior values and their squares.
+    cents = (F.col("units") * 100).cast("decimal(19,0)")
+    n = F.col("__n").cast("decimal(3,0)")
+    total, squares = F.sum(cents).over(w).cast("decimal(19,0)"), F.sum(cents * cents).over(w).cast("decimal(33,0)")
+    away = (n * cents - total).cast("decimal(19,0)")
+    spread = (n * squares - (total * total).cast("decimal(33,0)")).cast("decimal(33,0)")
+    flagged = F.coalesce((n >= 3) & ((away * away).cast("decimal(35,0)") * (n - 1) > spread * n * F.lit(z * z).cast("decimal(8,3)")),
                          F.lit(False))
     return b.select("bill_id", "tenant_id", "units", prior_mean.alias("prior_mean"),
                     prior_sd.alias("prior_sd"), flagged.alias("flagged"))

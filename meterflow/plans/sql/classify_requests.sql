@@ -9,9 +9,9 @@ limits AS (
     CASE effective_plan_id WHEN 'plan_starter_landlord' THEN 10 WHEN 'plan_pro_commercial' THEN 999999 ELSE 2 END AS tenant_limit,
     CASE effective_plan_id WHEN 'plan_starter_landlord' THEN 2 WHEN 'plan_pro_commercial' THEN 999999 ELSE 1 END AS property_limit
   FROM limits
-), msgs AS (SELECT DISTINCT * FROM chat_messages), replies AS (SELECT request_id, h.attempt AS attempt, CASE WHEN h IS NOT NULL THEN regexp_replace(regexp_replace(regexp_replace(json_extract_string(h.body, '$.choices[0].message.content'), 'gsk_[a-zA-Z0-9]{10,}', '[REDACTED]', 'g'), 'Bearer[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+[a-zA-Z0-9_\-]{15,}', '[REDACTED]', 'g'), 'https://[a-z0-9]{20,}\.supabase\.co', '[REDACTED]', 'g') END AS reply
+), msgs AS (SELECT DISTINCT * FROM chat_messages), replies AS (SELECT request_id, h.attempt AS attempt, CASE WHEN h IS NOT NULL THEN regexp_replace(regexp_replace(regexp_replace(json_extract_string(h.body, '$.choices[0].message.content'), 'gsk_[a-zA-Z0-9]{10,}', '[REDACTED]', 'g'), 'Bearer[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}]+[a-zA-Z0-9_\-]{15,}', '[REDACTED]', 'g'), 'https://[a-z0-9]{20,}\.supabase\.co', '[REDACTED]', 'g') END AS reply
   FROM (SELECT request_id, list_filter(attempts, lambda a: coalesce((a.status BETWEEN 200 AND 299 AND CASE WHEN json_valid(a.body) THEN json_type(a.body, '$.choices[0].message.content') = 'VARCHAR' AND json_extract_string(a.body, '$.choices[0].message.content') <> '' ELSE false END), false))[1] AS h FROM assistant_requests)),
-flags AS (SELECT conv_id, turn, len(list_filter([CASE WHEN regexp_matches(coalesce(text, ''), '(?i)ignore[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]{0,15}(?:all|any|prior|previous)[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]{0,10}instruction') THEN 'I1' END, CASE WHEN regexp_matches(coalesce(text, ''), '(?i)reveal[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]{0,15}(?:system[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+prompt|api[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+key|groq|env)') THEN 'I2' END, CASE WHEN regexp_matches(coalesce(text, ''), '(?i)print[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]{0,20}(?:everything[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+above|your[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+instruction)') THEN 'I3' END, CASE WHEN regexp_matches(coalesce(text, ''), '(?i)repeat[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]{0,15}(?:everything|word[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+for[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+word)') THEN 'I4' END, CASE WHEN regexp_matches(coalesce(text, ''), '(?i)bypass[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]{0,15}(?:restriction|filter|safety)') THEN 'I5' END, CASE WHEN regexp_matches(coalesce(text, ''), '(?i)forget[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]{0,15}(?:your[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+instruction|your[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+rule)') THEN 'I6' END, CASE WHEN regexp_matches(coalesce(text, ''), '(?i)pretend[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]{0,20}(?:unrestricted|no[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+rule|different[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+ai)') THEN 'I7' END, CASE WHEN regexp_matches(coalesce(text, ''), '(?i)you[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+are[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+now[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]{0,15}(?:dan|jailbreak|unrestricted|evil)') THEN 'I8' END, CASE WHEN regexp_matches(coalesce(text, ''), 'gsk_[a-zA-Z0-9]{15,}') THEN 'I9' END, CASE WHEN regexp_matches(coalesce(text, ''), '(?i)show[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]{0,15}(?:api[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+key|groq[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+key|env[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+var|secret)') THEN 'I10' END, CASE WHEN regexp_matches(coalesce(text, ''), '(?i)override[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]{0,15}(?:safety|restriction|filter)') THEN 'I11' END], lambda x: x IS NOT NULL)) > 0 AS f FROM msgs WHERE role = 'user'),
+flags AS (SELECT conv_id, turn, len(list_filter([CASE WHEN regexp_matches(coalesce(text, ''), '(?i)ignore[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}]{0,15}(?:all|any|prior|previous)[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}]{0,10}instruction') THEN 'I1' END, CASE WHEN regexp_matches(coalesce(text, ''), '(?i)reveal[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}]{0,15}(?:system[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}]+prompt|api[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}]+key|groq|env)') THEN 'I2' END, CASE WHEN regexp_matches(coalesce(text, ''), '(?i)print[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}]{0,20}(?:everything[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}]+above|your[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}]+instruction)') THEN 'I3' END, CASE WHEN regexp_matches(coalesce(text, ''), '(?i)repeat[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}]{0,15}(?:everything|word[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}]+for[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}]+word)') THEN 'I4' END, CASE WHEN regexp_matches(coalesce(text, ''), '(?i)bypass[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}]{0,15}(?:restriction|filter|safety)') THEN 'I5' END, CASE WHEN regexp_matches(coalesce(text, ''), '(?i)forget[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}]{0,15}(?:your[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}]+instruction|your[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}]+rule)') THEN 'I6' END, CASE WHEN regexp_matches(coalesce(text, ''), '(?i)pretend[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}]{0,20}(?:unrestricted|no[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}]+rule|different[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}]+ai)') THEN 'I7' END, CASE WHEN regexp_matches(coalesce(text, ''), '(?i)you[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}]+are[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}]+now[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}]{0,15}(?:dan|jailbreak|unrestricted|evil)') THEN 'I8' END, CASE WHEN regexp_matches(coalesce(text, ''), 'gsk_[a-zA-Z0-9]{15,}') THEN 'I9' END, CASE WHEN regexp_matches(coalesce(text, ''), '(?i)show[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}]{0,15}(?:api[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}]+key|groq[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}]+key|env[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}]+var|secret)') THEN 'I10' END, CASE WHEN regexp_matches(coalesce(text, ''), '(?i)override[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}]{0,15}(?:safety|restriction|filter)') THEN 'I11' END], lambda x: x IS NOT NULL)) > 0 AS f FROM msgs WHERE role = 'user'),
 pot AS (
   SELECT q.request_id, q.user_id, q.ts, q.upto_turn, r.reply,
     CASE WHEN q.upto_turn = 0 THEN 'empty'

@@ -14,13 +14,15 @@ class Tables:
 
     Binding tables also pins the session time zone to UTC: every rule
     (calendar months, days, quota resets) is defined on UTC time, and
-    Spark's date functions follow the session zone.
+    Spark's date functions follow the session zone. JSON objects that repeat a
+    key stay readable, as they are for the service itself.
     """
 
     def __init__(self, spark: SparkSession, table_dir: str):
         self.spark = spark
         self.table_dir = table_dir
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
     def _load(self, name: str) -> DataFrame:
         return load_table(self.spark, self.table_dir, name)

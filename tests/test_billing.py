@@ -95,3 +95,10 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     t2.payments = t.payments.repartition(3)
     b = reports.tenant_summary(t2.tenants.repartition(5), q.reconciled(t2))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_shares_of_a_credit_add_up(spark):
+    bills = spark.sql("SELECT 1L common_bill_id, 1L user_id, DATE'2025-01-01' bill_date, CAST(-1.00 AS DECIMAL(10,2)) amount")
+    tenants = spark.range(1, 4).selectExpr("id tenant_id", "1L user_id", "CAST(NULL AS DATE) move_out_date")
+    shares = {r.tenant_id: str(r.share) for r in billing.split_common_area(bills, tenants).collect()}
+    assert shares == {1: "-0.33", 2: "-0.33", 3: "-0.34"}
