@@ -7,16 +7,24 @@ document's processes stop once no later arrival could claim any register. Two
 documents agree in a register with a probability equal to their probability
 Jaccard similarity. Bands of registers find candidates, and the similarity of
 each candidate pair is then computed exactly from the texts.
+
+Documents that share a band's values lie in one bucket. All members are first
+compared with the bucket's best connected document, its hub. Where a bucket
+still holds several groups after that, the members outside its largest group
+are compared with the members of the other groups, if their sketches (a few
+bits of every register) allow a similarity near the limit.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.llm.common import doc_texts, joined_bytes, mixed, packed, spread_join, text_slices, word_hashes
@@ -27,6 +35,8 @@ WORDS = 5
 #: 25 bands of 5 registers miss a pair of similarity 0.8 once in 20,000 times.
 BANDS, BAND_REGISTERS = 25, 5
 REGISTERS = BANDS * BAND_REGISTERS
+#: A sketch holds this many bits of each register, each bit of all registers in SKETCH_LONGS longs.
+SKETCH_BITS, SKETCH_LONGS = 4, -(-REGISTERS // 64)
 
 
 def shingles(words: np.ndarray, row: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -67,6 +77,27 @@ def signatures(row: np.ndarray, value: np.ndarray, weight: np.ndarray, rows: int
     return owner.reshape(rows, REGISTERS)
 
 
+def sketches(registers: np.ndarray) -> np.ndarray:
+    """The lowest bits of all registers (rows x longs), packed bit by bit so that XOR compares all registers at once."""
+    bits = np.zeros((len(registers), SKETCH_BITS, SKETCH_LONGS * 64), dtype=np.uint8)
+    for k in range(SKETCH_BITS):
+        bits[:, k, :REGISTERS] = (registers >> np.uint64(k)) & np.uint64(1)
+    return np.packbits(bits.reshape(-1)).view(np.int64).reshape(len(registers), SKETCH_BITS * SKETCH_LONGS)
+
+
+def unlike_registers(a: str, b: str) -> Column:
+    """In how many registers two sketch columns differ."""
+    words = [reduce(lambda x, y: x.bitwiseOR(y), [F.col(a)[k].bitwiseXOR(F.col(b)[k]) for k in range(w, SKETCH_BITS * SKETCH_LONGS, SKETCH_LONGS)])
+             for w in range(SKETCH_LONGS)]
+    return reduce(lambda x, y: x + y, [F.bit_count(word) for word in words])
+
+
+def most_unlike(least: float) -> int:
+    """A pair of similarity ``least`` differs in more registers of its sketches less than once in 10,000 times."""
+    share = (1 - least) * (1 - 2.0 ** -SKETCH_BITS)
+    return math.ceil(REGISTERS * share + 4 * math.sqrt(REGISTERS * share * (1 - share)))
+
+
 def probability_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
     """Exact similarity of two weighted sets, each given as sorted hashes and weights.
 
@@ -90,7 +121,9 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches):
         rows = part.num_rows
         words, row = word_hashes(*joined_bytes(part["text"]))
-        registers = signatures(*shingles(words, row, rows), rows).reshape(rows, BANDS, BAND_REGISTERS)
+        registers = signatures(*shingles(words, row, rows), rows)
+        sketch = sketches(registers).reshape(-1)
+        registers = registers.reshape(rows, BANDS, BAND_REGISTERS)
         bands = np.zeros((rows, BANDS), dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
         for k in range(BAND_REGISTERS):
             bands = mixed(bands * np.uint64(0x9E3779B97F4A7C15) + registers[:, :, k])
@@ -100,7 +133,8 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([
             part["doc_id"], pa.array(keys, pa.binary()),
             pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * BANDS, bands.reshape(-1).view(np.int64)),
-        ], ["doc_id", "words", "bands"])
+            pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * (SKETCH_BITS * SKETCH_LONGS), sketch),
+        ], ["doc_id", "words", "bands", "sketch"])
 
 
 def _verified(least: float):
@@ -123,21 +157,54 @@ def _verified(least: float):
     return run
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) worth comparing, from distinct texts with their bands.
-
-    In each bucket, every member is paired with the bucket's hub: the
-    document with the fullest buckets over all bands. An original shares more
-    bands with its altered copies than they share among themselves, so it
-    becomes the hub. Pairs grow with the members, not with their square.
-    """
+def _shared_buckets(texts: DataFrame) -> DataFrame:
+    """The buckets (doc_id, bucket, n) that hold n > 1 distinct texts."""
     members = texts.select("doc_id", F.explode("bands").alias("bucket"))
     full = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
-    shared = materialize(spread_join(members, full, "bucket"))
+    return spread_join(members, full, "bucket")
+
+
+def _hub_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each bucket's members with its hub, the document with the fullest buckets over all bands.
+
+    An original shares more bands with its altered copies than they share
+    among themselves, so it becomes the hub. Pairs grow with the members, not
+    with their square.
+    """
     ranked = shared.join(shared.groupBy("doc_id").agg(F.sum("n").alias("fame")), "doc_id")
     hubs = ranked.groupBy("bucket").agg(F.max(F.struct("fame", "doc_id"))["doc_id"].alias("hub"))
     return (spread_join(shared, hubs, "bucket").filter("doc_id <> hub")
-            .select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct())
+            .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct())
+
+
+def _pairs_between_groups(shared: DataFrame, texts: DataFrame, groups: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) that share a bucket but no group yet, and whose sketches are alike enough.
+
+    Members of a bucket's largest group are not paired among themselves, so
+    the pairs grow with the members that are outside it.
+    """
+    named = (texts.select("doc_id", "sketch").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+             .select("doc_id", "sketch", F.coalesce("component", "doc_id").alias("component")))
+    members = shared.select("doc_id", "bucket").join(named.select("doc_id", "component"), "doc_id")
+    sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    mixed_up = (sizes.groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("groups"))
+                .filter("groups > 1").drop("groups"))
+    members = materialize(spread_join(members, mixed_up, "bucket").join(named.select("doc_id", "sketch"), "doc_id"))
+    outside = members.filter("component <> largest").select(
+        "bucket", F.col("doc_id").alias("other"), F.col("component").alias("other_component"), F.col("sketch").alias("other_sketch"))
+    near = ((F.col("component") != F.col("other_component"))
+            & ((F.col("component") == F.col("largest")) | (F.col("doc_id") < F.col("other")))
+            & (unlike_registers("sketch", "other_sketch") <= most_unlike(least)))
+    return (members.join(outside, (members["bucket"] == outside["bucket"]) & near)
+            .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct())
+
+
+def _links(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+    """The pairs whose texts have a similarity of at least ``least``."""
+    whole = doc_texts(docs)
+    compared = (pairs.join(whole.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+                .join(whole.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
+    return materialize(compared.select("a", "b", "text_a", "text_b").mapInArrow(_verified(least), "a long, b long"))
 
 
 def find_near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
@@ -150,14 +217,14 @@ def find_near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
     a doc_id share a group; rows without one join the group of their text
     and are kept only if no other row has that text.
     """
-    rows = materialize(doc_texts(docs).mapInArrow(_signed, "doc_id long, words binary, bands array<bigint>"))
-    texts = rows.filter("words IS NOT NULL AND doc_id IS NOT NULL").groupBy("words").agg(
-        F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands"))
-    pairs = _candidates(texts)
-    whole = doc_texts(docs)
-    compared = (pairs.join(whole.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-                .join(whole.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
-    links = materialize(compared.select("a", "b", "text_a", "text_b").mapInArrow(_verified(least), "a long, b long"))
+    rows = materialize(doc_texts(docs).mapInArrow(_signed, "doc_id long, words binary, bands array<bigint>, sketch array<bigint>"))
+    texts = materialize(rows.filter("words IS NOT NULL AND doc_id IS NOT NULL").groupBy("words").agg(
+        F.min("doc_id").alias("doc_id"), F.any_value(F.struct("bands", "sketch")).alias("of")).select("doc_id", "of.*"))
+    shared = materialize(_shared_buckets(texts))
+    tried = materialize(_hub_pairs(shared))
+    groups = connected_components(_links(tried, docs, least))
+    more = _links(_pairs_between_groups(shared, texts, groups, least).join(tried, ["a", "b"], "left_anti"), docs, least)
+    links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more)
     same = rows.filter("words IS NOT NULL").groupBy("words").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
     copies = spread_join(rows.select("doc_id", "words"), same, "words", "left").select("doc_id", F.coalesce("first", "doc_id").alias("first"))
     groups = connected_components(links.unionByName(copies.filter("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))))

@@ -83,6 +83,27 @@ def test_near_copies_match_all_pairs(spark):
     assert kept.columns == corpus(spark, texts).columns
 
 
+def test_links_between_copies_that_their_hub_does_not_reach(spark):
+    """Each family's texts differ from its original too much, but in pairs they are near copies."""
+    rng = random.Random(5)
+    texts = []
+    for family in range(2):
+        base = prose(rng, 150).split()
+        texts.append((len(texts), " ".join(base)))
+        texts += [(len(texts) + k, " ".join(base[:148 - k] + prose(rng, 2 + k).split())) for k in range(8)]
+        for pair in range(6):
+            far = prose(rng, 25).split() + base[25:]
+            texts += [(len(texts), " ".join(far)), (len(texts) + 1, " ".join(far[:-8] + prose(rng, 8).split()))]
+    bags = {i: bag(t) for i, t in texts}
+    group = {i: i for i in bags}
+    pairs = [(a, b) for a, b in itertools.combinations(bags, 2) if jaccard(bags[a], bags[b]) >= 0.8]
+    for _ in range(6):
+        for a, b in pairs:
+            group[a] = group[b] = min(group[a], group[b])
+    got = {r.doc_id: r.group_id for r in near_copies.find_near_copies(corpus(spark, texts)).collect()}
+    assert got == group and len(set(group.values())) == 14
+
+
 def test_exact_similarity_of_weighted_sets():
     rng = np.random.default_rng(3)
     for _ in range(20):
