@@ -66,67 +66,44 @@ def ship_by_value() -> None:
     cloudpickle.register_pickle_by_value(sys.modules["meterflow"])
 
 
-def ordered_fold(df: DataFrame, key: str, order: list[str], out_schema: T.StructType,
-                 init: Callable[[dict], object],
-                 step: Callable[[object, dict], tuple[object, tuple]]) -> DataFrame:
-    """Fold each key's rows in ``order``; emit one output row per input row.
+def fold_sorted(df: DataFrame, keys: list[str], out_schema: T.StructType,
+                init: Callable[[dict], object],
+                step: Callable[[object, dict], tuple[object, tuple | None]],
+                finish: Callable[[object], tuple] | None = None) -> DataFrame:
+    """Fold rows whose partitions already hold each key's rows together and in order.
 
     ``init(row)`` gives the state at a key's first row, ``step(state, row)``
-    returns the new state and the output tuple (fields of ``out_schema``).
-    Rows reach the step function as dicts with NULLs as ``None``.
+    returns the new state and the output tuple (fields of ``out_schema``) or
+    None, and ``finish(state)`` the output tuple after a key's last row. Rows
+    reach the functions as dicts with NULLs as ``None``.
     """
     names = df.columns
     ship_by_value()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current = object()
-        state = None
+        current = state = None
         for pdf in batches:
             out = []
             for values in pdf.itertuples(index=False, name=None):
                 row = {n: _clean(v) for n, v in zip(names, values)}
-                if row[key] != current:
-                    current = row[key]
-                    state = init(row)
+                key = tuple(row[k] for k in keys)
+                if key != current:
+                    if finish and current is not None:
+                        out.append(finish(state))
+                    current, state = key, init(row)
                 state, emitted = step(state, row)
-                out.append(emitted)
+                if emitted is not None:
+                    out.append(emitted)
             if out:
                 yield _frame(out, out_schema)
+        if finish and current is not None:
+            yield _frame([finish(state)], out_schema)
 
-    return (df.repartition(key)
-            .sortWithinPartitions(key, *order)
-            .mapInPandas(run, out_schema))
-
-
-def grouped_sorted_map(df: DataFrame, keys: list[str], order: list[str], out_schema: T.StructType,
-                       fn: Callable[[tuple, list[dict]], list[tuple]]) -> DataFrame:
-    """Call ``fn(key, rows)`` once per group of ``keys``, rows in ``order``; emit what it returns.
+    return df.mapInPandas(run, out_schema)
 
-    Like a grouped pandas map, but groups are cut from a sorted partition
-    stream, so many small groups cost no round trip each; only one group is
-    held in memory at a time, so groups must be bounded (for example one
-    owner's entries in one hour).
-    """
-    names = df.columns
-    ship_by_value()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, rows = None, []
-        for pdf in batches:
-            out = []
-            for values in pdf.itertuples(index=False, name=None):
-                row = {n: _clean(v) for n, v in zip(names, values)}
-                k = tuple(row[c] for c in keys)
-                if rows and k != current:
-                    out.extend(fn(current, rows))
-                    rows = []
-                current = k
-                rows.append(row)
-            if out:
-                yield _frame(out, out_schema)
-        if rows:
-            yield _frame(fn(current, rows), out_schema)
-
-    return (df.repartition(*keys)
-            .sortWithinPartitions(*keys, *order)
-            .mapInPandas(run, out_schema))
+def ordered_fold(df: DataFrame, key: str, order: list[str], out_schema: T.StructType,
+                 init: Callable[[dict], object],
+                 step: Callable[[object, dict], tuple[object, tuple]]) -> DataFrame:
+    """Fold each key's rows in ``order`` (see ``fold_sorted``); emit one output row per input row."""
+    return fold_sorted(df.repartition(key).sortWithinPartitions(key, *order), [key], out_schema, init, step)

@@ -4,21 +4,19 @@ A request may reserve a credit while the owner's counter is under the
 plan's limit. In bulk, "the counter seen by request n" is the stored counter
 plus a running count of earlier charged requests, computed per owner with
 the skew-safe ``prior_sum`` (buckets are UTC days). The free-form ledger,
-with both a cap and a floor, is a true fold: one streamed pass per owner
-(``ordered_fold``), or the chunked parallel fold of ``operators.ledger``
-when an owner is very large.
+with both a cap and a floor, is a true fold, which ``operators.ledger`` runs in
+parallel over segments of each owner's entries.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from meterflow.functions.folds import ordered_fold
 from meterflow.functions.ordering import day_bucket, position, prior_sum
 from meterflow.functions.plan_catalog import PRO
 from meterflow.functions.timeutil import year_month
+from meterflow.operators.ledger import fold_ledger
 from meterflow.operators.subscriptions import limits_for
 
 OUTCOME_STATUS = {"unauthenticated": 401, "quota_exceeded": 429, "empty": 400, "blocked": 200,
@@ -107,65 +105,17 @@ def classify_requests(requests_with_potential: DataFrame, plans: DataFrame) -> D
                     "effective_plan_id")
 
 
-LEDGER_RESULT = T.StructType([
-    T.StructField("entry_id", T.LongType()), T.StructField("user_id", T.LongType()),
-    T.StructField("kind", T.StringType()), T.StructField("allowed", T.BooleanType()),
-    T.StructField("balance", T.IntegerType()),
-])
-
-
-def ledger_step(balance, row):
-    """Apply one ledger entry to a balance (None = owner without a usable counter)."""
-    kind = row["kind"]
-    allowed = None
-    if kind == "consume":
-        limit = row["query_limit"]
-        allowed = balance is not None and limit is not None and balance < limit
-        if allowed:
-            balance += 1
-    elif balance is not None and kind == "refund":
-        balance = max(0, balance - 1)
-    elif balance is not None and kind == "increment":
-        balance += 1
-    return balance, (row["entry_id"], row["user_id"], kind, allowed, balance)
-
-
 def with_opening_balance(ledger: DataFrame, settings: DataFrame) -> DataFrame:
     s = settings.select(F.col("user_id").alias("__sid"), F.col("ai_assistant_queries_used").alias("__opening"))
     return ledger.join(s, ledger["user_id"] == s["__sid"], "left").drop("__sid")
 
 
-def largest_owner_rows(df: DataFrame, owner: str = "user_id") -> int:
-    """Row count of the biggest owner: one aggregation with map-side combine, returning one number."""
-    row = df.groupBy(owner).count().agg(F.max("count").alias("m")).first()
-    return int(row["m"] or 0)
-
-
-def apply_usage_ledger(ledger: DataFrame, settings: DataFrame, order=("ts", "entry_id"),
-                       chunk: str | None = None, max_sequential_rows: int = 2_000_000) -> DataFrame:
+def apply_usage_ledger(ledger: DataFrame, settings: DataFrame, order=("ts", "entry_id"), segments: int | None = None) -> DataFrame:
     """Fold each owner's ledger in ``order``: capped consumes, floored refunds, unchecked increments.
 
-    With ``chunk`` (a ``date_trunc`` unit such as 'hour'), owners' entries are
-    cut into time chunks that fold in parallel (``operators.ledger``). By
-    default the size of the largest owner decides: above
-    ``max_sequential_rows`` entries the chunked fold runs in hourly chunks,
-    otherwise one streamed pass per owner, which is cheaper when no owner is
-    large.
+    ``segments`` is the number of ranges that fold in parallel; by default
+    Spark chooses it by the session's shuffle partitions and the input's size.
     """
-    from meterflow.operators.ledger import fold_ledger
-    entries = with_opening_balance(ledger.dropDuplicates(["entry_id"]), settings)
-    entries = entries.select("entry_id", "user_id", "kind", "query_limit", "ts", "ingested_at", "__opening")
-    if chunk is None:
-        if largest_owner_rows(ledger) <= max_sequential_rows:
-            return ordered_fold(entries, "user_id", list(order), LEDGER_RESULT,
-                                init=lambda row: row["__opening"], step=ledger_step)
-        chunk = "hour"
-    return fold_ledger(entries, tuple(order), F.date_trunc(chunk, F.col(order[0])))
-
-
-def apply_usage_ledger_sequential(ledger: DataFrame, settings: DataFrame, order=("ts", "entry_id")) -> DataFrame:
-    """The same fold streamed entry by entry per owner; the reference the chunked fold is tested against."""
     entries = with_opening_balance(ledger.dropDuplicates(["entry_id"]), settings)
-    entries = entries.select("entry_id", "user_id", "kind", "query_limit", "ts", "ingested_at", "__opening")
-    return ordered_fold(entries, "user_id", list(order), LEDGER_RESULT,
-                        init=lambda row: row["__opening"], step=ledger_step)
+    return fold_ledger(entries.select("entry_id", "user_id", "kind", "query_limit", "__opening",
+                                      *[c for c in order if c != "entry_id"]), list(order), segments)

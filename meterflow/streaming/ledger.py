@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from meterflow.functions.folds import ship_by_value
-from meterflow.operators.metering import LEDGER_RESULT, ledger_step
+from meterflow.operators.ledger import LEDGER_RESULT, ledger_step
 
 LEDGER_STATE = T.StructType([T.StructField("started", T.BooleanType()), T.StructField("balance", T.IntegerType())])
 

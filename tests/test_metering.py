@@ -1,12 +1,14 @@
 """Credit metering, the ledger fold and request accounting against hand-worked cases and a row-at-a-time model."""
 
 import datetime as dt
+import random
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from pyspark.sql import functions as F
 from hypothesis import strategies as st
 
-from meterflow.operators import conversations, metering, subscriptions
+from meterflow.operators import conversations, ledger, metering, subscriptions
 from tests.builders import make, settings_row, ts
 
 AS_OF = "2025-07-01T00:00:00Z"
@@ -102,10 +104,10 @@ def test_ledger_matches_row_model(spark, owners):
             expected[eid] = (allowed, bal)
     ledger = make(spark, "quota_ledger", rows).repartition(3)
     settings_df = make(spark, "user_settings", settings_rows)
-    for chunk in (None, "day"):
+    for segments in (None, 5):
         got = {r.entry_id: (r.allowed, r.balance)
-               for r in metering.apply_usage_ledger(ledger, settings_df, chunk=chunk).collect()}
-        assert got == expected, chunk
+               for r in metering.apply_usage_ledger(ledger, settings_df, segments=segments).collect()}
+        assert got == expected, segments
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -136,22 +138,26 @@ def test_classify_matches_row_model(spark, used, plan, kinds, days):
     assert got == expected
 
 
-def test_chunked_ledger_equals_sequential_fold(spark, sf001):
-    from meterflow.plans.tables import Tables
-    t = Tables(spark, sf001)
-    seq = metering.apply_usage_ledger_sequential(t.ledger, t.settings)
-    for chunk in ("minute", "hour", "day", "month"):
-        par = metering.apply_usage_ledger(t.ledger, t.settings, chunk=chunk)
-        assert par.exceptAll(seq).count() == 0 and seq.exceptAll(par).count() == 0, chunk
-
-
-def test_large_owner_switches_to_chunked_fold(spark, sf001):
-    from meterflow.plans.tables import Tables
-    t = Tables(spark, sf001)
-    assert metering.largest_owner_rows(t.ledger) > 100
-    auto = metering.apply_usage_ledger(t.ledger, t.settings, max_sequential_rows=100)
-    assert "__chunk" in auto._jdf.queryExecution().executedPlan().toString()
-    seq = metering.apply_usage_ledger_sequential(t.ledger, t.settings)
-    assert "__chunk" not in metering.apply_usage_ledger(t.ledger, t.settings)._jdf.queryExecution() \
-        .executedPlan().toString()
-    assert auto.exceptAll(seq).count() == 0 and seq.exceptAll(auto).count() == 0
+@given(entries=st.lists(st.tuples(st.sampled_from(["consume", "refund", "increment", None]), st.one_of(st.none(), st.integers(-3, 6))), max_size=30))
+@settings(max_examples=300, deadline=None)
+def test_composed_entries_match_row_model(entries):
+    rule = ledger.CounterRule(-4)
+    for kind, limit in entries:
+        rule.add(kind, limit)
+    for opening in range(-4, 15):
+        assert rule(opening) == ([opening] + [balance for _, balance in _ledger_model(opening, entries)])[-1]
+
+
+@pytest.mark.parametrize("limits", [(3, 5, None), (-1, -2)])
+def test_one_busy_day_of_one_owner_folds_in_several_segments(spark, limits):
+    rng = random.Random(1)
+    entries = [(rng.choice(["consume", "consume", "refund", "increment"]), rng.choice(limits)) for _ in range(600)]
+    rows = [{"entry_id": i, "user_id": 1, "kind": kind, "query_limit": limit, "ts": T0 + dt.timedelta(seconds=i // 3), "ingested_at": T0}
+            for i, (kind, limit) in enumerate(entries)]
+    rows.append(rows[0] | {"entry_id": 600, "user_id": None})
+    entries_df = make(spark, "quota_ledger", rows)
+    settings_df = make(spark, "user_settings", [settings_row(1, ai_assistant_queries_used=2)])
+    sizes = ledger.cut_segments(entries_df, ["ts", "entry_id"], 6).groupBy("segment").count().collect()
+    assert len(sizes) == 6 and max(r["count"] for r in sizes) < 250
+    got = {r.entry_id: (r.allowed, r.balance) for r in metering.apply_usage_ledger(entries_df, settings_df, segments=6).collect()}
+    assert got == dict(enumerate(_ledger_model(2, entries))) | {600: _ledger_model(None, entries[:1])[0]}
