@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.functions.text_rules import matched_rules
+
 PROTECTED_SETTINGS = ["plan_id", "current_period_end", "ai_quota_resets_at", "billing_cycle"]
 
 
@@ -64,10 +66,14 @@ def settings_violation(old: Column, new: Column) -> Column:
     return expr.when(counter_bad, F.lit("ai_assistant_queries_used"))
 
 
-def audited_settings_updates(changes: DataFrame) -> DataFrame:
+def is_audited() -> Column:
     """Settings updates by a signed-in client: the only writes the column audit covers."""
-    return changes.where((F.col("table_name") == "user_settings") & (F.col("op") == "update") &
-                         (F.col("actor_role") == "authenticated") & F.col("actor_id").isNotNull())
+    return ((F.col("table_name") == "user_settings") & (F.col("op") == "update") &
+            (F.col("actor_role") == "authenticated") & F.col("actor_id").isNotNull())
+
+
+def audited_settings_updates(changes: DataFrame) -> DataFrame:
+    return changes.where(is_audited())
 
 
 def audit_settings_changes(changes: DataFrame) -> DataFrame:
@@ -75,3 +81,31 @@ def audit_settings_changes(changes: DataFrame) -> DataFrame:
     a = audited_settings_updates(changes)
     return a.select("change_id", F.coalesce(F.col("new_settings.user_id"), F.col("new_user_id")).alias("user_id"),
                     settings_violation(F.col("old_settings"), F.col("new_settings")).alias("violation"))
+
+
+def suspicious_accounts(changes: DataFrame, messages: DataFrame, rules=None) -> DataFrame:
+    """Per signed-in account: denied writes, changes of protected columns and injected prompts.
+
+    Accounts without any incident get no row. ``messages`` holds each turn once.
+    Each table is read once: a denied write adds a row for each owner it
+    touched, which only counts towards ``owners_targeted``.
+    """
+    denied = (F.col("actor_role") == "authenticated") & ~F.col("allowed")
+    violation = is_audited() & settings_violation(F.col("old_settings"), F.col("new_settings")).isNotNull()
+    writes = (with_authorization(changes.where(F.col("actor_id").isNotNull()))
+              .select(F.col("actor_id").alias("user_id"), "ts", F.coalesce(denied, F.lit(False)).alias("denied"),
+                      F.coalesce(violation, F.lit(False)).alias("protected"), "old_user_id", "new_user_id")
+              .where("denied OR protected"))
+    touched = F.array(F.lit(None).cast("long"), *[F.when(F.col("denied") & (F.col(c) != F.col("user_id")), F.col(c))
+                                                  for c in ("old_user_id", "new_user_id")])
+    incidents = writes.select("user_id", "ts", "denied", "protected", F.lit(False).alias("injected"),
+                              F.posexplode(touched).alias("place", "target"))
+    prompts = (messages.where((F.col("role") == "user") & F.col("user_id").isNotNull() & (F.size(matched_rules(F.col("text"), rules)) > 0))
+               .select("user_id", F.col("sent_at").alias("ts"), F.lit(False).alias("denied"), F.lit(False).alias("protected"),
+                       F.lit(True).alias("injected"), F.lit(0).alias("place"), F.lit(None).cast("long").alias("target")))
+    return incidents.unionByName(prompts).groupBy("user_id").agg(
+        F.count_if(F.col("denied") & (F.col("place") == 0)).alias("denied_writes"),
+        F.count_distinct("target").alias("owners_targeted"),
+        F.count_if(F.col("protected") & (F.col("place") == 0)).alias("protected_changes"),
+        F.count_if("injected").alias("injections"),
+        F.min("ts").alias("first_at"), F.max("ts").alias("last_at"))

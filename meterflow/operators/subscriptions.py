@@ -85,6 +85,24 @@ def property_quota_status(tenants: DataFrame, plans: DataFrame) -> DataFrame:
                     (n < F.col("property_limit")).alias("can_add"))
 
 
+def owners_over_limits(users: DataFrame, settings: DataFrame, tenants: DataFrame, as_of) -> DataFrame:
+    """Owners with more active tenants or properties than their plan in force allows, with the excess.
+
+    ``lapsed`` marks owners whose stored plan is a paid one that has no period
+    end after ``as_of``: their tenants stay while the limits fall back to Free.
+    """
+    plans = resolve_plans(users, settings, as_of, keep=("plan_id", "current_period_end"))
+    counts = tenants.groupBy(F.col("user_id").alias("__o")).agg(
+        F.count_if(F.col("move_out_date").isNull()).alias("active_tenants"), F.count_distinct("property_name").alias("properties"))
+    j = plans.join(counts, plans["user_id"] == counts["__o"])
+    ended = F.col("current_period_end").isNull() | (F.col("current_period_end") <= ts_lit(as_of))
+    over = lambda count, limit: F.greatest(F.col(count) - F.col(limit), F.lit(0)).cast("long").alias(f"{count.removeprefix('active_')}_over")
+    return j.select("user_id", F.col("plan_id").alias("stored_plan_id"), "current_period_end", "effective_plan_id",
+                    (F.coalesce(F.col("plan_id").isin(STARTER, PRO), F.lit(False)) & ended).alias("lapsed"),
+                    "active_tenants", over("active_tenants", "tenant_limit"), "properties", over("properties", "property_limit")
+                    ).where("tenants_over > 0 OR properties_over > 0")
+
+
 def expiring_subscriptions(settings: DataFrame, tenants: DataFrame, as_of, window_days: int = 14) -> DataFrame:
     """Paid plans in force at ``as_of`` that end within ``window_days``."""
     now = ts_lit(as_of)

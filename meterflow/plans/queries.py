@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.operators import (admission, billing, context, conversations, forecasting, invoices, metering,
-                                 policies, reports, subscriptions)
+                                 policies, refunds, reports, subscriptions)
 from meterflow.plans.tables import Tables
 from meterflow.session import materialize
 
@@ -297,6 +297,24 @@ def apply_usage_ledger(spark: SparkSession, table_dir: str) -> DataFrame:
     return metering.apply_usage_ledger(t.ledger, t.settings)
 
 
+def unreturned_credits(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Assistant requests that took a credit and got no reply, and whether the credit was refunded."""
+    t = Tables(spark, table_dir)
+    return refunds.unreturned_credits(t.requests, t.ledger)
+
+
+def owners_over_limits(spark: SparkSession, table_dir: str, as_of=AS_OF) -> DataFrame:
+    """Owners above the tenant or property limit of their plan in force, such as after a paid plan lapsed."""
+    t = Tables(spark, table_dir)
+    return subscriptions.owners_over_limits(t.users, t.settings, t.tenants, as_of)
+
+
+def suspicious_accounts_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Accounts that wrote against the ownership rules, changed protected columns or injected prompts."""
+    t = Tables(spark, table_dir)
+    return policies.suspicious_accounts(t.changes, conversations.dedupe_messages(t.messages))
+
+
 def classified_requests(t: Tables, as_of=AS_OF) -> DataFrame:
     msgs = conversations.dedupe_messages(t.messages)
     screened = conversations.request_last_user_turn(t.requests, msgs)
