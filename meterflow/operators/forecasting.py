@@ -34,29 +34,25 @@ def forecast_tenant_units(bills: DataFrame, tenants: DataFrame, window: int = 3,
     Months are the tenant's own (bills filed under another owner id still
     count for the tenant); the owner is the tenant's. The level is the mean
     of the last ``window`` billed months divided by
-    their seasonal index; the forecast month is the month after the tenant's
-    last billed month. ``likely_high`` marks forecasts above ``high_ratio``
+    their seasonal index. The forecast month is the same for all: the month
+    after the newest bill of any tenant. ``likely_high`` marks forecasts above ``high_ratio``
     times the tenant's mean monthly units.
     """
     m = _monthly(bills)
-    season = F.broadcast(seasonal_index(m))  # at most 12 rows
-    ms = (m.join(season, (m["m"] % 12 + 1) == season["cal_month"], "left")
-          .withColumn("season", F.coalesce(F.col("season"), F.lit(1.0))))
+    seasons = {r.cal_month: r.season for r in seasonal_index(m).collect()}  # at most 12 rows
+    newest = m.agg(F.max("m")).first()[0] or 0
+    ms = m.withColumn("season", F.get(F.array(*[F.lit(float(seasons.get(month, 1.0))) for month in range(1, 13)]), F.col("m") % 12))
     w_last = Window.partitionBy("tenant_id").orderBy(F.col("m").desc())
     ranked = ms.withColumn("__rn", F.row_number().over(w_last))
     agg = ranked.groupBy("tenant_id").agg(
         F.avg(F.when(F.col("__rn") <= window, F.col("units") / F.when(F.col("season") > 0, F.col("season"))
                                                   .otherwise(F.lit(1.0)))).alias("level"),
-        F.max("m").alias("last_m"),
         F.avg("units").alias("mean_units"),
         F.count("*").alias("history_months"))
-    agg = agg.withColumn("target_m", F.col("last_m") + 1)
-    agg = agg.join(season, (agg["target_m"] % 12 + 1) == season["cal_month"], "left")
-    forecast = F.col("level") * F.coalesce(F.col("season"), F.lit(1.0))
+    forecast = F.col("level") * F.lit(float(seasons.get((newest + 1) % 12 + 1, 1.0)))
     active = tenants.where(F.col("move_out_date").isNull()).select(F.col("tenant_id").alias("__tid"), "user_id")
     out = agg.join(active, agg["tenant_id"] == active["__tid"], "inner")
-    target_ym = F.format_string("%04d-%02d", (F.col("target_m") / 12).cast("int"), F.col("target_m") % 12 + 1)
-    return out.select("tenant_id", "user_id", target_ym.alias("target_ym"),
+    return out.select("tenant_id", "user_id", F.lit(f"{(newest + 1) // 12:04d}-{(newest + 1) % 12 + 1:02d}").alias("target_ym"),
                       F.round(forecast, 2).alias("forecast_units"),
                       F.round(F.col("mean_units"), 2).alias("mean_units"), "history_months",
                       (forecast > F.lit(high_ratio) * F.col("mean_units")).alias("likely_high"))

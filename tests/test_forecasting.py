@@ -28,7 +28,7 @@ def _brute_force_forecast(bills: pd.DataFrame, tenants: pd.DataFrame, window=3,
         des = [u / (season.get(m % 12 + 1, 1.0) or 1.0) if season.get(m % 12 + 1, 1.0) > 0 else u
                for u, m in zip(last.units, last.m)]
         level = sum(des) / len(des)
-        target = g.m.max() + 1
+        target = mo.m.max() + 1
         f = level * season.get(target % 12 + 1, 1.0)
         out.append((tid, round(f, 2), f > high * g.units.mean()))
     return pd.DataFrame(out, columns=["tenant_id", "forecast", "high"])
@@ -38,6 +38,7 @@ def test_forecast_matches_brute_force(spark, sf0001):
     t = Tables(spark, sf0001)
     got = forecasting.forecast_tenant_units(t.bills, t.tenants).toPandas()
     want = _brute_force_forecast(t.bills.toPandas(), t.tenants.toPandas())
+    assert got.target_ym.nunique() == 1
     merged = got.merge(want, on="tenant_id", how="outer", indicator=True)
     assert (merged["_merge"] == "both").all()
     assert ((merged.forecast_units - merged.forecast).abs() <= 0.011).all()
