@@ -10,7 +10,7 @@ BATCH = [n for n in dir(query) if callable(getattr(query, n)) and getattr(getatt
          query.__name__ and list(inspect.signature(getattr(query, n)).parameters)[:2] == ["spark", "table_dir"]
          and n != "predict_unpaid_bills"]
 # Ordered folds stream sorted partitions through a Python step (MapInPandas); nothing else may leave the JVM.
-FOLDS = {"apply_usage_ledger", "apply_plan_activations", "plan_timeline"}
+FOLDS = {"apply_usage_ledger", "apply_plan_activations", "plan_timeline", "unreturned_credits"}
 
 
 def _plan(df) -> str:
