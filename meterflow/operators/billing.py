@@ -23,8 +23,8 @@ def _band_units(units: Column, band: Column) -> Column:
 
 
 def energy_charge(units: Column, rate_mode: Column, fixed_rate: Column, slabs: Column,
-                  has_settings: Column) -> Column:
-    """Energy charge before rounding rules: banded when rate_mode is exactly 'slab'."""
+                  has_settings: Column, precision: int = 10) -> Column:
+    """Energy charge rounded once: banded when rate_mode is exactly 'slab'."""
     banded = F.aggregate(
         F.coalesce(slabs, F.array().cast("array<struct<lo:decimal(12,2),hi:decimal(12,2),rate:decimal(10,2)>>")),
         F.lit(0).cast(ACC),
@@ -35,7 +35,7 @@ def energy_charge(units: Column, rate_mode: Column, fixed_rate: Column, slabs: C
     raw = (F.when(units.isNull(), F.lit(None).cast(ACC))
            .when(~has_settings, F.lit(0).cast(ACC))
            .otherwise(priced))
-    return round_money(raw)
+    return round_money(raw, precision)
 
 
 def _settings_cols(settings: DataFrame) -> DataFrame:

@@ -1,16 +1,21 @@
 """Assistant context documents and the batch-inference request dataset.
 
-Each owner's context document is assembled from per-owner aggregates of the
-reports (owner stats, tenant summary, recent bills, monthly history), each
-rendered as compact short-key JSON with ``to_json``.
+Context documents hold an owner's reports (totals, newest bills, tenant
+summary, monthly history) as lines of compact short-key JSON, in numbered
+parts of a fixed number of lines. Prompts get a short document of totals.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterflow.functions.ordering import position, prior_sum
 from meterflow.functions.plan_catalog import plan_attr
+from meterflow.operators.conversations import valid_history_turn
+
+# Lines in one part of a context document.
+PART_ITEMS = 200
 
 # Fields of each section: short key in the document, column of the report.
 TENANT_KEYS = {"who": "name", "now": "status", "cnt": "bills", "sum": "billed", "got": "paid", "due": "outstanding",
@@ -37,84 +42,106 @@ def _json(c):
     return F.to_json(c, _JSON_OPTS)
 
 
-def _sorted_json_array(df: DataFrame, owner: str, sort_key, item) -> DataFrame:
-    """Per owner: a JSON array of ``item`` structs ordered by ``sort_key``, and its length."""
-    g = df.groupBy(owner).agg(F.sort_array(F.collect_list(F.struct(sort_key.alias("k"), item.alias("v"))))
-                              .alias("__items"))
-    return g.select(F.col(owner).alias("user_id"), F.size("__items").alias("n"),
-                    _json(F.col("__items.v")).alias("json"))
-
-
 def _short(keys: dict[str, str]):
     return F.struct(*[F.col(column).alias(short) for short, column in keys.items()])
 
 
+def _items(df: DataFrame, section: int, text: Column, order: Column | None = None, item_id: Column | None = None) -> DataFrame:
+    """Lines of a document: they stand by section, then ``order``, then ``item_id``."""
+    return df.select("user_id", F.lit(section).alias("section"),
+                     (F.lit("") if order is None else order).alias("order"),
+                     (F.lit(0) if item_id is None else item_id).cast("long").alias("item_id"), text.alias("text"))
+
+
+def in_parts(items: DataFrame, headings: list[str], opening: str = "", part_items: int = PART_ITEMS) -> DataFrame:
+    """Each owner's items in numbered parts of at most ``part_items`` lines: user_id, part, items, context.
+
+    Every item stands in exactly one part. A part repeats the opening and the
+    headings of its own sections, so it can be read alone. Items are
+    numbered by ``position``, so no task holds all items of a large owner.
+    """
+    block = F.struct("section", "order", F.floor(F.col("item_id") / 1000).alias("block"))
+    numbered = position(items, ["user_id"], ["section", "order", "item_id"], block, "place")
+    parts = (numbered.withColumn("part", F.floor((F.col("place") - 1) / part_items).cast("long") + 1)
+             .groupBy("user_id", "part").agg(F.sort_array(F.collect_list(F.struct("place", "section", "text"))).alias("lines")))
+    titles = F.array(*[F.lit(h) for h in headings])
+    lines = F.transform("lines", lambda line, i: F.when(
+        (i > 0) & (F.get("lines", i - 1)["section"] == line["section"]), line["text"])
+        .otherwise(F.concat(F.lit("\n"), F.get(titles, line["section"]), F.lit("\n"), line["text"])))
+    return parts.select("user_id", "part", F.size("lines").alias("items"),
+                        F.concat(F.lit(opening + "\n"), F.array_join(lines, "\n")).alias("context"))
+
+
+def _totals(stats: DataFrame) -> Column:
+    return _json(F.struct("tenants", "active_tenants", "bills", "billed", "paid", "outstanding", "collection_rate"))
+
+
 def build_owner_context(stats: DataFrame, summary: DataFrame, recent: DataFrame, monthly: DataFrame,
-                        tenants: DataFrame) -> DataFrame:
-    """One context document per owner: legend, stats, tenants, recent bills and (when any) history."""
-    st = stats.select("user_id", _json(F.struct("tenants", "active_tenants", "bills", "billed", "paid",
-                                                "outstanding", "collection_rate")).alias("stats_json"))
-    tn = _sorted_json_array(summary, "user_id", F.col("tenant_id"), _short(TENANT_KEYS))
-    rc = _sorted_json_array(recent, "user_id", F.col("rank"), _short(BILL_KEYS))
-    names = tenants.select(F.col("tenant_id").alias("__tid"), F.col("name").alias("__tname"))
-    mh = monthly.join(names, monthly["tenant_id"] == names["__tid"], "left")
-    mh = mh.withColumn("tenant", F.coalesce("__tname", F.col("tenant_id").cast("string")))
-    hs = _sorted_json_array(mh, "user_id", F.struct("ym", "tenant_id"), _short(MONTH_KEYS))
-    j = (st.join(tn.withColumnRenamed("n", "tenants_n").withColumnRenamed("json", "tenants_json"), "user_id",
-                 "full_outer")
-         .join(rc.withColumnRenamed("n", "recent_n").withColumnRenamed("json", "recent_json"), "user_id", "full_outer")
-         .join(hs.withColumnRenamed("n", "history_n").withColumnRenamed("json", "history_json"), "user_id",
-               "full_outer"))
-    tenants_n = F.coalesce(F.col("tenants_n"), F.lit(0))
-    recent_n = F.coalesce(F.col("recent_n"), F.lit(0))
-    history_n = F.coalesce(F.col("history_n"), F.lit(0))
-    doc = F.concat(
-        F.lit(LEGEND + "\n\nTotals\n"), F.coalesce(F.col("stats_json"), F.lit("{}")),
-        F.lit("\n\nAll tenants: "), tenants_n.cast("string"), F.lit("\n"), F.coalesce(F.col("tenants_json"), F.lit("[]")),
-        F.lit("\n\nNewest bills: "), recent_n.cast("string"), F.lit("\n"),
-        F.coalesce(F.col("recent_json"), F.lit("[]")),
-        F.lit("\n"),
-        F.when(history_n > 0, F.concat(F.lit("\nMonth by month: "), history_n.cast("string"), F.lit("\n"),
-                                       F.col("history_json"))).otherwise(F.lit("")))
-    return j.select("user_id", doc.alias("context"), tenants_n.alias("tenants"), recent_n.alias("recent_bills"),
-                    history_n.alias("history_groups"))
-
-
-def build_legacy_context(settings: DataFrame, tenants: DataFrame, bills: DataFrame, n_bills: int = 40) -> DataFrame:
-    """Older layout per owner: SETTINGS, all TENANTS and the first ``n_bills`` bills in stored (bill_id) order."""
-    s = settings.select("user_id", _json(F.struct(*[c for c in settings.columns if c != "user_id"]))
-                        .alias("settings_json"))
-    t = _sorted_json_array(tenants, "user_id", F.col("tenant_id"),
-                           F.struct("tenant_id", "name", "room", "property_name", "move_in_date", "move_out_date"))
-    w = Window.partitionBy("user_id").orderBy("bill_id")
-    first = bills.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= n_bills)
-    b = _sorted_json_array(first, "user_id", F.col("bill_id"),
-                           F.struct("bill_id", "tenant_id", "bill_date", "units", "fixed_charge", "tax_percent",
-                                    "pump", "slab", "notes"))
-    j = (s.join(t.select("user_id", F.col("json").alias("tenants_json")), "user_id", "full_outer")
-         .join(b.select("user_id", F.col("json").alias("bills_json")), "user_id", "full_outer"))
-    doc = F.concat(F.lit("SETTINGS: "), F.coalesce(F.col("settings_json"), F.lit("{}")),
-                   F.lit("\nTENANTS: "), F.coalesce(F.col("tenants_json"), F.lit("[]")),
-                   F.lit("\nBILLS: "), F.coalesce(F.col("bills_json"), F.lit("[]")))
-    return j.select("user_id", doc.alias("context"))
+                        tenants: DataFrame, part_items: int = PART_ITEMS) -> DataFrame:
+    """Context documents per owner, in parts: totals, newest bills, all tenants, and their months."""
+    names = tenants.select("tenant_id", F.col("name").alias("__name"))
+    months = monthly.join(names, "tenant_id", "left").withColumn(
+        "tenant", F.coalesce("__name", F.col("tenant_id").cast("string")))
+    items = (_items(stats, 0, _totals(stats))
+             .unionByName(_items(recent, 1, _json(_short(BILL_KEYS)), item_id=F.col("rank")))
+             .unionByName(_items(summary, 2, _json(_short(TENANT_KEYS)), item_id=F.col("tenant_id")))
+             .unionByName(_items(months, 3, _json(_short(MONTH_KEYS)), F.col("ym"), F.col("tenant_id"))))
+    return in_parts(items, ["Totals", "Newest bills", "Tenants", "Month by month"], LEGEND, part_items)
+
+
+def build_legacy_context(settings: DataFrame, tenants: DataFrame, bills: DataFrame, n_bills: int = 40,
+                         part_items: int = PART_ITEMS) -> DataFrame:
+    """Older layout per owner, in parts: settings, the first ``n_bills`` bills in stored (bill_id) order, all tenants."""
+    in_order = Window.partitionBy("user_id").orderBy("bill_id")
+    first = bills.withColumn("__rn", F.row_number().over(in_order)).where(F.col("__rn") <= n_bills)
+    items = (_items(settings, 0, _json(F.struct(*[c for c in settings.columns if c != "user_id"])))
+             .unionByName(_items(first, 1, _json(F.struct(
+                 "bill_id", "tenant_id", "bill_date", "units", "fixed_charge", "tax_percent", "pump", "slab", "notes")),
+                 item_id=F.col("bill_id")))
+             .unionByName(_items(tenants, 2, _json(F.struct(
+                 "tenant_id", "name", "room", "property_name", "move_in_date", "move_out_date")), item_id=F.col("tenant_id"))))
+    return in_parts(items, ["SETTINGS", "BILLS", "TENANTS"], part_items=part_items)
+
+
+def build_prompt_context(stats: DataFrame, recent: DataFrame, monthly: DataFrame, note_chars: int = 200) -> DataFrame:
+    """One short document per owner whose size doesn't grow with the number of tenants.
+
+    It holds the totals, each month's totals over all tenants, and the newest
+    bills with their notes cut to ``note_chars``.
+    """
+    months = monthly.groupBy("user_id", "ym").agg(
+        F.count("*").alias("tenants"), F.sum("billed").alias("billed"), F.sum("paid").alias("paid"), F.sum("units").alias("units"))
+    short = recent.withColumn("notes", F.substring("notes", 1, note_chars))
+    items = (_items(stats, 0, _totals(stats))
+             .unionByName(_items(months, 1, _json(F.struct("ym", "tenants", "billed", "paid", "units")), F.col("ym")))
+             .unionByName(_items(short, 2, _json(_short(BILL_KEYS)), item_id=F.col("rank"))))
+    lines = items.groupBy("user_id").agg(
+        F.sort_array(F.collect_list(F.struct("section", "order", "item_id", "text")))["text"].alias("lines"))
+    return lines.select("user_id", F.concat(
+        F.lit("Totals, then totals by month, then the newest bills.\n" + _meaning("Each bill", BILL_KEYS) + "\n"),
+        F.array_join("lines", "\n")).alias("context"))
 
 
 def request_history(requests: DataFrame, messages: DataFrame, turns: int = 20, chars: int = 2000) -> DataFrame:
     """Per request: its conversation's turns 1..upto_turn trimmed as the model sees them.
 
-    The per-request top-k plans as a WindowGroupLimit, and the collected list
-    per request is bounded by ``turns``.
+    Turns are numbered within their conversation, and the same pass counts
+    the turns up to each request. A request then looks up at most ``turns``
+    turns by number, however long its conversation is.
     """
-    from meterflow.operators.conversations import valid_history_turn
-    m = messages.where(valid_history_turn()).select(F.col("conv_id").alias("__c"), "turn", "role", "text")
-    r = requests.select("request_id", "conv_id", "upto_turn")
-    j = r.join(m, (r["conv_id"] == m["__c"]) & (m["turn"] <= r["upto_turn"]), "inner")
-    w = Window.partitionBy("request_id").orderBy(F.col("turn").desc())
-    kept = j.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= turns)
-    g = kept.groupBy("request_id").agg(F.sort_array(F.collect_list(F.struct(
-        F.col("turn").alias("turn"), F.struct(F.col("role").alias("role"),
-                                              F.substring("text", 1, chars).alias("content")).alias("m")))).alias("__h"))
-    return g.select("request_id", F.col("__h.m").alias("history"))
+    said = messages.where(valid_history_turn()).select(
+        "conv_id", F.col("turn").cast("long").alias("at"), F.lit(None).cast("long").alias("request_id"), "role",
+        F.substring("text", 1, chars).alias("content"))
+    asked = requests.select("conv_id", F.col("upto_turn").cast("long").alias("at"), "request_id",
+                            F.lit(None).cast("string").alias("role"), F.lit(None).cast("string").alias("content"))
+    is_turn = F.col("request_id").isNull()
+    counted = prior_sum(said.unionByName(asked), ["conv_id"], ["at", "request_id"], F.floor(F.col("at") / 1000),
+                        is_turn.cast("long"), "number", inclusive=True)  # NULL request ids, the turns, sort first
+    wanted = counted.where(~is_turn & (F.col("number") > 0)).select(
+        "request_id", "conv_id", F.explode(F.sequence(F.greatest(F.lit(1), F.col("number") - turns + 1), F.col("number"))).alias("number"))
+    found = wanted.join(counted.where(is_turn).select("conv_id", "number", "role", "content"), ["conv_id", "number"])
+    return found.groupBy("request_id").agg(F.sort_array(F.collect_list(F.struct(
+        "number", F.struct("role", "content").alias("said"))))["said"].alias("history"))
 
 
 def build_chat_requests(classified: DataFrame, messages: DataFrame, contexts: DataFrame,
@@ -131,3 +158,15 @@ def build_chat_requests(classified: DataFrame, messages: DataFrame, contexts: Da
                     F.coalesce(F.col("history"), empty_hist).alias("history"),
                     plan_attr(F.col("effective_plan_id"), "max_tokens").cast("int").alias("max_tokens"),
                     F.lit(float(temperature)).alias("temperature"))
+
+
+def context_sizes(tenants: DataFrame, contexts: DataFrame, chat_requests: DataFrame) -> DataFrame:
+    """Per owner with tenants or model requests: characters of all context parts, requests, longest history and prompt."""
+    size = F.aggregate("history", F.lit(0).cast("long"), lambda total, said: total + F.length(said["content"]))
+    prompts = chat_requests.select("user_id", F.length("system_prompt").cast("long").alias("system"), size.alias("history")).groupBy("user_id").agg(
+        F.count("*").alias("requests"), F.max("history").alias("max_history_chars"),
+        F.max(F.col("system") + F.col("history")).alias("max_prompt_chars"))
+    whole = contexts.groupBy("user_id").agg(F.sum(F.length("context")).alias("context_chars"))
+    return (tenants.select("user_id").distinct().join(prompts, "user_id", "full_outer").join(whole, "user_id", "left")
+            .select("user_id", F.coalesce("context_chars", F.lit(0)).cast("long").alias("context_chars"),
+                    F.coalesce("requests", F.lit(0)).cast("long").alias("requests"), "max_history_chars", "max_prompt_chars"))

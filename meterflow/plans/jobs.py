@@ -19,7 +19,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.operators import admission, billing, context, conversations, policies, reports, subscriptions
+from meterflow.operators import (accounts, admission, billing, context, conversations, policies, property_names,
+                                 reports, subscriptions)
 from meterflow.plans import queries as q
 from meterflow.plans.tables import Tables
 from meterflow.session import materialize, new_run_dir
@@ -113,6 +114,34 @@ def clean_payments(spark: SparkSession, table_dir: str) -> DataFrame:
             .select(*CLEAN_PAYMENT_COLUMNS))
 
 
+def tenant_statement_job(spark: SparkSession, table_dir: str, run_dir: str) -> JobResult:
+    """Write every tenant's account statement."""
+    t = Tables(spark, table_dir)
+    res = JobResult()
+    _write(res, accounts.tenant_statements(q.priced(t), t.payments), run_dir, "tenant_statements")
+    return res
+
+
+def tenant_statement_job_query(spark: SparkSession, table_dir: str) -> DataFrame:
+    return tenant_statement_job(spark, table_dir, new_run_dir(spark, "tenant_statement_job")) \
+        .read(spark, "tenant_statements")
+
+
+def draft_missing_bills_job(spark: SparkSession, table_dir: str, run_dir: str) -> JobResult:
+    """Draft bills for metered months without one; months that can't be drafted go to a quarantine with the reason."""
+    t = Tables(spark, table_dir)
+    months = materialize(accounts.unbilled_months(billing.meter_consumption(t.readings), t.bills, t.tenants))
+    res = JobResult()
+    _write(res, accounts.draft_bills(months.where(F.col("reason").isNull()).drop("reason"), t.settings), run_dir, "draft_bills")
+    _write(res, months.where(F.col("reason").isNotNull()), run_dir, "draft_quarantine")
+    return res
+
+
+def draft_missing_bills_job_query(spark: SparkSession, table_dir: str) -> DataFrame:
+    return draft_missing_bills_job(spark, table_dir, new_run_dir(spark, "draft_missing_bills_job")) \
+        .read(spark, "draft_bills")
+
+
 def conform_bills(spark: SparkSession, table_dir: str) -> DataFrame:
     """Bills read with the declared schema; charge and tax columns absent from storage get their defaults."""
     return load_conformed(spark, table_dir, "bills")
@@ -168,6 +197,20 @@ def apply_tenant_updates(spark: SparkSession, table_dir: str) -> DataFrame:
         .read(spark, "tenants")
 
 
+def unify_property_names_job(spark: SparkSession, table_dir: str, run_dir: str) -> JobResult:
+    """Write the spellings to unify and a tenants snapshot in which each property has one name."""
+    t = Tables(spark, table_dir)
+    res = JobResult()
+    _write(res, property_names.property_spellings(t.tenants), run_dir, "property_spellings")
+    _write(res, property_names.unify_property_names(t.tenants, res.read(spark, "property_spellings")), run_dir, "tenants")
+    return res
+
+
+def unify_property_names_job_query(spark: SparkSession, table_dir: str) -> DataFrame:
+    return unify_property_names_job(spark, table_dir, new_run_dir(spark, "unify_property_names_job")) \
+        .read(spark, "property_spellings")
+
+
 def tenant_import_results(t: Tables, as_of=q.AS_OF) -> DataFrame:
     """Per tenant insert: ownership check, then service writes pass and client writes face the quotas."""
     inserts = policies.with_authorization(_incoming_tenants(t.changes, "insert"))
@@ -341,7 +384,7 @@ def build_chat_requests_job(spark: SparkSession, table_dir: str, run_dir: str, a
     """Write the batch-inference dataset as JSON lines."""
     t = Tables(spark, table_dir)
     classified = materialize(q.classified_requests(t, as_of))
-    ds = context.build_chat_requests(classified, conversations.dedupe_messages(t.messages), q.owner_context(t),
+    ds = context.build_chat_requests(classified, conversations.dedupe_messages(t.messages), q.prompt_context(t),
                                      preamble)
     # Joining contexts puts a large owner's prompts (one context copy per
     # request) in one partition; spread rows by request before encoding.
@@ -358,3 +401,9 @@ CHAT_REQUEST_SCHEMA = ("request_id bigint, user_id bigint, system_prompt string,
 def build_chat_requests(spark: SparkSession, table_dir: str) -> DataFrame:
     res = build_chat_requests_job(spark, table_dir, new_run_dir(spark, "build_chat_requests"))
     return res.read(spark, "chat_requests", fmt="json", schema=CHAT_REQUEST_SCHEMA)
+
+
+def owner_context_size_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Sizes of each owner's context document and chat prompts, to find those that outgrow the model's window."""
+    t = Tables(spark, table_dir)
+    return context.context_sizes(t.tenants, q.owner_context(t), build_chat_requests(spark, table_dir))

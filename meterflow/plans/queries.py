@@ -373,13 +373,19 @@ def daily_active_askers_approx(spark: SparkSession, table_dir: str) -> DataFrame
 # ----------------------------------------------------------------------------
 # assistant context
 
-def owner_context(t: Tables) -> DataFrame:
-    rec = materialize(reconciled(t))
+def owner_context(t: Tables, rec: DataFrame | None = None) -> DataFrame:
+    rec = materialize(reconciled(t)) if rec is None else rec
     summ = materialize(summary_of(t, rec))
     return context.build_owner_context(reports.owner_stats(summ), summ, reports.recent_bills(rec, t.tenants),
                                        reports.monthly_history(rec), t.tenants)
 
 
+def prompt_context(t: Tables, rec: DataFrame | None = None) -> DataFrame:
+    rec = materialize(reconciled(t)) if rec is None else rec
+    return context.build_prompt_context(reports.owner_stats(summary_of(t, rec)), reports.recent_bills(rec, t.tenants),
+                                        reports.monthly_history(rec))
+
+
 def build_owner_context(spark: SparkSession, table_dir: str) -> DataFrame:
     return owner_context(Tables(spark, table_dir))
 

@@ -14,7 +14,7 @@ for module in (query, jobs, streams):
             QUERIES.setdefault(name, fn)
 # Jobs whose query function carries a suffix to keep it apart from the job itself.
 for job in ("owner_dashboard_job", "tenant_import_job", "plan_activation_job", "user_onboarding_job",
-            "settings_change_job"):
+            "settings_change_job", "tenant_statement_job", "draft_missing_bills_job", "unify_property_names_job"):
     QUERIES[job] = getattr(jobs, f"{job}_query")
 
 SQL = reference_sql()
