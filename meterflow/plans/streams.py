@@ -24,8 +24,9 @@ def _run(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 
 def meter_usage_stream(spark: SparkSession, table_dir: str) -> DataFrame:
     t = Tables(spark, table_dir)
-    out = ledger.meter_ledger_stream(read_table_stream(spark, table_dir, "quota_ledger"), t.settings)
-    return _run(spark, "meter_usage_stream", out)
+    run = new_run_dir(spark, "meter_usage_stream")
+    ledger.run_ledger_stream(read_table_stream(spark, table_dir, "quota_ledger"), t.settings, run, f"{run}/checkpoint")
+    return ledger.read_decisions(spark, run)
 
 
 def stream_redact_messages(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -1,61 +1,73 @@
-"""The credit ledger metered as a stream, with one counter of state per owner.
-
-Entries count when they arrive, however late. Redelivered copies (same
-entry_id) are dropped by key. Each owner's counter lives in Spark's state store:
-``applyInPandasWithState`` receives an owner's new entries of a micro-batch,
-sorts them by (ingested_at, entry_id), folds them onto the stored counter
-and emits one decision per entry. The opening counter comes from a
-stream-static join with the settings table.
+"""The credit ledger metered as a stream, however many entries one owner has.
+
+Entries count when they arrive, however late; redelivered copies (same
+entry_id) are dropped by key. Each micro-batch runs through the batch fold,
+which splits a large owner over several tasks, and starts from the counters
+that the micro-batch before it left.
+
+A micro-batch writes its decisions and counters to new files and then appends
+one row to ``commits``. Only committed files are read, so a micro-batch that
+was cut short leaves nothing behind in the results when it runs again, and
+one that is repeated after its commit does nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from meterflow.functions.folds import ship_by_value
-from meterflow.operators.ledger import LEDGER_RESULT, ledger_step
-
-LEDGER_STATE = T.StructType([T.StructField("started", T.BooleanType()), T.StructField("balance", T.IntegerType())])
-
-
-def _none(v):
-    return None if v is None or pd.isna(v) else int(v)
-
-
-def _meter_owner(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["ingested_at", "entry_id"], kind="stable")
-    if state.exists:
-        balance = _none(state.get[1])
-    else:
-        balance = _none(pdf["__opening"].iloc[0])
-    out = []
-    for row in pdf.to_dict("records"):
-        row = {k: (None if (not isinstance(v, str) and pd.isna(v)) else v) for k, v in row.items()}
-        row["query_limit"] = _none(row["query_limit"])
-        balance, emitted = ledger_step(balance, row)
-        out.append(emitted)
-    state.update((True, balance))
-    yield pd.DataFrame({
-        "entry_id": pd.array([o[0] for o in out], dtype="Int64"),
-        "user_id": pd.array([o[1] for o in out], dtype="Int64"),
-        "kind": pd.Series([o[2] for o in out], dtype=object),
-        "allowed": pd.array([o[3] for o in out], dtype="boolean"),
-        "balance": pd.array([o[4] for o in out], dtype="Int32"),
-    })
-
-
-def meter_ledger_stream(ledger_stream: DataFrame, settings: DataFrame) -> DataFrame:
-    """Decision and balance per distinct entry, in arrival order per owner."""
-    ship_by_value()
-    deduped = ledger_stream.dropDuplicates(["entry_id"])
-    s = settings.select(F.col("user_id").alias("__sid"), F.col("ai_assistant_queries_used").alias("__opening"))
-    joined = (deduped.join(s, deduped["user_id"] == s["__sid"], "left")
-              .select("entry_id", "user_id", "kind", "query_limit", "ingested_at", "__opening"))
-    return joined.groupBy("user_id").applyInPandasWithState(
-        _meter_owner, LEDGER_RESULT, LEDGER_STATE, "append", GroupStateTimeout.NoTimeout)
+
+from meterflow.operators.ledger import LEDGER_RESULT, fold_ledger
+from meterflow.operators.metering import with_opening_balance
+from meterflow.session import materialize
+
+ORDER = ["ingested_at", "entry_id"]
+
+
+def _committed(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
+    """Micro-batches that are done, with the name of their files: one row each."""
+    commits = spark.createDataFrame([], "batch long, attempt string")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/commits")
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        commits = spark.read.schema(commits.schema).parquet(f"{folder}/commits")
+    return [tuple(row) for row in commits.sort("batch").collect()]
+
+
+def meter_batch(arrived: DataFrame, batch: int, settings: DataFrame, folder: str) -> None:
+    """Meter the distinct entries of one micro-batch from the counters of the last one."""
+    spark = arrived.sparkSession
+    done = _committed(spark, folder)
+    if any(number == batch for number, _ in done):
+        return
+    attempt = uuid.uuid4().hex
+    entries = materialize(with_opening_balance(arrived, settings).select(
+        "entry_id", "user_id", "kind", "query_limit", "ingested_at", "__opening"))
+    before = None
+    if done:
+        before = spark.read.parquet(f"{folder}/counters/{done[-1][1]}")
+        counted = before.select("user_id", "balance", F.lit(True).alias("__counted"))
+        entries = entries.join(counted, "user_id", "left").withColumn(
+            "__opening", F.when(F.col("__counted"), F.col("balance")).otherwise(F.col("__opening"))).drop("balance", "__counted")
+    fold_ledger(entries, ORDER).write.parquet(f"{folder}/decisions/{attempt}")
+    decided = spark.read.schema(LEDGER_RESULT).parquet(f"{folder}/decisions/{attempt}")
+    counters = (decided.select("entry_id", "user_id", "balance").join(entries.select("entry_id", "ingested_at"), "entry_id")
+                .groupBy("user_id").agg(F.max_by("balance", F.struct(*ORDER)).alias("balance")))
+    if before is not None:
+        counters = counters.unionByName(before.join(counters, "user_id", "left_anti"))
+    counters.write.parquet(f"{folder}/counters/{attempt}")
+    spark.createDataFrame([(batch, attempt)], "batch long, attempt string").coalesce(1).write.mode("append").parquet(f"{folder}/commits")
+
+
+def run_ledger_stream(ledger_stream: DataFrame, settings: DataFrame, folder: str, checkpoint: str) -> None:
+    """Meter every entry that is available now, then stop. A later run with the same folders goes on from there."""
+    query = (ledger_stream.dropDuplicates(["entry_id"]).writeStream
+             .foreachBatch(lambda arrived, batch: meter_batch(arrived, batch, settings, folder))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def read_decisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Decision and balance per distinct entry of all committed micro-batches."""
+    paths = [f"{folder}/decisions/{attempt}" for _, attempt in _committed(spark, folder)]
+    return spark.read.schema(LEDGER_RESULT).parquet(*paths) if paths else spark.createDataFrame([], LEDGER_RESULT)

@@ -3,9 +3,11 @@
 import pyarrow.parquet as pq
 
 from meterflow.operators import conversations, metering
+from meterflow.operators.ledger import LEDGER_RESULT
 from meterflow.plans.tables import Tables
 from meterflow.streaming import ledger, screening
 from meterflow.streaming.runner import read_table_stream, run_available
+from tests.builders import make, settings_row, ts
 
 
 def _split_by_arrival(src: str, dst_dir, table: str, order_col: str, copies: int = 50,
@@ -29,20 +31,33 @@ def test_ledger_stream_restart_equals_batch(spark, sf001, tmp_path):
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
 
     def run():
-        stream = ledger.meter_ledger_stream(read_table_stream(spark, str(src), "quota_ledger"), t.settings)
-        run_available(stream, out, ckpt)
+        ledger.run_ledger_stream(read_table_stream(spark, str(src), "quota_ledger"), t.settings, out, ckpt)
 
     run()
-    first_count = spark.read.parquet(out).count()
+    first_count = ledger.read_decisions(spark, out).count()
     pq.write_table(second, str(src / "quota_ledger.parquet" / "part-2.parquet"))
     run()
     run()
-    got = spark.read.parquet(out)
+    got = ledger.read_decisions(spark, out)
     assert got.count() == got.select("entry_id").distinct().count() > first_count
     batch = metering.apply_usage_ledger(t.ledger, t.settings, order=("ingested_at", "entry_id"))
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
 
 
+def test_repeated_and_broken_batches_charge_once(spark, tmp_path):
+    settings = make(spark, "user_settings", [settings_row(1)])
+    entries = [{"entry_id": i, "user_id": 1, "kind": "consume", "query_limit": 3, "ts": ts("2025-01-01 00:00:00"),
+                "ingested_at": ts(f"2025-01-01 00:00:0{i}")} for i in range(1, 6)]
+    out = str(tmp_path / "out")
+    first, second = make(spark, "quota_ledger", entries[:2]), make(spark, "quota_ledger", entries[2:])
+    # Files of an attempt that was lost before its commit.
+    spark.createDataFrame([(9, 1, "consume", True, 1)], LEDGER_RESULT).write.parquet(f"{out}/decisions/lost")
+    for batch, rows in ((0, first), (0, first), (1, second), (1, second)):
+        ledger.meter_batch(rows, batch, settings, out)
+    got = sorted((r.entry_id, r.allowed, r.balance) for r in ledger.read_decisions(spark, out).collect())
+    assert got == [(1, True, 1), (2, True, 2), (3, True, 3), (4, False, 3), (5, False, 3)]
+
+
 def test_redaction_stream_drops_copies_across_batches(spark, sf001, tmp_path):
     src = tmp_path / "src"
     src.mkdir()
