@@ -9,10 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterflow.operators import conversations
+from meterflow.operators.ledger import LEDGER_RESULT
 from meterflow.plans import queries as q
 from meterflow.plans.tables import Tables
 from meterflow.session import new_run_dir
 from meterflow.streaming import ledger, requests, screening
+from meterflow.streaming.counters import read_results
 from meterflow.streaming.runner import read_table_stream, run_available
 
 
@@ -25,8 +28,9 @@ def _run(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 def meter_usage_stream(spark: SparkSession, table_dir: str) -> DataFrame:
     t = Tables(spark, table_dir)
     run = new_run_dir(spark, "meter_usage_stream")
-    ledger.run_ledger_stream(read_table_stream(spark, table_dir, "quota_ledger"), t.settings, run, f"{run}/checkpoint")
-    return ledger.read_decisions(spark, run)
+    entries = ledger.distinct_entries(read_table_stream(spark, table_dir, "quota_ledger"))
+    ledger.LedgerStream(t.settings).run(entries, run, f"{run}/checkpoint")
+    return read_results(spark, run, LEDGER_RESULT)
 
 
 def stream_redact_messages(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -60,6 +64,7 @@ def stream_audit_settings_changes(spark: SparkSession, table_dir: str) -> DataFr
 
 def stream_request_accounting(spark: SparkSession, table_dir: str) -> DataFrame:
     t = Tables(spark, table_dir)
-    out = requests.account_request_stream(read_table_stream(spark, table_dir, "assistant_requests"),
-                                          t.messages, q.plans_at(t))
-    return _run(spark, "stream_request_accounting", out)
+    run = new_run_dir(spark, "stream_request_accounting")
+    requests.RequestStream(conversations.dedupe_messages(t.messages), q.plans_at(t)).run(
+        read_table_stream(spark, table_dir, "assistant_requests"), run, f"{run}/checkpoint")
+    return read_results(spark, run, requests.ACCOUNTING_RESULT)

@@ -1,73 +1,38 @@
-"""The credit ledger metered as a stream, however many entries one owner has.
+"""The credit ledger metered as a stream.
 
-Entries count when they arrive, however late; redelivered copies (same
-entry_id) are dropped by key. Each micro-batch runs through the batch fold,
-which splits a large owner over several tasks, and starts from the counters
-that the micro-batch before it left.
-
-A micro-batch writes its decisions and counters to new files and then appends
-one row to ``commits``. Only committed files are read, so a micro-batch that
-was cut short leaves nothing behind in the results when it runs again, and
-one that is repeated after its commit does nothing.
+Entries count when they arrive, however late. Redelivered copies (same
+entry_id) are dropped by key.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.operators.ledger import LEDGER_RESULT, fold_ledger
+from meterflow.operators.ledger import fold_ledger
 from meterflow.operators.metering import with_opening_balance
-from meterflow.session import materialize
+from meterflow.streaming.counters import CountedStream, with_counters
 
 ORDER = ["ingested_at", "entry_id"]
 
 
-def _committed(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
-    """Micro-batches that are done, with the name of their files: one row each."""
-    commits = spark.createDataFrame([], "batch long, attempt string")
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/commits")
-    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
-        commits = spark.read.schema(commits.schema).parquet(f"{folder}/commits")
-    return [tuple(row) for row in commits.sort("batch").collect()]
+def distinct_entries(ledger_stream: DataFrame) -> DataFrame:
+    return ledger_stream.dropDuplicates(["entry_id"])
 
 
-def meter_batch(arrived: DataFrame, batch: int, settings: DataFrame, folder: str) -> None:
-    """Meter the distinct entries of one micro-batch from the counters of the last one."""
-    spark = arrived.sparkSession
-    done = _committed(spark, folder)
-    if any(number == batch for number, _ in done):
-        return
-    attempt = uuid.uuid4().hex
-    entries = materialize(with_opening_balance(arrived, settings).select(
-        "entry_id", "user_id", "kind", "query_limit", "ingested_at", "__opening"))
-    before = None
-    if done:
-        before = spark.read.parquet(f"{folder}/counters/{done[-1][1]}")
-        counted = before.select("user_id", "balance", F.lit(True).alias("__counted"))
-        entries = entries.join(counted, "user_id", "left").withColumn(
-            "__opening", F.when(F.col("__counted"), F.col("balance")).otherwise(F.col("__opening"))).drop("balance", "__counted")
-    fold_ledger(entries, ORDER).write.parquet(f"{folder}/decisions/{attempt}")
-    decided = spark.read.schema(LEDGER_RESULT).parquet(f"{folder}/decisions/{attempt}")
-    counters = (decided.select("entry_id", "user_id", "balance").join(entries.select("entry_id", "ingested_at"), "entry_id")
-                .groupBy("user_id").agg(F.max_by("balance", F.struct(*ORDER)).alias("balance")))
-    if before is not None:
-        counters = counters.unionByName(before.join(counters, "user_id", "left_anti"))
-    counters.write.parquet(f"{folder}/counters/{attempt}")
-    spark.createDataFrame([(batch, attempt)], "batch long, attempt string").coalesce(1).write.mode("append").parquet(f"{folder}/commits")
+class LedgerStream(CountedStream):
+    """Decision and balance per entry, in arrival order per owner, from the counters in ``settings`` on."""
 
+    def __init__(self, settings: DataFrame):
+        self.settings = settings
 
-def run_ledger_stream(ledger_stream: DataFrame, settings: DataFrame, folder: str, checkpoint: str) -> None:
-    """Meter every entry that is available now, then stop. A later run with the same folders goes on from there."""
-    query = (ledger_stream.dropDuplicates(["entry_id"]).writeStream
-             .foreachBatch(lambda arrived, batch: meter_batch(arrived, batch, settings, folder))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    def prepare(self, arrived: DataFrame) -> DataFrame:
+        return with_opening_balance(arrived, self.settings).select(
+            "entry_id", "user_id", "kind", "query_limit", "ingested_at", "__opening")
 
+    def decide(self, rows: DataFrame, counters: DataFrame) -> DataFrame:
+        return fold_ledger(with_counters(rows, counters, "__opening"), ORDER)
 
-def read_decisions(spark: SparkSession, folder: str) -> DataFrame:
-    """Decision and balance per distinct entry of all committed micro-batches."""
-    paths = [f"{folder}/decisions/{attempt}" for _, attempt in _committed(spark, folder)]
-    return spark.read.schema(LEDGER_RESULT).parquet(*paths) if paths else spark.createDataFrame([], LEDGER_RESULT)
+    def count(self, rows: DataFrame, results: DataFrame) -> DataFrame:
+        arrivals = rows.select("entry_id", "ingested_at")
+        return results.join(arrivals, "entry_id").groupBy("user_id").agg(F.max_by("balance", F.struct(*ORDER)).alias("balance"))

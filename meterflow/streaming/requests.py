@@ -1,115 +1,35 @@
-"""Assistant request accounting as a stream, with each owner's credit count as state.
-
-Per request, everything but the credit check is known from the request and
-static tables: the screening verdict of its last user turn, the first usable
-reply, and the owner's plan. Those come from stream-static joins against a
-per-conversation table of user-turn verdicts and the plans table. The credit check runs in
-``applyInPandasWithState`` keyed by owner: the state is the running counter,
-so a restarted query continues from the committed count without double
-charging.
-"""
+"""Assistant request accounting as a stream, by the rules of the batch operators."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from meterflow.functions.folds import ship_by_value
-from meterflow.functions.plan_catalog import PRO
-from meterflow.functions.text_rules import is_injection
-from meterflow.operators import conversations
-from meterflow.operators.metering import OUTCOME_STATUS
+from meterflow.operators import conversations, metering
+from meterflow.streaming.counters import CountedStream, with_counters
 
-ACCOUNTING_RESULT = T.StructType([
-    T.StructField("request_id", T.LongType()), T.StructField("user_id", T.LongType()),
-    T.StructField("outcome", T.StringType()), T.StructField("status", T.IntegerType()),
-    T.StructField("charged", T.IntegerType()), T.StructField("upgrade_required", T.BooleanType()),
-    T.StructField("used_after", T.IntegerType()),
-])
-ACCOUNTING_STATE = T.StructType([T.StructField("used", T.IntegerType())])
+ACCOUNTING_RESULT = ("request_id long, user_id long, outcome string, status int, charged int, upgrade_required boolean, "
+                     "used_after int")
 
 
-def user_turn_verdicts(messages: DataFrame) -> DataFrame:
-    """Static table: per conversation, its user turns in order with their injection verdicts.
+class RequestStream(CountedStream):
+    """Outcome, credits and counter per request, for requests that arrive in (ts, request_id) order.
 
-    One small sorted array per conversation, so a streamed request finds the
-    verdict of its last user turn at or below ``upto_turn`` with a
-    stream-static equi-join on conv_id and an in-row lookup.
+    ``messages`` holds each turn once; ``plans`` has the owners' limits and
+    the counters to start from.
     """
-    m = conversations.dedupe_messages(messages).where(F.col("role") == "user")
-    return m.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct(
-        F.col("turn").alias("turn"), is_injection(F.col("text")).alias("blocked")))).alias("user_turns"))
-
-
-def _potential(requests: DataFrame, verdicts: DataFrame, plans: DataFrame) -> DataFrame:
-    v = verdicts.withColumnRenamed("conv_id", "__vc")
-    r = requests.join(v, requests["conv_id"] == v["__vc"], "left")
-    upto = F.col("upto_turn").cast("long")
-    seen = F.filter(F.coalesce(F.col("user_turns"), F.array().cast("array<struct<turn:bigint,blocked:boolean>>")),
-                    lambda x: x["turn"] <= upto)
-    blocked = F.when(F.size(seen) > 0, F.element_at(seen, -1)["blocked"])
-    reply_ok = F.get(F.filter(F.transform("attempts", lambda a: F.when(
-        (a["status"] >= 200) & (a["status"] <= 299), conversations.usable_content(a["body"]))),
-        lambda c: c.isNotNull()), 0).isNotNull()
-    potential = (F.when(F.col("upto_turn") == 0, "empty")
-                 .when(F.coalesce(blocked, F.lit(False)), "blocked")
-                 .when(reply_ok, "answered")
-                 .otherwise("provider_failed"))
-    p = plans.select(F.col("user_id").alias("__p"), "has_settings", "queries_used", "credit_limit",
-                     "effective_plan_id")
-    r = r.withColumn("potential", potential).join(p, r["user_id"] == p["__p"], "left")
-    return r.select("request_id", "user_id", "ts", "potential",
-                    F.coalesce(F.col("has_settings"), F.lit(False)).alias("has_settings"),
-                    "queries_used", F.coalesce(F.col("credit_limit"), F.lit(5)).alias("credit_limit"),
-                    F.coalesce(F.col("effective_plan_id"), F.lit("plan_free_tier")).alias("effective_plan_id"))
 
+    def __init__(self, messages: DataFrame, plans: DataFrame):
+        self.messages, self.plans = messages, plans
 
-def _account_owner(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["ts", "request_id"], kind="stable")
-    first = pdf.iloc[0]
-    counted = bool(first["has_settings"]) and not pd.isna(first["queries_used"])
-    if state.exists:
-        used = state.get[0]
-        used = None if used is None or pd.isna(used) else int(used)
-    else:
-        used = int(first["queries_used"]) if counted else None
-    rows = []
-    for r in pdf.itertuples(index=False):
-        limit = int(r.credit_limit)
-        if used is not None and used < limit:
-            outcome = r.potential
-            charged = 1 if outcome in ("blocked", "answered") else 0
-            used += charged
-        else:
-            outcome, charged = "quota_exceeded", 0
-        rows.append((int(r.request_id), int(r.user_id), outcome, OUTCOME_STATUS[outcome], charged,
-                     outcome == "quota_exceeded" and r.effective_plan_id != PRO, used))
-    state.update((used,))
-    yield pd.DataFrame({
-        "request_id": pd.array([x[0] for x in rows], dtype="Int64"),
-        "user_id": pd.array([x[1] for x in rows], dtype="Int64"),
-        "outcome": pd.Series([x[2] for x in rows], dtype=object),
-        "status": pd.array([x[3] for x in rows], dtype="Int32"),
-        "charged": pd.array([x[4] for x in rows], dtype="Int32"),
-        "upgrade_required": pd.array([x[5] for x in rows], dtype="boolean"),
-        "used_after": pd.array([x[6] for x in rows], dtype="Int32"),
-    })
+    def prepare(self, arrived: DataFrame) -> DataFrame:
+        screened = conversations.request_last_user_turn(arrived, self.messages)
+        return metering.potential_outcome(arrived, screened, conversations.extract_replies(arrived))
 
+    def decide(self, rows: DataFrame, counters: DataFrame) -> DataFrame:
+        decided = metering.classify_requests(rows, with_counters(self.plans, counters, "queries_used"))
+        return decided.select("request_id", "user_id", "outcome", "status", "charged", "upgrade_required", "used_after")
 
-def account_request_stream(requests: DataFrame, messages: DataFrame, plans: DataFrame) -> DataFrame:
-    """Outcome, status, credits and counter per request, for requests arriving in (ts, request_id) order."""
-    ship_by_value()
-    pot = _potential(requests, user_turn_verdicts(messages), plans)
-    signed_in = pot.where(F.col("user_id").isNotNull())
-    anonymous = pot.where(F.col("user_id").isNull()).select(
-        "request_id", "user_id", F.lit("unauthenticated").alias("outcome"), F.lit(401).alias("status"),
-        F.lit(0).alias("charged"), F.lit(False).alias("upgrade_required"),
-        F.lit(None).cast("int").alias("used_after"))
-    stateful = signed_in.groupBy("user_id").applyInPandasWithState(
-        _account_owner, ACCOUNTING_RESULT, ACCOUNTING_STATE, "append", GroupStateTimeout.NoTimeout)
-    return stateful.unionByName(anonymous)
+    def count(self, rows: DataFrame, results: DataFrame) -> DataFrame:
+        # Requests only ever raise a counter, so the highest one is the last.
+        return results.where(F.col("used_after").isNotNull()).groupBy("user_id").agg(F.max("used_after").alias("balance"))

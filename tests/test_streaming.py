@@ -5,7 +5,9 @@ import pyarrow.parquet as pq
 from meterflow.operators import conversations, metering
 from meterflow.operators.ledger import LEDGER_RESULT
 from meterflow.plans.tables import Tables
-from meterflow.streaming import ledger, screening
+from meterflow.plans import queries as query
+from meterflow.streaming import ledger, requests, screening
+from meterflow.streaming.counters import read_results
 from meterflow.streaming.runner import read_table_stream, run_available
 from tests.builders import make, settings_row, ts
 
@@ -31,14 +33,15 @@ def test_ledger_stream_restart_equals_batch(spark, sf001, tmp_path):
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
 
     def run():
-        ledger.run_ledger_stream(read_table_stream(spark, str(src), "quota_ledger"), t.settings, out, ckpt)
+        entries = ledger.distinct_entries(read_table_stream(spark, str(src), "quota_ledger"))
+        ledger.LedgerStream(t.settings).run(entries, out, ckpt)
 
     run()
-    first_count = ledger.read_decisions(spark, out).count()
+    first_count = read_results(spark, out, LEDGER_RESULT).count()
     pq.write_table(second, str(src / "quota_ledger.parquet" / "part-2.parquet"))
     run()
     run()
-    got = ledger.read_decisions(spark, out)
+    got = read_results(spark, out, LEDGER_RESULT)
     assert got.count() == got.select("entry_id").distinct().count() > first_count
     batch = metering.apply_usage_ledger(t.ledger, t.settings, order=("ingested_at", "entry_id"))
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
@@ -51,13 +54,31 @@ def test_repeated_and_broken_batches_charge_once(spark, tmp_path):
     out = str(tmp_path / "out")
     first, second = make(spark, "quota_ledger", entries[:2]), make(spark, "quota_ledger", entries[2:])
     # Files of an attempt that was lost before its commit.
-    spark.createDataFrame([(9, 1, "consume", True, 1)], LEDGER_RESULT).write.parquet(f"{out}/decisions/lost")
+    spark.createDataFrame([(9, 1, "consume", True, 1)], LEDGER_RESULT).write.parquet(f"{out}/results/lost")
     for batch, rows in ((0, first), (0, first), (1, second), (1, second)):
-        ledger.meter_batch(rows, batch, settings, out)
-    got = sorted((r.entry_id, r.allowed, r.balance) for r in ledger.read_decisions(spark, out).collect())
+        ledger.LedgerStream(settings).run_batch(rows, batch, out)
+    got = sorted((r.entry_id, r.allowed, r.balance) for r in read_results(spark, out, LEDGER_RESULT).collect())
     assert got == [(1, True, 1), (2, True, 2), (3, True, 3), (4, False, 3), (5, False, 3)]
 
 
+def test_request_stream_restart_equals_batch(spark, sf001, tmp_path):
+    src = tmp_path / "src"
+    src.mkdir()
+    second = _split_by_arrival(f"{sf001}/assistant_requests.parquet", src, "assistant_requests", "ts", copies=0)
+    t = Tables(spark, sf001)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+
+    def run():
+        requests.RequestStream(conversations.dedupe_messages(t.messages), query.plans_at(t)).run(
+            read_table_stream(spark, str(src), "assistant_requests"), out, ckpt)
+
+    run()
+    pq.write_table(second, str(src / "assistant_requests.parquet" / "part-2.parquet"))
+    run()
+    got, batch = read_results(spark, out, requests.ACCOUNTING_RESULT), query.classify_requests(spark, sf001)
+    assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
+
+
 def test_redaction_stream_drops_copies_across_batches(spark, sf001, tmp_path):
     src = tmp_path / "src"
     src.mkdir()
