@@ -24,8 +24,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, table_dir: str) ->
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Drop the lines that ten or more documents share, in all of them."""
-    return repeated_lines.drop_common_lines(docs, min_docs=10)
+    """Drop the lines that ten or more documents share, but for their first occurrence: of equal documents, one keeps its text."""
+    return repeated_lines.drop_common_lines(docs, min_docs=10, keep_first=True)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:

@@ -138,6 +138,9 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     return joined.select(F.col("doc").withField("text", F.when(loses, cut).otherwise(F.col("doc.text"))).alias("doc"), "lines")
 
 
-def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1) -> DataFrame:
-    """The documents, all columns and rows, without the lines that ``min_docs`` or more of them share."""
-    return apply_bitmaps(docs, keep_bitmaps(docs, min_docs, min_chars).filter("n_dropped > 0")).select("doc.*")
+def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, keep_first: bool = False) -> DataFrame:
+    """The documents, all columns and rows, without the lines that ``min_docs`` or more of them share.
+
+    With ``keep_first`` each such line stays where it occurs first.
+    """
+    return apply_bitmaps(docs, keep_bitmaps(docs, min_docs, min_chars, keep_first).filter("n_dropped > 0")).select("doc.*")

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from meterflow.llm import exact_copies, near_copies, repeated_lines, repeated_passages
 from meterflow.llm.components import connected_components
 
@@ -150,6 +151,15 @@ def test_shared_lines(spark):
     assert sum(r.n_dropped for r in first.collect()) == sum(keep.count(False) for i, keep, _ in want[:-1]) - 2
 
 
+def test_one_of_many_equal_documents_keeps_its_text(spark):
+    text = "first line\nsecond line"
+    docs = corpus(spark, [(i, text) for i in range(12)] + [(20, "another text")])
+    lines = corpus_pipeline.drop_shared_lines(spark, docs, "")
+    assert {r.doc_id: r.text for r in lines.collect() if r.text} == {0: text, 20: "another text"}
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, lines, "")
+    assert sorted(r.text for r in kept.collect() if r.text) == ["another text", text]
+
+
 def brute_passages(texts, length):
     data = [(i, (t or "").encode()) for i, t in texts]
     seen = Counter(d[at:at + length] for _, d in data for at in range(len(d) - length + 1))
