@@ -45,7 +45,8 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     start that picks it, the hash of its 32 bytes, and a hash of all bytes
     that those windows cover. Of equal hashes in a window, the first counts.
     """
-    if len(data) < length:
+    sizes = np.maximum(np.diff(offsets) - length + 1, 0)
+    if not sizes.any():
         return tuple(np.zeros(0, dtype=t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
     grams = gram_hashes(data)
     lowest = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
@@ -54,7 +55,6 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
         lowest, reach = np.minimum(lowest[:-reach], lowest[reach:]), reach * 2
     if wide > reach:
         lowest = np.minimum(lowest[:reach - wide], lowest[wide - reach:])
-    sizes = np.maximum(np.diff(offsets) - length + 1, 0)
     starts = ranges(offsets[:-1], sizes)
     picked = (lowest[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     new = np.ones(len(picked), dtype=bool)

@@ -183,6 +183,12 @@ def test_repeated_passages(spark, length):
     assert sorted(tuple(r)[:5] for r in got.collect()) == sorted(brute_passages(texts, length))
 
 
+def test_short_texts_have_no_repeated_passages(spark):
+    texts = [(i, "short text " * 9) for i in range(40)]
+    got = repeated_passages.remove_repeated_passages(corpus(spark, texts))
+    assert sorted(tuple(r)[:5] for r in got.collect()) == sorted(brute_passages(texts, 200))
+
+
 def test_prefix_intervals_of_a_small_suffix_array():
     # banana: a, ana, anana, banana, na, nana
     assert sorted(map(tuple, repeated_passages.prefix_intervals(np.array([0, 1, 3, 0, 0, 2])).tolist())) == [(0, 2, 1), (1, 2, 3), (4, 5, 2)]
