@@ -7,6 +7,11 @@ document's processes stop once no later arrival could claim any register. Two
 documents agree in a register with a probability equal to their probability
 Jaccard similarity. Bands of registers find candidates, and the similarity of
 each candidate pair is then computed exactly from the texts.
+
+Documents that share a band's values lie in one bucket. All members are first
+compared with the bucket's best connected document, its hub. Where a bucket
+still holds several groups after that, the members of different groups are
+compared with each other, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -27,6 +32,8 @@ WORDS = 5
 #: 25 bands of 5 registers miss a pair of similarity 0.8 once in 20,000 times.
 BANDS, BAND_REGISTERS = 25, 5
 REGISTERS = BANDS * BAND_REGISTERS
+#: Most documents and words on each side of a block, but for one document that is longer itself.
+BLOCK_ROWS, BLOCK_WORDS = 512, 1 << 20
 
 
 def shingles(words: np.ndarray, row: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -100,7 +107,8 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([
             part["doc_id"], pa.array(keys, pa.binary()),
             pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * BANDS, bands.reshape(-1).view(np.int64)),
-        ], ["doc_id", "words", "bands"])
+            pa.array(np.bincount(row, minlength=rows)),
+        ], ["doc_id", "words", "bands", "size"])
 
 
 def _verified(least: float):
@@ -123,23 +131,116 @@ def _verified(least: float):
     return run
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) worth comparing, from distinct texts with their bands.
+def _shared_buckets(texts: DataFrame) -> DataFrame:
+    """The buckets (doc_id, size, bucket, n) that hold n > 1 distinct texts."""
+    members = texts.select("doc_id", "size", F.explode("bands").alias("bucket"))
+    full = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
+    return spread_join(members, full, "bucket")
+
+
+def _hub_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each bucket's members with its hub, the document with the fullest buckets over all bands.
 
-    In each bucket, every member is paired with the bucket's hub: the
-    document with the fullest buckets over all bands. An original shares more
-    bands with its altered copies than they share among themselves, so it
-    becomes the hub. Pairs grow with the members, not with their square.
+    An original shares more bands with its altered copies than they share
+    among themselves, so it becomes the hub. Pairs grow with the members, not
+    with their square.
     """
-    members = texts.select("doc_id", F.explode("bands").alias("bucket"))
-    full = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
-    shared = materialize(spread_join(members, full, "bucket"))
     ranked = shared.join(shared.groupBy("doc_id").agg(F.sum("n").alias("fame")), "doc_id")
     hubs = ranked.groupBy("bucket").agg(F.max(F.struct("fame", "doc_id"))["doc_id"].alias("hub"))
     return (spread_join(shared, hubs, "bucket").filter("doc_id <> hub")
             .select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct())
 
 
+def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in text_slices(batches):
+        row, value, weight = shingles(*word_hashes(*joined_bytes(part["text"])), part.num_rows)
+        ends = pa.array(np.searchsorted(row, np.arange(part.num_rows + 1)).astype(np.int32))
+        yield pa.RecordBatch.from_arrays([
+            part["doc_id"], pa.ListArray.from_arrays(ends, pa.array(value.view(np.int64))),
+            pa.ListArray.from_arrays(ends, pa.array(weight.astype(np.int32)))], ["doc_id", "shingles", "weights"])
+
+
+def most_alike(left: list[tuple[np.ndarray, np.ndarray]], right: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """An upper bound of the similarity of each left set with each right one; exact where all weights are 1.
+
+    With A and B the total weights and a and b the weights of the shared
+    elements in either set, it is 1 / (A / a + B / b - 1).
+    """
+    def entries(sets: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return (np.repeat(np.arange(len(sets)), [len(v) for v, _ in sets]), np.concatenate([v for v, _ in sets]),
+                np.concatenate([w for _, w in sets]).astype(np.float64))
+
+    (row_a, value_a, weight_a), (row_b, value_b, weight_b) = entries(left), entries(right)
+    both = np.intersect1d(value_a, value_b)
+    in_a, in_b = np.zeros((len(left), len(right))), np.zeros((len(left), len(right)))
+    for at in range(0, len(both), 4096):
+        some = both[at:at + 4096]
+
+        def table(row: np.ndarray, value: np.ndarray, weight: np.ndarray, rows: int) -> np.ndarray:
+            place = np.minimum(np.searchsorted(some, value), len(some) - 1)
+            hit = some[place] == value
+            out = np.zeros((rows, len(some)))
+            out[row[hit], place[hit]] = weight[hit]
+            return out
+
+        a, b = table(row_a, value_a, weight_a, len(left)), table(row_b, value_b, weight_b, len(right))
+        in_a += a @ (b > 0).T.astype(np.float64)
+        in_b += (a > 0).astype(np.float64) @ b.T
+    all_a, all_b = np.bincount(row_a, weight_a, len(left)), np.bincount(row_b, weight_b, len(right))
+    shared = in_a > 0
+    return np.where(shared, 1 / (all_a[:, None] / np.where(shared, in_a, 1) + all_b / np.where(shared, in_b, 1) - 1), 0)
+
+
+def _links_of_block(least: float):
+    def run(table: pa.Table) -> pa.Table:
+        """Links between the groups of a block's two sides, as many as it takes to join what belongs together."""
+        table = table.combine_chunks()
+        ids, side = table["doc_id"].to_numpy(), table["side"].to_numpy()
+        group = np.unique(table["component"].to_numpy(), return_inverse=True)[1]
+        left, right = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
+        found = []
+        if len(left) and len(right):
+            sets = [(v.values.to_numpy().view(np.uint64), w.values.to_numpy()) for v, w in zip(table["shingles"], table["weights"])]
+            near = most_alike([sets[i] for i in left], [sets[i] for i in right]) >= least - 1e-9
+            a, b = np.nonzero(near & (group[left][:, None] != group[right]))
+            for i, j in zip(left[a].tolist(), right[b].tolist()):
+                if group[i] != group[j] and probability_jaccard(sets[i], sets[j]) >= least:
+                    found.append((ids[i], ids[j]))
+                    group[group == group[j]] = group[i]
+        a, b = zip(*found) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return run
+
+
+def _links_between_groups(shared: DataFrame, docs: DataFrame, groups: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) between documents that share a bucket but no group yet.
+
+    Members of a bucket's largest group are compared only with those outside
+    it. Buckets of two are settled, as one of them is the hub.
+    """
+    members = (shared.filter("n > 2").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+               .select("doc_id", "size", "bucket", F.coalesce("component", "doc_id").alias("component")))
+    sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.sum("size").alias("words"))
+    blocks = lambda n, words: F.ceil(F.greatest(n / BLOCK_ROWS, words / BLOCK_WORDS)).cast("int")
+    several = (sizes.groupBy("bucket").agg(F.max(F.struct("n", "component", "words")).alias("top"), F.sum("n").alias("n"),
+                                           F.sum("words").alias("words"), F.count("*").alias("groups")).filter("groups > 1")
+               .select("bucket", F.col("top.component").alias("largest"), blocks(F.col("top.n"), F.col("top.words")).alias("inner"),
+                       blocks(F.col("n") - F.col("top.n"), F.col("words") - F.col("top.words")).alias("outer")))
+    deal = F.xxhash64("doc_id", "bucket")
+    members = materialize(spread_join(members, several, "bucket").withColumn("block", F.when(
+        F.col("component") != F.col("largest"), F.pmod(deal, "outer")).otherwise(F.col("outer") + F.pmod(deal, "inner")).cast("int")))
+    # Blocks below ``outer`` hold the members outside the largest group. Each is compared with itself and all later blocks.
+    one = members.filter("block < outer").select("doc_id", "component", "bucket", F.lit(0).alias("side"), F.col("block").alias("first"),
+                                                 F.explode(F.sequence("block", F.expr("outer + inner - 1"))).alias("second"))
+    other = members.select("doc_id", "component", "bucket", F.lit(1).alias("side"),
+                           F.explode(F.sequence(F.lit(0), F.expr("least(block, outer - 1)"))).alias("first"), F.col("block").alias("second"))
+    sets = doc_texts(docs).join(members.select("doc_id").distinct(), "doc_id").select("doc_id", "text").mapInArrow(
+        _shingled, "doc_id long, shingles array<bigint>, weights array<int>")
+    return materialize(one.unionByName(other).join(sets, "doc_id").groupBy("bucket", "first", "second")
+                       .applyInArrow(_links_of_block(least), "a long, b long"))
+
+
 def find_near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """Group documents whose similarity is at least ``least``, directly or over others.
 
@@ -150,10 +251,11 @@ def find_near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
     a doc_id share a group; rows without one join the group of their text
     and are kept only if no other row has that text.
     """
-    rows = materialize(doc_texts(docs).mapInArrow(_signed, "doc_id long, words binary, bands array<bigint>"))
+    rows = materialize(doc_texts(docs).mapInArrow(_signed, "doc_id long, words binary, bands array<bigint>, size long"))
     texts = rows.filter("words IS NOT NULL AND doc_id IS NOT NULL").groupBy("words").agg(
-        F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands"))
-    pairs = _candidates(texts)
+        F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands"), F.any_value("size").alias("size"))
+    shared = materialize(_shared_buckets(texts))
+    pairs = _hub_pairs(shared)
     whole = doc_texts(docs)
     compared = (pairs.join(whole.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
                 .join(whole.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
@@ -161,6 +263,8 @@ def find_near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
     same = rows.filter("words IS NOT NULL").groupBy("words").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
     copies = spread_join(rows.select("doc_id", "words"), same, "words", "left").select("doc_id", F.coalesce("first", "doc_id").alias("first"))
     groups = connected_components(links.unionByName(copies.filter("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))))
+    more = _links_between_groups(shared, docs, groups, least)
+    groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
     return (spread_join(copies, groups.withColumnRenamed("node", "first"), "first", "left")
             .select("doc_id", F.coalesce("component", "first").alias("group_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("group_id"))))

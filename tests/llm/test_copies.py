@@ -105,6 +105,28 @@ def test_links_between_copies_that_their_hub_does_not_reach(spark):
     assert got == group and len(set(group.values())) == 14
 
 
+def test_two_near_copies_among_many_pages_that_neither_is_like(spark):
+    """All texts of a family share 175 shingles; two of them have 21 more each, the other 40 share 2 more and have 21 of their own."""
+    rng = random.Random(6)
+    texts, want = [], {}
+    for family in range(4):
+        common, extra = prose(rng, 179), prose(rng, 2)
+        for k in range(42):
+            want[len(texts)] = family * 42 + (2 if k > 1 else 0)
+            texts.append((len(texts), f"{common} {extra if k > 1 else ''} {prose(rng, 21)}"))
+    got = {r.doc_id: r.group_id for r in near_copies.find_near_copies(corpus(spark, texts)).collect()}
+    assert got == want
+
+
+def test_upper_bound_of_similarity():
+    rng = np.random.default_rng(7)
+    for most in (1, 5):
+        sets = [(np.sort(rng.choice(40, 25, replace=False)).astype(np.uint64), rng.integers(1, most + 1, 25)) for _ in range(12)]
+        exact = np.array([[near_copies.probability_jaccard(a, b) for b in sets[5:]] for a in sets[:5]])
+        bound = near_copies.most_alike(sets[:5], sets[5:])
+        assert (bound >= exact - 1e-12).all() and (most > 1 or np.allclose(bound, exact))
+
+
 def test_exact_similarity_of_weighted_sets():
     rng = np.random.default_rng(3)
     for _ in range(20):
