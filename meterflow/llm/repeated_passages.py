@@ -9,6 +9,9 @@ builds an enhanced suffix array of the text from the anchor on, scans it with
 a stack for the tree of common-prefix intervals, and tests each interval for
 how far its members also agree to the left. That yields all occurrences of
 every maximal repeat, not just neighbours in the array.
+
+A common phrase is an anchor with different surroundings in very many texts.
+No task could hold them all, so their windows are counted by hash instead.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.common import BYTE_VALUES, doc_texts, joined_bytes, mixed, ranges, text_slices
+from meterflow.llm.common import BYTE_VALUES, doc_texts, joined_bytes, mixed, ranges, spread_join, text_slices
 from meterflow.session import materialize
 
 GRAM = 32
@@ -38,6 +41,14 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
     return mixed(value)
 
 
+def span_hashes(data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """A hash of the bytes of each span, wherever it lies."""
+    powers = np.cumprod(np.full(len(data), BASE), dtype=np.uint64)
+    sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(BYTE_VALUES[data] * powers, dtype=np.uint64)))
+    back = np.cumprod(np.full(len(data), INVERSE), dtype=np.uint64)
+    return (sums[stop] - sums[start]) * back[start]
+
+
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Anchors of all windows of ``length`` bytes inside rows.
 
@@ -61,10 +72,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     new[1:] = (picked[1:] != picked[:-1]) | (starts[1:] != starts[:-1] + 1)
     at = np.flatnonzero(new)
     first, last, place = starts[at], starts[np.append(at[1:], len(starts)) - 1], picked[at]
-    powers = np.cumprod(np.full(len(data), BASE), dtype=np.uint64)
-    sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(BYTE_VALUES[data] * powers, dtype=np.uint64)))
-    back = np.cumprod(np.full(len(data), INVERSE), dtype=np.uint64)
-    around = (sums[last + length] - sums[first]) * back[first]
+    around = span_hashes(data, first, last + length)
     return place, first, last, grams[place], mixed(around ^ mixed(((place - first) * 65_536 + last - first).astype(np.uint64)))
 
 
@@ -128,6 +136,35 @@ def _classify(length: int):
     return run
 
 
+def _windows(length: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The hash of every window that picks one of the text's ``spots``."""
+        for part in text_slices(batches, max_bytes=1 << 20):
+            data, offsets = joined_bytes(part["text"])
+            spots = part["spots"].flatten()
+            row = np.repeat(np.arange(part.num_rows), part["spots"].value_lengths().to_numpy())
+            first, last = (spots.field(c).to_numpy().astype(np.int64) for c in ("first", "last"))
+            start, row = ranges(offsets[row] + first, last - first + 1), np.repeat(row, last - first + 1)
+            window = mixed(span_hashes(data, start, start + length)).view(np.int64)
+            for at in range(0, len(start), 50_000):
+                cut = slice(at, at + 50_000)
+                yield pa.RecordBatch.from_arrays([part["row_key"].take(pa.array(row[cut])), pa.array((start[cut] - offsets[row[cut]]).astype(np.int32)),
+                                                  pa.array(window[cut])], ["row_key", "start", "window"])
+
+    return run
+
+
+def _common_anchor_spans(keyed: DataFrame, common: DataFrame, length: int) -> DataFrame:
+    """Spans (row_key, start, stop) of the windows around ``common`` anchors that recur. Equal windows pick equal anchors, so none is missed."""
+    spots = common.groupBy("row_key").agg(F.collect_set(F.struct("first", "last")).alias("spots"))
+    windows = materialize(keyed.join(spots, "row_key").select("row_key", "text", "spots").mapInArrow(
+        _windows(length), "row_key long, start int, window long"))
+    again = windows.groupBy("window").agg(F.count("*").alias("n")).filter("n > 1").select("window")
+    # An anchor that stands for others recurs with all around it.
+    whole = common.filter("n > 1").select("row_key", F.col("first").alias("start"), (F.col("last") + length).alias("stop"))
+    return spread_join(windows, again, "window").select("row_key", "start", (F.col("start") + length).alias("stop")).unionByName(whole)
+
+
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The text to the left of each needed anchor, read backwards, and the text from the anchor on."""
     for part in text_slices(batches, max_bytes=2 << 20):
@@ -282,7 +319,7 @@ def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                                          ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept", "spans"])
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, length: int = 200, most_anchors: int = 10_000) -> DataFrame:
     """Remove every byte that lies in a string of ``length`` bytes which also starts anywhere else.
 
     The other place may be in the same document, and the two may overlap.
@@ -291,19 +328,28 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     (maximal removed runs), kept_sha256, kept (the remaining bytes, which may
     cut a character) and spans. NULL texts are empty. Repeated rows are
     separate texts that repeat each other.
+
+    A task compares at most ``most_anchors`` surroundings of one anchor; those
+    of more common anchors are settled by counts. Results don't depend on it.
     """
     if length < 2 * GRAM:
         raise ValueError(f"passages must have {2 * GRAM} bytes or more")
     keyed = doc_texts(docs).select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", "text")
-    found = keyed.select("row_key", "text").mapInArrow(
-        _find_anchors(length), "deal long, n long, gram long, around long, row_key long, place int, first int, last int")
+    found = materialize(keyed.select("row_key", "text").mapInArrow(
+        _find_anchors(length), "deal long, n long, gram long, around long, row_key long, place int, first int, last int"))
+    hot = materialize(found.filter("n > 0").groupBy("deal").agg(F.count("*").alias("anchors")).filter(F.col("anchors") > most_anchors).select("deal"))
+    by_count = None
+    if not hot.isEmpty():
+        by_count = _common_anchor_spans(keyed, found.filter("n > 0").join(F.broadcast(hot), "deal"), length)
+        found = found.join(F.broadcast(hot), "deal", "left_anti")
     classified = materialize(found.repartition("deal").mapInArrow(
         _classify(length), "gram long, row_key long, place int, start int, stop int, settled boolean, needed boolean"))
     spots = classified.filter("needed").groupBy("row_key").agg(F.collect_list(F.struct("gram", "place", "start", "stop")).alias("spots"))
     around = keyed.join(spots, "row_key").mapInArrow(_surroundings, "gram long, row_key long, place int, left binary, right binary")
     partial = (around.repartition("gram").sortWithinPartitions("gram")
                .mapInArrow(_compare(length), "row_key long, start int, stop int"))
-    spans = (classified.filter("settled").select("row_key", "start", "stop").unionByName(partial)
+    every = classified.filter("settled").select("row_key", "start", "stop").unionByName(partial)
+    spans = ((every if by_count is None else every.unionByName(by_count))
              .groupBy("row_key").agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
     return keyed.join(spans, "row_key", "left").select("doc_id", "text", "spans").mapInArrow(
         _without_spans, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary, "

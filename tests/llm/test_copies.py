@@ -193,18 +193,39 @@ def brute_passages(texts, length):
         yield i, len(d), int(gone.sum()), int((np.diff(gone.astype(int), prepend=0) == 1).sum()), hashlib.sha256(kept).hexdigest()
 
 
-@pytest.mark.parametrize("length", [64, 200])
-def test_repeated_passages(spark, length):
+@pytest.mark.parametrize("length, most_anchors", [(64, 10_000), (200, 10_000), (64, 2), (200, 1)])
+def test_repeated_passages(spark, length, most_anchors):
     rng = random.Random(length)
     passages = [prose(rng, n) for n in (10, 15, 33, 40, 80, 300)]
     texts = [(i, " ".join(rng.choice([p[rng.randrange(30):len(p) - rng.randrange(30)] for p in passages] + [prose(rng, rng.randint(1, 60))])
                           for _ in range(rng.randint(1, 6)))) for i in range(60)]
     texts += [(60, None), (61, ""), (62, "z" * (length + 1)), (63, "ab" * length), (64, "é" * length), (65, "é" * length), (66, "q" * length),
               (67, passages[-1]), (67, passages[-1]), (68, "\x00" * 90 + passages[3]), (69, "\x00" * 95 + passages[3])]
-    got = repeated_passages.remove_repeated_passages(corpus(spark, texts), length)
+    got = repeated_passages.remove_repeated_passages(corpus(spark, texts), length, most_anchors)
     assert sorted(tuple(r)[:5] for r in got.collect()) == sorted(brute_passages(texts, length))
 
 
+def test_surroundings_of_a_common_phrase_are_not_gathered(spark, monkeypatch):
+    """A phrase stands in 60 texts that differ around it, but for two. No task may compare more than 5 of its surroundings."""
+    def counted(length, compare=repeated_passages._compare):
+        inner = compare(length)
+
+        def run(batches):
+            read = list(batches)
+            most = max(Counter(x for batch in read for x in batch["gram"].to_pylist()).values(), default=0)
+            assert most <= 5, f"{most} surroundings"
+            yield from inner(iter(read))
+
+        return run
+
+    monkeypatch.setattr(repeated_passages, "_compare", counted)
+    rng = random.Random(8)
+    phrase, same = prose(rng, 12), prose(rng, 40)
+    texts = [(i, f"{prose(rng, 40)} {phrase} {same if i < 2 else prose(rng, 40)}") for i in range(60)]
+    got = sorted(tuple(r)[:5] for r in repeated_passages.remove_repeated_passages(corpus(spark, texts), 200, 5).collect())
+    assert got == sorted(brute_passages(texts, 200)) and sum(r[2] > 0 for r in got) == 2
+
+
 def test_short_texts_have_no_repeated_passages(spark):
     texts = [(i, "short text " * 9) for i in range(40)]
     got = repeated_passages.remove_repeated_passages(corpus(spark, texts))
