@@ -86,13 +86,16 @@ def _compare(keys: tuple, table: pa.Table, least_cosine: float) -> pa.Table:
 
     A member counts every link. A visitor counts a link only in a ball, and
     only if it has no ball itself; elsewhere it counts as a member. One link
-    per row to its component's first row keeps the components.
+    per row to its component's first row keeps the components. Rows without a
+    vec_id are in none.
     """
     table = table.combine_chunks()
     ids, member, in_ball, of_ball = (table[c].to_numpy() for c in ("row", "member", "in_ball", "ball_cell"))
     vectors = _matrix(table["vector"].combine_chunks())
     left, right = np.flatnonzero(member & (table["side"].to_numpy() == 0)), np.flatnonzero(table["side"].to_numpy() == 1)
     counts, groups = np.zeros(len(ids), dtype=np.int64), Groups(len(ids))
+    names = table["vec_id"].combine_chunks()
+    named = names.is_valid().to_numpy(zero_copy_only=False)
     for at in range(0, len(left), 512):
         some = left[at:at + 512]
         linked = vectors[some] @ vectors[right].T >= least_cosine
@@ -103,9 +106,9 @@ def _compare(keys: tuple, table: pa.Table, least_cosine: float) -> pa.Table:
         counts += np.bincount(a, minlength=len(ids))
         counted_here = of_ball[b] & ~in_ball[b]
         counts += np.bincount(b[counted_here], minlength=len(ids))
-        groups.join(a, b)
+        both = named[a] & named[b]
+        groups.join(a[both], b[both])
     found = np.flatnonzero((counts > 0) | (groups.parent != np.arange(len(ids))))
-    names = table["vec_id"].combine_chunks()
     return pa.table({"row": pa.array(ids[found]), "n": pa.array(counts[found]), "a": names.take(pa.array(found)),
                      "b": names.take(pa.array(groups.parent[found]))})
 

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import math
 import os
 import random
 import zlib
@@ -177,6 +178,14 @@ def test_embedding_links_match_all_pairs(spark, pivots, cell):
     assert len(got) == len(rows) and {r.vec_id: tuple(r)[1:] for r in got} == want
 
 
+def test_a_vector_without_an_id_between_two_linked_ones(spark):
+    """Angles of 0, 9 and 18 degrees: each links with the others, and the one without an id comes first."""
+    rows = [(None, [math.cos(0.157), math.sin(0.157)]), (1, [1.0, 0.0]), (2, [math.cos(0.314), math.sin(0.314)])]
+    rows += [(10 + i, [math.cos(x), math.sin(x)]) for i, x in enumerate((2.0, 4.0))]
+    got = embedding_links.link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1), 0.95, pivots=1)
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got.collect()} == {None: (2, None), 1: (2, 1), 2: (2, 1), 10: (0, 10), 11: (0, 11)}
+
+
 @pytest.mark.parametrize("operator", [
     lambda d: shards.assign_shards(d, 24), lambda d: source_mix.mix_sources(d.withColumn("source", F.lit("s"))),
     lambda d: byte_pairs.token_digests(d, RANKS), lambda d: token_files.store_tokens(d, RANKS.replace(".tiktoken", ".json")),
