@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -113,37 +114,11 @@ def _compare(keys: tuple, table: pa.Table, least_cosine: float) -> pa.Table:
                      "b": names.take(pa.array(groups.parent[found]))})
 
 
-def link_embeddings(embeddings: DataFrame, least_cosine: float = 0.95, pivots: int = 256, rows_per_cell: int = 8192) -> DataFrame:
-    """Find all pairs of vectors with a cosine of at least ``least_cosine`` and group what they connect.
-
-    Returns one row per input row: vec_id, n_links (other vectors linked
-    directly), component_id (smallest vec_id reachable by links) and kept
-    (whether that is the row's own). NULL, empty and zero vectors, vectors
-    with a NULL or non-finite component and vectors whose length differs from
-    the most common one link with nothing. Rows that share a vec_id are
-    compared like any others and share a component. Rows without a vec_id
-    count as links but belong to no component.
-
-    ``pivots`` vectors, chosen by hash, are sent to every task; more of them
-    catch smaller groups in balls. Results don't depend on them.
-    """
+def _links_of_length(usable_rows: DataFrame, total: int, least_cosine: float, pivots: int, rows_per_cell: int) -> DataFrame:
+    """Links among ``total`` unit vectors of one length: row, number of links, and a link (a, b) that keeps the components."""
     reach = math.sqrt(2 - 2 * least_cosine)
-    value = F.transform("embedding", lambda x: x.cast("double"))
-    size = F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)
-    usable = F.coalesce((F.size("v") > 0) & ~F.exists("v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))), F.lit(False))
-    rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), value.alias("v"))
-    # Dividing by the largest component first keeps very large and very small vectors in range.
-    largest = F.array_max(F.transform("v", lambda x: F.abs(x)))
-    scaled = F.when(usable & (largest > 0), F.transform("v", lambda x: x / F.col("largest")))
-    rows = (rows.withColumn("largest", largest).withColumn("v", scaled).withColumn("length", F.sqrt(size))
-            .select(F.monotonically_increasing_id().alias("row"), "vec_id", F.transform("v", lambda x: x / F.col("length")).alias("vector")))
-    rows = materialize(rows)
-    dims = rows.filter("vector IS NOT NULL").groupBy(F.size("vector").alias("d")).count().orderBy(F.desc("count"), "d").first()
-    if dims is None:
-        return _result(rows, None, None)
-    usable_rows = rows.filter(F.size("vector") == dims.d)
     chosen = usable_rows.orderBy(F.xxhash64("vector"), "row").select("vector").limit(pivots).collect()
-    routes = Routes(np.unique(np.array([r.vector for r in chosen]), axis=0), max(1, dims["count"] // rows_per_cell), reach)
+    routes = Routes(np.unique(np.array([r.vector for r in chosen]), axis=0), max(1, total // rows_per_cell), reach)
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, tuple]]:
         for batch in batches:
@@ -202,7 +177,38 @@ def link_embeddings(embeddings: DataFrame, least_cosine: float = 0.95, pivots: i
     ball_rows = materialize(usable_rows.mapInArrow(in_balls, "row long, vec_id long, ball long"))
     ball_sizes = ball_rows.groupBy("ball").agg((F.count("*") - 1).alias("n"), F.min("vec_id").alias("b"))
     together = ball_rows.join(F.broadcast(ball_sizes), "ball").select("row", "n", F.col("vec_id").alias("a"), "b")
-    every = found.unionByName(together)
+    return found.unionByName(together)
+
+
+def link_embeddings(embeddings: DataFrame, least_cosine: float = 0.95, pivots: int = 256, rows_per_cell: int = 8192) -> DataFrame:
+    """Find all pairs of vectors with a cosine of at least ``least_cosine`` and group what they connect.
+
+    Returns one row per input row: vec_id, n_links (other vectors linked
+    directly), component_id (smallest vec_id reachable by links) and kept
+    (whether that is the row's own). NULL, empty and zero vectors and vectors
+    with a NULL or non-finite component link with nothing. Vectors link only
+    with others of their length. Rows that share a vec_id are
+    compared like any others and share a component. Rows without a vec_id
+    count as links but belong to no component.
+
+    ``pivots`` vectors, chosen by hash, are sent to every task; more of them
+    catch smaller groups in balls. Results don't depend on them.
+    """
+    value = F.transform("embedding", lambda x: x.cast("double"))
+    size = F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)
+    usable = F.coalesce((F.size("v") > 0) & ~F.exists("v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))), F.lit(False))
+    rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), value.alias("v"))
+    # Dividing by the largest component first keeps very large and very small vectors in range.
+    largest = F.array_max(F.transform("v", lambda x: F.abs(x)))
+    scaled = F.when(usable & (largest > 0), F.transform("v", lambda x: x / F.col("largest")))
+    rows = (rows.withColumn("largest", largest).withColumn("v", scaled).withColumn("length", F.sqrt(size))
+            .select(F.monotonically_increasing_id().alias("row"), "vec_id", F.transform("v", lambda x: x / F.col("length")).alias("vector")))
+    rows = materialize(rows)
+    lengths = rows.filter("vector IS NOT NULL").groupBy(F.size("vector").alias("d")).agg(F.count("*").alias("n")).filter("n > 1").collect()
+    if not lengths:
+        return _result(rows, None, None)
+    every = reduce(DataFrame.unionByName, [
+        _links_of_length(rows.filter(F.size("vector") == d), n, least_cosine, pivots, rows_per_cell) for d, n in sorted(lengths)])
     links = every.groupBy("row").agg(F.sum("n").alias("n_links"))
     return _result(rows, links, connected_components(every.filter("a IS NOT NULL AND b IS NOT NULL").select("a", "b")))
 

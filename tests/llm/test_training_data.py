@@ -186,6 +186,12 @@ def test_a_vector_without_an_id_between_two_linked_ones(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in got.collect()} == {None: (2, None), 1: (2, 1), 2: (2, 1), 10: (0, 10), 11: (0, 11)}
 
 
+def test_vectors_of_each_length_are_linked(spark):
+    rows = [(i, [1.0, 2.0, 3.0]) for i in range(3)] + [(i, [1.0, 2.0]) for i in (5, 6)] + [(7, [2.0])]
+    got = embedding_links.link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got.collect()} == {0: (2, 0), 1: (2, 0), 2: (2, 0), 5: (1, 5), 6: (1, 5), 7: (0, 7)}
+
+
 @pytest.mark.parametrize("operator", [
     lambda d: shards.assign_shards(d, 24), lambda d: source_mix.mix_sources(d.withColumn("source", F.lit("s"))),
     lambda d: byte_pairs.token_digests(d, RANKS), lambda d: token_files.store_tokens(d, RANKS.replace(".tiktoken", ".json")),
