@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.llm import (byte_pairs, embedding_links, exact_copies, near_copies, quality_model, repeated_lines,
-                           repeated_passages, shards, source_mix, token_files)
+                           repeated_passages, shards, source_mix, token_alignment, token_counts, token_files)
 from meterflow.sources.tables import table_path
 
 
@@ -75,3 +75,15 @@ def repeated_passage_removal(spark: SparkSession, table_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, table_dir: str) -> DataFrame:
     """Which documents are near copies (five-word shingles, similarity of 0.8 or more), and which one of each group stays."""
     return near_copies.find_near_copies(_table(spark, table_dir, "documents"), 0.8)
+
+
+def token_counts_per_document(spark: SparkSession, table_dir: str, tokenizer_dir: str | None = None,
+                              cache_path: str | None = None) -> DataFrame:
+    """How many tokens each document has, and which ones exceed a context of 1,024; counts come from the cache where it has them."""
+    return token_counts.count_tokens(_table(spark, table_dir, "documents"), _tokenizer_file("byte_bpe_50k.json", tokenizer_dir), cache_path)
+
+
+def tokenizer_alignment(spark: SparkSession, table_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary correspond on all documents."""
+    return token_alignment.align_tokenizers(_table(spark, table_dir, "documents"), _tokenizer_file("byte_bpe_50k.json", tokenizer_dir),
+                                            _tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
