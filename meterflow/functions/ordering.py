@@ -73,3 +73,8 @@ def position(df: DataFrame, keys: list[str], order: list[str], bucket: Column, o
 
 def day_bucket(ts: Column) -> Column:
     return F.to_date(ts)
+
+
+def id_block(number: Column, size: int = 10_000) -> Column:
+    """Blocks of an increasing id. Unlike days, they agree with the order of ids even where times run back."""
+    return F.floor(number / size)

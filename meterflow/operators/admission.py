@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.functions.ordering import day_bucket, position, prior_sum
+from meterflow.functions.ordering import id_block, position, prior_sum
 from meterflow.operators.subscriptions import limits_for, property_counts
 from meterflow.session import materialize
 
@@ -21,7 +21,7 @@ def tenant_insert_candidates(changes: DataFrame, client_only: bool = True) -> Da
     c = changes.where((F.col("table_name") == "tenants") & (F.col("op") == "insert"))
     if client_only:
         c = c.where(F.col("actor_role") == "authenticated")
-    return c.select("change_id", "ts", F.col("new_tenant.tenant_id").alias("tenant_id"),
+    return c.select("change_id", F.col("new_tenant.tenant_id").alias("tenant_id"),
                     F.col("new_tenant.user_id").alias("user_id"),
                     F.col("new_tenant.property_name").alias("property_name"),
                     F.col("new_tenant.move_out_date").alias("move_out_date"))
@@ -58,9 +58,8 @@ def _property_pass(c: DataFrame) -> DataFrame:
     """Property step: NULL and known names pass; new names take free slots by first appearance."""
     new = c.where(F.col("property_name").isNotNull() & ~F.col("known_name"))
     first = new.groupBy(F.col("user_id").alias("__r_owner"), F.col("property_name").alias("__r_name")).agg(
-        F.min("change_id").alias("__first"), F.min_by("ts", "change_id").alias("__first_ts"))
-    ranked = position(first, ["__r_owner"], ["__first"], day_bucket(F.col("__first_ts")), "__rank") \
-        .drop("__first_ts")
+        F.min("change_id").alias("__first"))
+    ranked = position(first, ["__r_owner"], ["__first"], id_block(F.col("__first")), "__rank")
     c = c.join(ranked, (c["user_id"].eqNullSafe(ranked["__r_owner"])) &
                (c["property_name"] == ranked["__r_name"]), "left")
     passes = (F.col("property_name").isNull() | F.col("known_name") |
@@ -70,7 +69,7 @@ def _property_pass(c: DataFrame) -> DataFrame:
 
 def _tenant_pass(c: DataFrame, eligible) -> DataFrame:
     active = eligible & F.col("move_out_date").isNull()
-    c = prior_sum(c, ["user_id"], ["change_id"], day_bucket(F.col("ts")), active, "__prior_active")
+    c = prior_sum(c, ["user_id"], ["change_id"], id_block(F.col("change_id")), active, "__prior_active")
     return c.withColumn("tenant_ok", eligible & (F.col("stored_active") + F.col("__prior_active") <
                                                  F.col("tenant_limit")))
 
