@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.operators import (accounts, admission, billing, context, conversations, policies, property_names,
-                                 reports, subscriptions)
+                                 reports, subscriptions, tenant_log)
 from meterflow.plans import queries as q
 from meterflow.plans.tables import Tables
 from meterflow.session import materialize, new_run_dir
@@ -246,6 +246,21 @@ def tenant_import_job_query(spark: SparkSession, table_dir: str) -> DataFrame:
     return tenant_import_job(spark, table_dir, new_run_dir(spark, "tenant_import_job")).read(spark, "import_results")
 
 
+def tenant_change_job(spark: SparkSession, table_dir: str, run_dir: str, as_of=q.AS_OF) -> JobResult:
+    """Replay all logged writes to tenants in order; write the table as it then stands and the refused writes with the reason."""
+    t = Tables(spark, table_dir)
+    res = JobResult()
+    _write(res, tenant_log.judge_tenant_writes(t.changes, t.tenants, q.plans_at(t, as_of)), run_dir, "judged_changes")
+    judged = res.read(spark, "judged_changes")
+    _write(res, tenant_log.tenants_after(t.tenants, judged), run_dir, "tenants")
+    _write(res, judged.where(F.col("refused_by").isNotNull()), run_dir, "refused_changes")
+    return res
+
+
+def tenant_change_job_query(spark: SparkSession, table_dir: str) -> DataFrame:
+    return tenant_change_job(spark, table_dir, new_run_dir(spark, "tenant_change_job")).read(spark, "tenants")
+
+
 # ----------------------------------------------------------------------------
 # settings
 
