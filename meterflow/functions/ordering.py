@@ -71,6 +71,25 @@ def position(df: DataFrame, keys: list[str], order: list[str], bucket: Column, o
     return prior_sum(df, keys, order, bucket, F.lit(1), out, inclusive=True)
 
 
+def carry_last(df: DataFrame, keys: list[str], order: list[str], bucket: Column, value: Column, out: str) -> DataFrame:
+    """Add column ``out``: the last non-NULL ``value`` up to and including each row, among rows of the same keys in ``order``.
+
+    Buckets are those of :func:`prior_sum`, and no task holds more than one of
+    them: a row without a value before it in its own bucket takes the last one
+    of an earlier bucket, from the small table of one row for each bucket. Keys
+    mustn't be NULL.
+    """
+    by = [*keys, "__bucket"]
+    stored = materialize(df.withColumn("__bucket", bucket).withColumn("__value", value))
+    last = stored.groupBy(*by).agg(F.max_by("__value", F.when(F.col("__value").isNotNull(), F.struct(*order))).alias("__last"))
+    earlier = Window.partitionBy(*keys).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = last.select(*by, F.last("__last", ignorenulls=True).over(earlier).alias("__before"))
+    inside = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    # An explicit shuffle, as an input dealt by the keys alone would keep a hot key in one task.
+    filled = stored.repartition(*by).withColumn("__inner", F.last("__value", ignorenulls=True).over(inside)).join(before, by, "left")
+    return filled.withColumn(out, F.coalesce("__inner", "__before")).drop("__bucket", "__value", "__inner", "__before")
+
+
 def day_bucket(ts: Column) -> Column:
     return F.to_date(ts)
 

@@ -1,8 +1,10 @@
 """Assistant context documents and the batch-inference request dataset.
 
-Context documents hold an owner's reports (totals, newest bills, tenant
-summary, monthly history) as lines of compact short-key JSON, in numbered
-parts of a fixed number of lines. Prompts get a short document of totals.
+Context documents answer an owner's usual questions: who owes money, who lives
+where, what a bill was for, and whether use is normal. They hold totals, newest
+bills, tenants and months as lines of compact JSON, in numbered parts of a fixed
+number of lines. A chat prompt gets the parts that stay short for any owner, and
+all lines of the tenants that its question names.
 """
 
 from __future__ import annotations
@@ -17,21 +19,8 @@ from meterflow.operators.conversations import valid_history_turn
 # Lines in one part of a context document.
 PART_ITEMS = 200
 
-# Fields of each section: short key in the document, column of the report.
-TENANT_KEYS = {"who": "name", "now": "status", "cnt": "bills", "sum": "billed", "got": "paid", "due": "outstanding",
-               "avg": "avg_units", "loc": "room", "last": "last_bill_date", "lst": "last_bill_status", "lam": "last_bill_amount"}
-BILL_KEYS = {"on": "bill_date", "who": "tenant_name", "kwh": "units", "sum": "amount", "got": "paid", "now": "status",
-             "pmp": "pump", "bnd": "slab", "txt": "notes"}
-MONTH_KEYS = {"mon": "ym", "who": "tenant", "sum": "billed", "got": "paid", "kwh": "units", "cnt": "count"}
-
-
-def _meaning(section: str, keys: dict[str, str]) -> str:
-    return f"{section}: " + ", ".join(f"{short} is {column.replace('_', ' ')}" for short, column in keys.items())
-
-
-# Every document starts with what its short keys mean.
-LEGEND = "\n".join(["How to read the rows below.", _meaning("Each tenant", TENANT_KEYS), _meaning("Each bill", BILL_KEYS),
-                    _meaning("Each month", MONTH_KEYS)])
+OPENING = ("Money is in rupees and use in units of electricity. What is open is what was billed and not yet paid; less than 0 was paid in advance. "
+           "A tenant who isn't here has moved out.")
 
 DEFAULT_PREAMBLE = "Help a landlord with questions on tenants, electricity use and money owed. Use only the figures given here."
 
@@ -42,8 +31,22 @@ def _json(c):
     return F.to_json(c, _JSON_OPTS)
 
 
-def _short(keys: dict[str, str]):
-    return F.struct(*[F.col(column).alias(short) for short, column in keys.items()])
+def _tenant_line() -> Column:
+    """Who it is and where, then what is owed and how it came about, then what is usual for them."""
+    return _json(F.struct(
+        F.col("name").alias("tenant"), "room", (F.col("status") == "active").alias("here"), F.col("outstanding").alias("open"),
+        F.struct("bills", "billed", "paid").alias("so_far"), F.col("avg_units").alias("usual_units"),
+        F.struct(F.col("last_bill_date").alias("date"), F.col("last_bill_amount").alias("amount"), F.col("last_bill_status").alias("state")).alias("last_bill")))
+
+
+def _bill_line() -> Column:
+    """What is to pay, and what it is for."""
+    return _json(F.struct(F.col("bill_date").alias("date"), F.col("tenant_name").alias("tenant"), "amount", (F.col("amount") - F.col("paid")).alias("open"),
+                          F.struct("units", F.col("slab").alias("by_bands"), F.col("pump").alias("shared_pump"), F.col("notes").alias("remark")).alias("for")))
+
+
+def _month_line(*who: Column) -> Column:
+    return _json(F.struct(F.col("ym").alias("month"), *who, "units", "billed", (F.col("billed") - F.col("paid")).alias("open")))
 
 
 def _items(df: DataFrame, section: int, text: Column, order: Column | None = None, item_id: Column | None = None) -> DataFrame:
@@ -83,10 +86,10 @@ def build_owner_context(stats: DataFrame, summary: DataFrame, recent: DataFrame,
     months = monthly.join(names, "tenant_id", "left").withColumn(
         "tenant", F.coalesce("__name", F.col("tenant_id").cast("string")))
     items = (_items(stats, 0, _totals(stats))
-             .unionByName(_items(recent, 1, _json(_short(BILL_KEYS)), item_id=F.col("rank")))
-             .unionByName(_items(summary, 2, _json(_short(TENANT_KEYS)), item_id=F.col("tenant_id")))
-             .unionByName(_items(months, 3, _json(_short(MONTH_KEYS)), F.col("ym"), F.col("tenant_id"))))
-    return in_parts(items, ["Totals", "Newest bills", "Tenants", "Month by month"], LEGEND, part_items)
+             .unionByName(_items(recent, 1, _bill_line(), item_id=F.col("rank")))
+             .unionByName(_items(summary, 2, _tenant_line(), item_id=F.col("tenant_id")))
+             .unionByName(_items(months, 3, _month_line(F.col("tenant")), F.col("ym"), F.col("tenant_id"))))
+    return in_parts(items, ["Totals", "Newest bills", "Tenants", "Month by month"], OPENING, part_items)
 
 
 def build_legacy_context(settings: DataFrame, tenants: DataFrame, bills: DataFrame, n_bills: int = 40,
@@ -103,23 +106,30 @@ def build_legacy_context(settings: DataFrame, tenants: DataFrame, bills: DataFra
     return in_parts(items, ["SETTINGS", "BILLS", "TENANTS"], part_items=part_items)
 
 
-def build_prompt_context(stats: DataFrame, recent: DataFrame, monthly: DataFrame, note_chars: int = 200) -> DataFrame:
-    """One short document per owner whose size doesn't grow with the number of tenants.
+def build_prompt_context(stats: DataFrame, summary: DataFrame, recent: DataFrame, monthly: DataFrame, most_open: int = 40) -> DataFrame:
+    """One document per owner that stays short for any number of tenants.
 
-    It holds the totals, each month's totals over all tenants, and the newest
-    bills with their notes cut to ``note_chars``.
+    It holds the totals, each month's totals over all tenants, the newest bills,
+    and the ``most_open`` tenants who owe most.
     """
-    months = monthly.groupBy("user_id", "ym").agg(
-        F.count("*").alias("tenants"), F.sum("billed").alias("billed"), F.sum("paid").alias("paid"), F.sum("units").alias("units"))
-    short = recent.withColumn("notes", F.substring("notes", 1, note_chars))
+    months = monthly.groupBy("user_id", "ym").agg(F.sum("billed").alias("billed"), F.sum("paid").alias("paid"), F.sum("units").alias("units"))
+    owing = Window.partitionBy("user_id").orderBy(F.col("outstanding").desc(), "tenant_id")
+    top = summary.withColumn("rank", F.row_number().over(owing)).where(F.col("rank") <= most_open)
     items = (_items(stats, 0, _totals(stats))
-             .unionByName(_items(months, 1, _json(F.struct("ym", "tenants", "billed", "paid", "units")), F.col("ym")))
-             .unionByName(_items(short, 2, _json(_short(BILL_KEYS)), item_id=F.col("rank"))))
+             .unionByName(_items(months, 1, _month_line(), F.col("ym")))
+             .unionByName(_items(recent, 2, _bill_line(), item_id=F.col("rank")))
+             .unionByName(_items(top, 3, _tenant_line(), item_id=F.col("rank"))))
     lines = items.groupBy("user_id").agg(
         F.sort_array(F.collect_list(F.struct("section", "order", "item_id", "text")))["text"].alias("lines"))
-    return lines.select("user_id", F.concat(
-        F.lit("Totals, then totals by month, then the newest bills.\n" + _meaning("Each bill", BILL_KEYS) + "\n"),
-        F.array_join("lines", "\n")).alias("context"))
+    return lines.select("user_id", F.concat(F.lit(OPENING + "\nTotals, then months, newest bills, and the tenants who owe most.\n"),
+                                            F.array_join("lines", "\n")).alias("context"))
+
+
+def tenant_notes(summary: DataFrame, monthly: DataFrame) -> DataFrame:
+    """All that the documents hold on each tenant, as one text: tenant_id, note."""
+    months = monthly.groupBy("tenant_id").agg(F.sort_array(F.collect_list(F.struct("ym", "user_id", _month_line().alias("text"))))["text"].alias("months"))
+    return summary.select("tenant_id", _tenant_line().alias("line")).join(months, "tenant_id", "left").select(
+        "tenant_id", F.concat_ws("\n", "line", "months").alias("note"))
 
 
 def request_history(requests: DataFrame, messages: DataFrame, turns: int = 20, chars: int = 2000) -> DataFrame:
@@ -144,26 +154,60 @@ def request_history(requests: DataFrame, messages: DataFrame, turns: int = 20, c
         "number", F.struct("role", "content").alias("said"))))["said"].alias("history"))
 
 
-def build_chat_requests(classified: DataFrame, messages: DataFrame, contexts: DataFrame,
+ASKED_HEADING = "\n\nTenants in the question\n"
+
+
+def _asked_notes(links: DataFrame, notes: DataFrame) -> DataFrame:
+    """Per request, the notes of the tenants that its question names: request_id, asked."""
+    named = links.where(F.col("by_name") | F.col("by_room")).select("request_id", "tenant_id")
+    return named.join(notes, "tenant_id").groupBy("request_id").agg(
+        F.array_join(F.sort_array(F.collect_list(F.struct("tenant_id", "note")))["note"], "\n").alias("asked"))
+
+
+def _reaching(classified: DataFrame) -> DataFrame:
+    """Requests that reach the model."""
+    return classified.where(F.col("outcome").isin("answered", "provider_failed"))
+
+
+def build_chat_requests(classified: DataFrame, messages: DataFrame, contexts: DataFrame, links: DataFrame, notes: DataFrame,
                         preamble: str = DEFAULT_PREAMBLE, temperature: float = 0.25) -> DataFrame:
-    """Model requests for every request that reaches the model (answered or provider_failed)."""
-    reach = classified.where(F.col("outcome").isin("answered", "provider_failed"))
-    hist = request_history(reach, messages)
+    """Model requests for every request that reaches the model (answered or provider_failed).
+
+    The system prompt is the preamble, the owner's short document, and all
+    notes on the tenants whose name or room stands in the question (``links``
+    and ``notes``), whatever the owner's size.
+    """
+    reach = _reaching(classified)
     ctx = contexts.select(F.col("user_id").alias("__o"), "context")
-    j = (reach.join(hist, "request_id", "left")
+    j = (reach.join(request_history(reach, messages), "request_id", "left").join(_asked_notes(links, notes), "request_id", "left")
          .join(ctx, reach["user_id"] == ctx["__o"], "left"))
     empty_hist = F.array().cast("array<struct<role:string,content:string>>")
-    system = F.concat(F.lit(preamble), F.lit("\n\n"), F.coalesce(F.col("context"), F.lit("")))
+    system = F.concat(F.lit(preamble + "\n\n"), F.coalesce("context", F.lit("")), F.coalesce(F.concat(F.lit(ASKED_HEADING), "asked"), F.lit("")))
     return j.select("request_id", "user_id", system.alias("system_prompt"),
                     F.coalesce(F.col("history"), empty_hist).alias("history"),
                     plan_attr(F.col("effective_plan_id"), "max_tokens").cast("int").alias("max_tokens"),
                     F.lit(float(temperature)).alias("temperature"))
 
 
-def context_sizes(tenants: DataFrame, contexts: DataFrame, chat_requests: DataFrame) -> DataFrame:
-    """Per owner with tenants or model requests: characters of all context parts, requests, longest history and prompt."""
+def chat_request_sizes(classified: DataFrame, messages: DataFrame, contexts: DataFrame, links: DataFrame, notes: DataFrame,
+                       preamble: str = DEFAULT_PREAMBLE) -> DataFrame:
+    """Characters of each model request's system prompt and history, from the lengths of their pieces; no prompt is put together."""
+    reach = _reaching(classified).select("request_id", "user_id", "conv_id", "upto_turn")
     size = F.aggregate("history", F.lit(0).cast("long"), lambda total, said: total + F.length(said["content"]))
-    prompts = chat_requests.select("user_id", F.length("system_prompt").cast("long").alias("system"), size.alias("history")).groupBy("user_id").agg(
+    history = request_history(reach, messages).select("request_id", size.alias("history"))
+    named = links.where(F.col("by_name") | F.col("by_room")).select("request_id", "tenant_id")
+    # Each note but the first has a line break before it.
+    asked = named.join(notes.select("tenant_id", F.length("note").alias("n")), "tenant_id").groupBy("request_id").agg(
+        (F.sum(F.col("n") + 1) - 1 + len(ASKED_HEADING)).alias("asked"))
+    owner = contexts.select("user_id", F.length("context").alias("n"))
+    return (reach.join(history, "request_id", "left").join(asked, "request_id", "left").join(owner, "user_id", "left")
+            .select("user_id", (len(preamble) + 2 + F.coalesce("n", F.lit(0)) + F.coalesce("asked", F.lit(0))).alias("system"),
+                    F.coalesce("history", F.lit(0)).alias("history")))
+
+
+def context_sizes(tenants: DataFrame, contexts: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Per owner with tenants or model requests: characters of all context parts, requests, longest history and prompt."""
+    prompts = sizes.groupBy("user_id").agg(
         F.count("*").alias("requests"), F.max("history").alias("max_history_chars"),
         F.max(F.col("system") + F.col("history")).alias("max_prompt_chars"))
     whole = contexts.groupBy("user_id").agg(F.sum(F.length("context")).alias("context_chars"))

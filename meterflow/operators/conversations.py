@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterflow.functions.ordering import carry_last
 from meterflow.functions.text_rules import matched_rules, redact, redaction_counts
 from meterflow.functions.timeutil import year_month
 
@@ -131,21 +132,22 @@ def daily_active_askers_approx(requests: DataFrame, rsd: float = 0.01) -> DataFr
                                 F.approx_count_distinct("user_id", rsd).alias("askers"))
 
 
-def request_last_user_turn(requests: DataFrame, messages: DataFrame, rules=None) -> DataFrame:
-    """Per request: whether the last user turn among its turns 1..upto_turn is an injection.
+def question_turns(requests: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per request, the number of the last user turn among its conversation's turns 1..upto_turn: request_id, conv_id, turn.
 
-    An as-of lookup without pairing requests and turns: user turns (with
-    their verdict) and requests (at turn ``upto_turn``) are unioned per
-    conversation and ordered by turn, turns before requests at the same
-    number; a request takes the last verdict seen. Requests whose
-    conversation has no user turn up to that point get no row.
+    User turns and requests (at turn ``upto_turn``) are ordered together, and
+    each request takes the last turn seen. A long conversation is split over
+    tasks by turn. Requests without a user turn up to that point get no row.
     """
-    turns = (messages.where(F.col("role") == "user")
-             .select("conv_id", "turn", F.lit(0).alias("__is_req"), F.lit(None).cast("long").alias("request_id"),
-                     (F.size(matched_rules(F.col("text"), rules)) > 0).alias("__flag")))
-    reqs = requests.select("conv_id", F.col("upto_turn").cast("long").alias("turn"), F.lit(1).alias("__is_req"),
-                           "request_id", F.lit(None).cast("boolean").alias("__flag"))
-    w = (Window.partitionBy("conv_id").orderBy("turn", "__is_req")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    u = turns.unionByName(reqs).withColumn("blocked", F.last("__flag", ignorenulls=True).over(w))
-    return u.where((F.col("__is_req") == 1) & F.col("blocked").isNotNull()).select("request_id", "blocked")
+    turns = messages.where(F.col("role") == "user").select("conv_id", F.col("turn").cast("long").alias("at"), F.lit(None).cast("long").alias("request_id"))
+    asked = requests.where(F.col("conv_id").isNotNull()).select("conv_id", F.col("upto_turn").cast("long").alias("at"), "request_id")
+    # NULL request ids, the turns, come first where a request stands at the same number.
+    seen = carry_last(turns.unionByName(asked), ["conv_id"], ["at", "request_id"], F.floor(F.col("at") / 1000),
+                      F.when(F.col("request_id").isNull(), F.col("at")), "turn")
+    return seen.where(F.col("request_id").isNotNull() & F.col("turn").isNotNull()).select("request_id", "conv_id", "turn")
+
+
+def request_last_user_turn(requests: DataFrame, messages: DataFrame, rules=None) -> DataFrame:
+    """Per request with a question (see :func:`question_turns`): whether that is an injection, judged once for each message."""
+    judged = messages.where(F.col("role") == "user").select("conv_id", "turn", (F.size(matched_rules(F.col("text"), rules)) > 0).alias("blocked"))
+    return question_turns(requests, messages).join(judged, ["conv_id", "turn"]).select("request_id", "blocked")

@@ -399,8 +399,8 @@ def build_chat_requests_job(spark: SparkSession, table_dir: str, run_dir: str, a
     """Write the batch-inference dataset as JSON lines."""
     t = Tables(spark, table_dir)
     classified = materialize(q.classified_requests(t, as_of))
-    ds = context.build_chat_requests(classified, conversations.dedupe_messages(t.messages), q.prompt_context(t),
-                                     preamble)
+    messages = conversations.dedupe_messages(t.messages)
+    ds = context.build_chat_requests(classified, messages, *q.prompt_parts(t, messages), preamble)
     # Joining contexts puts a large owner's prompts (one context copy per
     # request) in one partition; spread rows by request before encoding.
     ds = ds.repartition("request_id")
@@ -421,4 +421,6 @@ def build_chat_requests(spark: SparkSession, table_dir: str) -> DataFrame:
 def owner_context_size_report(spark: SparkSession, table_dir: str) -> DataFrame:
     """Sizes of each owner's context document and chat prompts, to find those that outgrow the model's window."""
     t = Tables(spark, table_dir)
-    return context.context_sizes(t.tenants, q.owner_context(t), build_chat_requests(spark, table_dir))
+    messages, rec = conversations.dedupe_messages(t.messages), materialize(q.reconciled(t))
+    sizes = context.chat_request_sizes(materialize(q.classified_requests(t)), messages, *q.prompt_parts(t, messages, rec))
+    return context.context_sizes(t.tenants, q.owner_context(t, rec), sizes)

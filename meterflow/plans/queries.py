@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.operators import (admission, billing, context, conversations, forecasting, invoices, metering,
-                                 policies, refunds, reports, subscriptions)
+                                 policies, questions, refunds, reports, subscriptions)
 from meterflow.plans.tables import Tables
 from meterflow.session import materialize
 
@@ -380,10 +380,18 @@ def owner_context(t: Tables, rec: DataFrame | None = None) -> DataFrame:
                                        reports.monthly_history(rec), t.tenants)
 
 
-def prompt_context(t: Tables, rec: DataFrame | None = None) -> DataFrame:
+def prompt_parts(t: Tables, messages: DataFrame, rec: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What chat prompts are made of: each owner's short document, the tenants that questions name, and the notes on each tenant."""
     rec = materialize(reconciled(t)) if rec is None else rec
-    return context.build_prompt_context(reports.owner_stats(summary_of(t, rec)), reports.recent_bills(rec, t.tenants),
-                                        reports.monthly_history(rec))
+    summ, monthly = materialize(summary_of(t, rec)), materialize(reports.monthly_history(rec))
+    owners = context.build_prompt_context(reports.owner_stats(summ), summ, reports.recent_bills(rec, t.tenants), monthly)
+    return owners, questions.link_questions(t.requests, messages, t.tenants), context.tenant_notes(summ, monthly)
+
+
+def link_questions_to_tenants(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Tenants that each assistant question is about, by name, room or property."""
+    t = Tables(spark, table_dir)
+    return questions.link_questions(t.requests, conversations.dedupe_messages(t.messages), t.tenants)
 
 
 def build_owner_context(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -1,9 +1,6 @@
 """Context documents leave nobody out, and prompts carry the right turns."""
 
 import json
-import re
-
-from pyspark.sql import functions as F
 
 from meterflow.operators import context, conversations, reports
 from meterflow.plans import jobs
@@ -18,17 +15,17 @@ def test_parts_hold_every_tenant_once(spark, sf0001):
     summary = query.summary_of(t, rec)
     parts = context.build_owner_context(reports.owner_stats(summary), summary, reports.recent_bills(rec, t.tenants),
                                         reports.monthly_history(rec), t.tenants, part_items=7).collect()
-    numbers, rows, lines = {}, {}, {"loc": 0, "mon": 0}
+    numbers, rows, lines = {}, {}, {"here": 0, "month": 0}
     for p in parts:
         numbers.setdefault(p.user_id, set()).add(p.part)
         items = [json.loads(line) for line in p.context.split("\n") if line.startswith("{")]
         assert len(items) == p["items"] <= 7
-        rows[p.user_id] = rows.get(p.user_id, 0) + sum("loc" in i for i in items)
+        rows[p.user_id] = rows.get(p.user_id, 0) + sum("here" in i for i in items)
         for key in lines:
             lines[key] += sum(key in i for i in items)
     assert all(found == set(range(1, len(found) + 1)) for found in numbers.values())
     assert {k: n for k, n in rows.items() if n} == {r.user_id: r["count"] for r in t.tenants.groupBy("user_id").count().collect()}
-    assert lines == {"loc": t.tenants.count(), "mon": reports.monthly_history(rec).count()}
+    assert lines == {"here": t.tenants.count(), "month": reports.monthly_history(rec).count()}
 
 
 def test_part_repeats_its_headings(spark):
@@ -51,9 +48,30 @@ def test_history_is_the_trimmed_conversation_up_to_the_request(spark, sf0001):
         assert found.get(r.request_id, []) == valid[-20:]
 
 
-def test_prompt_size_does_not_grow_with_tenants(spark, sf001):
-    sizes = jobs.owner_context_size_report(spark, sf001)
-    large = sizes.where(F.col("user_id") == query.LARGE_OWNER).first()
-    assert large.max_prompt_chars - large.max_history_chars < 30_000 < large.context_chars
-    assert sizes.where("max_prompt_chars < max_history_chars OR requests > 0 AND max_prompt_chars IS NULL").isEmpty()
-    assert not re.search("tenant_id", context.LEGEND)
+def test_prompts_hold_all_data_of_the_tenants_they_are_asked_about(spark, sf0001):
+    t = Tables(spark, sf0001)
+    built = {r.request_id: r for r in jobs.build_chat_requests(spark, sf0001).collect()}
+    months, names = {}, {r.tenant_id: r for r in t.tenants.collect()}
+    for r in query.monthly_history(spark, sf0001).collect():
+        months.setdefault(r.tenant_id, set()).add(r.ym)
+    named = 0
+    for link in query.link_questions_to_tenants(spark, sf0001).where("by_name OR by_room").collect():
+        if link.request_id not in built:
+            continue
+        asked = built[link.request_id].system_prompt.split(context.ASKED_HEADING)[1]
+        blocks, tenant = asked.split('{"tenant":')[1:], names[link.tenant_id]
+        wanted = [b for b in blocks if json.loads('{"tenant":' + b.split("\n")[0])["tenant"] == tenant.name]
+        assert any({json.loads(line)["month"] for line in b.split("\n")[1:] if line} == months.get(link.tenant_id, set()) for b in wanted)
+        named += 1
+    assert named > 0
+
+
+def test_sizes_are_those_of_the_prompts(spark, sf0001):
+    built = jobs.build_chat_requests(spark, sf0001).collect()
+    want = {}
+    for r in built:
+        history = sum(len(m.content) for m in r.history)
+        old = want.get(r.user_id, (0, 0, 0))
+        want[r.user_id] = (old[0] + 1, max(old[1], history), max(old[2], history + len(r.system_prompt)))
+    got = {r.user_id: (r.requests, r.max_history_chars, r.max_prompt_chars) for r in jobs.owner_context_size_report(spark, sf0001).collect()}
+    assert {k: v for k, v in got.items() if v[0]} == want
