@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.common import doc_texts, joined_bytes, text_key, text_slices, word_hashes
+from meterflow.llm.common import SPACES, doc_texts, joined_bytes, text_key, text_slices, word_hashes
 
 BUCKETS = 1 << 16
 NGRAMS = (3, 5)
@@ -29,33 +29,54 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return ((values * np.uint32(2654435769)) >> np.uint32(16)).astype(np.int64)
 
 
-def features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of all n-grams and words, and the row that each belongs to. N-grams never cross rows."""
-    rows = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+def _ngrams(data: np.ndarray, rows: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of the n-grams that stay inside a row, and their rows."""
+    if len(data) < n:
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
     wide = data.astype(np.uint32)
-    found, owner = [], []
-    for n in NGRAMS:
-        if len(data) < n:
-            continue
-        value = np.full(len(data) - n + 1, n, dtype=np.uint32)
-        for k in range(n):
-            value = value * np.uint32(257) + wide[k:len(data) - n + 1 + k]
-        inside = rows[:len(value)] == rows[n - 1:]
-        found.append(_mixed(value[inside]))
-        owner.append(rows[:len(value)][inside])
+    value = np.full(len(data) - n + 1, n, dtype=np.uint32)
+    for k in range(n):
+        value = value * np.uint32(257) + wide[k:len(data) - n + 1 + k]
+    inside = rows[:len(value)] == rows[n - 1:]
+    return _mixed(value[inside]), rows[:len(value)][inside]
+
+
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     words, of = word_hashes(data, offsets)
-    found.append((words >> np.uint64(48)).astype(np.int64))
-    owner.append(of)
-    return np.concatenate(found), np.concatenate(owner)
+    return (words >> np.uint64(48)).astype(np.int64), of
+
+
+def features(data: np.ndarray, offsets: np.ndarray, most: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Buckets of all n-grams and words with the row that each belongs to, in parts of bounded size.
+
+    One very long text is cut at white space after every ``most`` bytes. Its
+    n-grams reach over the cuts, so the parts add up to the whole text's features.
+    """
+    if len(data) <= 2 * most or len(offsets) > 2:
+        rows = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+        for part in (*(_ngrams(data, rows, n) for n in NGRAMS), _words(data, offsets)):
+            yield part
+        return
+    start = 0
+    while start < len(data):
+        stop = start + most
+        while stop < len(data) and data[stop] not in SPACES:
+            stop += 1
+        for n in NGRAMS:
+            reach = data[start:stop + n - 1]
+            yield _ngrams(reach, np.zeros(len(reach), dtype=np.int64), n)
+        yield _words(data[start:stop], np.array([0, len(data[start:stop])]))
+        start = stop
 
 
 def _counts(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Each text's distinct buckets with their shares of its features."""
+    """Each text's distinct buckets and how often they occur, in the smallest types that hold them."""
     out = []
     for text in texts:
         data = np.frombuffer(text.encode(), dtype=np.uint8)
-        buckets, n = np.unique(features(data, np.array([0, len(data)]))[0], return_counts=True)
-        out.append((buckets, n / max(1, n.sum())))
+        n = sum((np.bincount(buckets, minlength=BUCKETS) for buckets, _ in features(data, np.array([0, len(data)]))), np.zeros(BUCKETS, dtype=np.int64))
+        buckets = np.flatnonzero(n)
+        out.append((buckets.astype(np.uint16), n[buckets].astype(np.uint32)))
     return out
 
 
@@ -84,7 +105,7 @@ class QualityModel:
                 some = order[at:at + batch]
                 length = np.array([len(docs[i][0]) for i in some])
                 buckets = np.concatenate([docs[i][0] for i in some])
-                weight = np.concatenate([docs[i][1] for i in some])
+                weight = np.concatenate([docs[i][1] / docs[i][1].sum() for i in some])
                 row = np.repeat(np.arange(len(some)), length)
                 mean = np.add.reduceat(model.vectors[buckets] * weight[:, None], np.cumsum(length) - length)
                 logits = mean @ model.weights + model.bias
@@ -110,9 +131,11 @@ class QualityModel:
 
 def log_odds(texts: pa.Array, per_bucket: np.ndarray, bias: float) -> np.ndarray:
     """Log-odds of class 1 for each text: the mean over its features, plus the bias."""
-    buckets, row = features(*joined_bytes(texts))
-    total = np.bincount(row, weights=per_bucket[buckets], minlength=len(texts))
-    return total / np.maximum(1, np.bincount(row, minlength=len(texts))) + bias
+    total, count = np.zeros(len(texts)), np.zeros(len(texts), dtype=np.int64)
+    for buckets, row in features(*joined_bytes(texts)):
+        total += np.bincount(row, weights=per_bucket[buckets], minlength=len(texts))
+        count += np.bincount(row, minlength=len(texts))
+    return total / np.maximum(1, count) + bias
 
 
 def held_out(doc_id: Column) -> Column:
@@ -148,9 +171,9 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, max_bytes=SLICE_BYTES):
-            odds = log_odds(part["text"], *shared.value)
-            yield pa.RecordBatch.from_arrays([part["doc_id"], part["text_key"], part["held_out"], pa.array(1 / (1 + np.exp(-odds))),
-                                              pa.array((odds >= 0).astype(np.int32))],
+            score = 1 / (1 + np.exp(-log_odds(part["text"], *shared.value)))
+            yield pa.RecordBatch.from_arrays([part["doc_id"], part["text_key"], part["held_out"], pa.array(score),
+                                              pa.array((score >= 0.5).astype(np.int32))],
                                              ["doc_id", "text_key", "held_out", "score", "predicted"])
 
     return (doc_texts(docs, text_key(F.col("text")).alias("text_key"), held_out(F.col("doc_id")).alias("held_out"))

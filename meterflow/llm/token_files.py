@@ -114,17 +114,19 @@ def read_ids(segment: bytes, start: int = 0, stop: int | None = None) -> np.ndar
 
 
 @functools.cache
-def tokenizer_words(path: str) -> WordCodes:
-    """One encoder for each worker process; special tokens' strings count as ordinary text."""
+def tokenizer_words(path: str, plain_specials: bool = False) -> WordCodes:
+    """One encoder for each worker process. With ``plain_specials``, special tokens' strings in a text are ordinary text."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = plain_specials
 
-    # In a byte-level vocabulary, every character of a token stands for one byte.
+    # In a byte-level vocabulary, every character of a token stands for one byte. Special tokens are written as they are.
     names = tokenizer.get_vocab()
     token_bytes = np.zeros(max(names.values()) + 1, dtype=np.int64)
     token_bytes[list(names.values())] = [len(name) for name in names]
+    for i, token in tokenizer.get_added_tokens_decoder().items():
+        token_bytes[i] = len(token.content.encode())
 
     def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Encode words joined to longer texts, cut where a space and a visible character follow, and find their ends by bytes."""
@@ -139,10 +141,10 @@ def tokenizer_words(path: str) -> WordCodes:
     return WordCodes(encode)
 
 
-def _segments(path: str, end_id: int):
+def _segments(path: str, end_id: int, plain_specials: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from meterflow.llm.token_files import tokenizer_words
-        words, part, segment = tokenizer_words(path), TaskContext.get().partitionId(), 0
+        words, part, segment = tokenizer_words(path, plain_specials), TaskContext.get().partitionId(), 0
         docs, tokens, ids = [], [], []
 
         def full() -> pa.RecordBatch:
@@ -166,16 +168,18 @@ def _segments(path: str, end_id: int):
     return run
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 0) -> None:
+def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 0, plain_specials: bool = False) -> None:
     """Encode every whole text, end each document with ``end_id`` and write the ids to ``path`` by ascending doc_id.
 
     NULL texts count as empty, so they hold the end id alone. Rows without a
     doc_id come first; rows that share one follow in the order of their
-    texts. ``path`` must not exist. An empty table writes no segment.
+    texts. A special token's string inside a text becomes that token, as is
+    the library's default, or ordinary text with ``plain_specials``. ``path``
+    must not exist. An empty table writes no segment.
     """
     send_package(docs.sparkSession)
     (doc_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-     .mapInArrow(_segments(tokenizer_path, end_id), SEGMENT_SCHEMA).write.parquet(path))
+     .mapInArrow(_segments(tokenizer_path, end_id, plain_specials), SEGMENT_SCHEMA).write.parquet(path))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

@@ -46,15 +46,17 @@ def test_long_words_merge_like_short_ones():
     assert [x.tolist() for x in pairs.merge(words)] == [byte_pairs.merge_long_word(w, pairs.ranks) for w in words]
 
 
-def test_token_files_round_trip(spark, tmp_path):
+@pytest.mark.parametrize("plain", [False, True])
+def test_token_files_round_trip(spark, tmp_path, plain):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    token_files.write_token_files(docs(spark, ODD), str(tmp_path / "tokens"), path)
+    tokenizer.encode_special_tokens = plain
+    texts = ODD + ["a <|endoftext|> b", "<|endoftext|><|endoftext|>", "x  <|endoftext|>\n y"]
+    token_files.write_token_files(docs(spark, texts), str(tmp_path / "tokens"), path, plain_specials=plain)
     start = 0
     rows = token_files.read_token_files(spark, str(tmp_path / "tokens")).orderBy("doc_id").collect()
-    assert len(rows) == len(ODD)
-    for i, text in enumerate(ODD):
+    assert len(rows) == len(texts)
+    for i, text in enumerate(texts):
         want = tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
         assert tuple(rows[i]) == (i, start, len(want), zlib.crc32(np.array(want, dtype="<u4").tobytes())), text
         start += len(want)
@@ -149,6 +151,14 @@ def test_quality_model_on_held_out_documents(spark):
     assert kept.columns == table.columns and kept.count() == sum(r.predicted for r in scored)
 
 
+def test_features_of_a_long_text_in_parts():
+    data = np.frombuffer(("ab c\nlonger words é " * 90 + "x" * 300).encode(), dtype=np.uint8)
+    def counted(most):
+        found = np.concatenate([buckets for buckets, _ in quality_model.features(data, np.array([0, len(data)]), most)])
+        return np.bincount(found, minlength=quality_model.BUCKETS)
+    assert np.array_equal(counted(50), counted(1 << 20)) and np.array_equal(counted(7), counted(1 << 20))
+
+
 def test_quality_without_labels_or_rows(spark):
     table = docs(spark, ["a b", None])
     model = quality_model.fit_quality(table, spark.createDataFrame([], "doc_id long, quality int"))
