@@ -20,6 +20,7 @@ import functools
 import hashlib
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,10 @@ from meterflow.session import new_run_dir
 SLICE_SCHEMA = ("slice string, doc_ids array<bigint>, n_a array<bigint>, n_b array<bigint>, n_groups array<bigint>, "
                 "n_links array<bigint>, groups_sha256 array<string>, n_pieces array<int>, pieces array<int>, n_pairs array<int>, "
                 "piece_pairs array<int>, pairs array<bigint>, pair_links array<bigint>")
+#: A slice is one row, and its arrays take a few times as much memory as its texts.
+SLICE_BYTES = 1 << 20
+#: The libraries' own results take about a kilobyte for each piece.
+PIECES_AT_ONCE = 10_000
 RESULT_SCHEMA = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
 
 
@@ -74,11 +79,13 @@ class Aligner:
         # Every character of a byte-level token stands for one byte: the visible Latin-1 characters for themselves, the rest in order from 256.
         visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
         byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in visible)}
-        self.byte_tokens = {i: bytes(map(byte_of.get, name)) for name, i in self.byte_model.get_vocab(with_added_tokens=False).items()}
+        byte_tokens = {i: bytes(map(byte_of.get, name)) for name, i in self.byte_model.get_vocab(with_added_tokens=False).items()}
         names = [self.piece_model.id_to_piece(i) for i in range(self.piece_model.get_piece_size())]
-        self.piece_tokens = [bytes([int(name[3:5], 16)]) if self.piece_model.is_byte(i) else name.replace("▁", " ").encode()
-                             for i, name in enumerate(names)]
-        self.pieces = PieceNumbers(self._learn, self._forget, most=300_000)
+        #: The bytes of each side's tokens by id.
+        self.tokens = [[byte_tokens.get(i, b"") for i in range(max(byte_tokens) + 1)],
+                       [bytes([int(name[3:5], 16)]) if self.piece_model.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)]]
+        self.sizes = [np.array([len(token) for token in side]) for side in self.tokens]
+        self.pieces = PieceNumbers(self._learn, self._forget, most=150_000)
         self._forget()
 
     def _forget(self) -> None:
@@ -88,21 +95,23 @@ class Aligner:
         self.pairs = np.zeros(0, dtype=np.int64)
 
     def _learn(self, pieces: list[str]) -> None:
+        for at in range(0, len(pieces), PIECES_AT_ONCE):
+            self._align_pieces(pieces[at:at + PIECES_AT_ONCE])
+
+    def _align_pieces(self, pieces: list[str]) -> None:
         spaced = [" " + piece for piece in pieces]
-        a = [found.ids for found in self.byte_model.encode_batch_fast(spaced, add_special_tokens=False)]
-        b = self.piece_model.encode(pieces, num_threads=1)
-        same = np.array([b"".join(map(self.byte_tokens.get, x)) == b"".join(map(self.piece_tokens.__getitem__, y)) == text.encode()
-                         for x, y, text in zip(a, b, spaced)], dtype=bool)
-        counts = np.zeros((len(pieces), 5), dtype=np.int64)
-        counts[:, 4] = same
+        sides = [[found.ids for found in self.byte_model.encode_batch_fast(spaced, add_special_tokens=False)],
+                 self.piece_model.encode(pieces, num_threads=1)]
+        counts = np.ones((len(pieces), 5), dtype=np.int64)
+        for k, (side, tokens) in enumerate(zip(sides, self.tokens)):
+            counts[:, k] = [len(ids) for ids in side]
+            counts[:, 4] &= [b"".join([tokens[i] for i in ids]) == text.encode() for ids, text in zip(side, spaced)]
+        counts *= counts[:, 4:]
         groups = [""] * len(pieces)
-        good = np.flatnonzero(same)
+        good = np.flatnonzero(counts[:, 4])
         if len(good):
-            counts[good, 0], counts[good, 1] = [len(a[i]) for i in good], [len(b[i]) for i in good]
-            ids_a = np.array([x for i in good for x in a[i]], dtype=np.int64)
-            ids_b = np.array([x for i in good for x in b[i]], dtype=np.int64)
-            ends_a = np.cumsum([len(self.byte_tokens[x]) for x in ids_a.tolist()])
-            ends_b = np.cumsum([len(self.piece_tokens[x]) for x in ids_b.tolist()])
+            ids_a, ids_b = (np.fromiter(chain.from_iterable(side[i] for i in good.tolist()), dtype=np.int64) for side in sides)
+            ends_a, ends_b = np.cumsum(self.sizes[0][ids_a]), np.cumsum(self.sizes[1][ids_b])
             last_a, last_b = last_tokens(ends_a, ends_b)
             piece_b = np.repeat(good, counts[good, 1])
             group_ends = last_b == np.arange(len(last_b))
@@ -156,7 +165,7 @@ def _slices(byte_path: str, piece_path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from meterflow.llm.token_alignment import aligner
         both = aligner(byte_path, piece_path)
-        for part in text_slices(batches):
+        for part in text_slices(batches, max_bytes=SLICE_BYTES):
             yield both.align(part["doc_id"], part["text"].to_pylist())
 
     return run
