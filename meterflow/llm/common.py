@@ -30,17 +30,6 @@ def packed(docs: DataFrame) -> DataFrame:
                        F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_key(F.col("text")).alias("text_key")).alias("row"))
 
 
-def spread_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join on ``key`` so that a hot key of the left side can be split.
-
-    A side that was just aggregated by the key is not shuffled again for a
-    plain join, and adaptive execution then can't split the other side's large
-    partitions. Joining on the key and its hash gives both sides a new shuffle.
-    """
-    deal = F.xxhash64(key)
-    return left.withColumn("__deal", deal).join(right.withColumn("__deal", deal), [key, "__deal"], how).drop("__deal")
-
-
 def text_slices(batches: Iterator[pa.RecordBatch], column: str | int = "text",
                 max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each slice holds about ``max_bytes`` of text, one row at least."""

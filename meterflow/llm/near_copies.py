@@ -24,8 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.common import doc_texts, joined_bytes, mixed, packed, spread_join, text_slices, word_hashes
-from meterflow.llm.components import connected_components
+from meterflow.functions.components import connected_components
+from meterflow.functions.joins import spread_join
+from meterflow.llm.common import doc_texts, joined_bytes, mixed, packed, text_slices, word_hashes
 from meterflow.session import materialize
 
 WORDS = 5
@@ -264,9 +265,14 @@ def find_near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
     copies = spread_join(rows.select("doc_id", "words"), same, "words", "left").select("doc_id", F.coalesce("first", "doc_id").alias("first"))
     groups = connected_components(links.unionByName(copies.filter("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))))
     more = _links_between_groups(shared, docs, groups, least)
-    groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
-    return (spread_join(copies, groups.withColumnRenamed("node", "first"), "first", "left")
-            .select("doc_id", F.coalesce("component", "first").alias("group_id"))
+    # Only groups that gained a link are joined further.
+    group_of = lambda links, node: links.join(groups.select(F.col("node").alias(node), F.col("component").alias(f"group_{node}")), node, "left").withColumn(
+        node, F.coalesce(f"group_{node}", node)).drop(f"group_{node}")
+    joined = connected_components(group_of(group_of(more, "a"), "b").select("a", "b"))
+    grouped = spread_join(copies, groups.withColumnRenamed("node", "first"), "first", "left").select(
+        "doc_id", F.coalesce("component", "first").alias("group"))
+    return (spread_join(grouped, joined.withColumnRenamed("node", "group"), "group", "left")
+            .select("doc_id", F.coalesce("component", "group").alias("group_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("group_id"))))
 
 

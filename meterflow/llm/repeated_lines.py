@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterflow.llm.common import SPACES, doc_texts, packed, spread_join, text_key, text_slices
+from meterflow.functions.joins import spread_join
+from meterflow.llm.common import SPACES, doc_texts, packed, text_key, text_slices
 from meterflow.session import materialize
 
 

@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.common import doc_texts, spread_join, text_key, text_slices
+from meterflow.functions.joins import spread_join
+from meterflow.llm.common import doc_texts, text_key, text_slices
 from meterflow.llm.pieces import OPENING, PieceNumbers, per_text
 from meterflow.llm.word_codes import send_package
 from meterflow.session import materialize, new_run_dir
