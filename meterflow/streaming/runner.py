@@ -24,8 +24,19 @@ def read_table_stream(spark: SparkSession, source_dir: str, table: str, max_file
     return reader.load(f"{source_dir.rstrip('/')}/{table}.parquet*")
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Keep the keys that streams have seen in RocksDB on the executors' disks, and write only changes of them to the checkpoint.
+
+    The default store holds all of them in memory. A stream that already has a
+    checkpoint stays with the store that it began with.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def start_file_sink(df: DataFrame, output: str, checkpoint: str, name: str | None = None,
                     available_now: bool = True, fmt: str = "parquet") -> StreamingQuery:
+    keep_state_on_disk(df.sparkSession)
     w = (df.writeStream.format(fmt).outputMode("append")
          .option("path", output).option("checkpointLocation", checkpoint))
     if name:

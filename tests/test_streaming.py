@@ -1,5 +1,7 @@
 """Streams survive a stop and restart, drop redelivered rows, and end equal to their batch counterparts."""
 
+import random
+
 import pyarrow.parquet as pq
 
 from meterflow.operators import conversations, metering
@@ -61,6 +63,29 @@ def test_repeated_and_broken_batches_charge_once(spark, tmp_path):
     assert got == [(1, True, 1), (2, True, 2), (3, True, 3), (4, False, 3), (5, False, 3)]
 
 
+def test_merged_counters_equal_one_long_batch(spark, tmp_path):
+    """Epochs of two micro-batches; merges and micro-batches are repeated, and one merge was lost before its commit."""
+    rng = random.Random(4)
+    settings = make(spark, "user_settings", [settings_row(u) for u in range(6)])
+    entries = [{"entry_id": i, "user_id": rng.choice([0, 0, 0, 1, 2, 3, 4, 5, 77]), "kind": rng.choice(["consume", "consume", "refund", "increment"]), "query_limit": 3,
+                "ts": ts("2025-01-01 00:00:00"), "ingested_at": ts(f"2025-01-01 00:{i // 60:02}:{i % 60:02}")} for i in range(70)]
+    out = str(tmp_path / "out")
+
+    class Ledger(ledger.LedgerStream):
+        epoch_batches = 2
+
+    spark.createDataFrame([(0, 99, 9, 1)], "user_id long, balance int, batch long, bucket int").write.partitionBy("bucket").parquet(f"{out}/counters/lost")
+    cuts = [0, 20, 23, 40, 41, 60, 70]
+    for batch, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        for _ in range(1 + batch % 2):
+            Ledger(settings).run_batch(make(spark, "quota_ledger", entries[a:b]), batch, out)
+    got = read_results(spark, out, LEDGER_RESULT)
+    batch = metering.apply_usage_ledger(make(spark, "quota_ledger", entries), settings, order=("ingested_at", "entry_id"))
+    assert sorted(map(str, got.collect())) == sorted(map(str, batch.collect()))
+    # A micro-batch with one entry stores one counter.
+    assert spark.read.parquet(f"{out}/changes/*").where("batch = 3").count() == 1
+
+
 def test_request_stream_restart_equals_batch(spark, sf001, tmp_path):
     src = tmp_path / "src"
     src.mkdir()
