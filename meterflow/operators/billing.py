@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.money import hundredth, round_money
+from meterflow.functions.ordering import id_block, position
 
 ACC = "decimal(30,4)"
 
@@ -156,23 +157,26 @@ def split_common_area(common_area_bills: DataFrame, tenants: DataFrame) -> DataF
     paise, each gets floor(A / k) and the A mod k lowest tenant ids one more,
     so shares always add up to the bill, credits (negative bills) included. A bill without sharers gives one
     unallocated row (tenant_id NULL) with the whole amount.
+
+    The number of sharers k comes from the owner's tenants less those gone by
+    the date, a running count over move-out dates. Ranks are counted in blocks of
+    tenant ids. So one bill with very many sharers is split in several tasks.
     """
+    on = F.coalesce("bill_date", F.lit("9999-12-31").cast("date")).alias("on")
+    bills = common_area_bills.select("common_bill_id", "user_id", on, (F.col("amount") * 100).cast("long").alias("paise"))
+    gone = tenants.where(F.col("move_out_date").isNotNull()).select("user_id", F.col("move_out_date").alias("on"), F.lit(1).alias("n"))
+    by_date = gone.unionByName(bills.select("user_id", "on", F.lit(0).alias("n"))).groupBy("user_id", "on").agg(F.sum("n").alias("n"))
+    running = by_date.select("user_id", "on", F.sum("n").over(Window.partitionBy("user_id").orderBy("on")).alias("gone"))
+    k = F.coalesce(F.col("tenants") - F.col("gone"), F.lit(0))
+    sized = (bills.join(running, ["user_id", "on"], "left").join(tenants.groupBy("user_id").agg(F.count("*").alias("tenants")), "user_id", "left")
+             .select("common_bill_id", "user_id", "on", "paise", F.nullif(k, F.lit(0)).alias("k")))
+
     t = tenants.select(F.col("user_id").alias("__t_user"), "tenant_id", "move_out_date")
-    c = common_area_bills.select("common_bill_id", "user_id", "bill_date", "amount")
-    cond = ((c["user_id"] == t["__t_user"]) &
-            (t["move_out_date"].isNull() | (t["move_out_date"] > c["bill_date"])))
-    pairs = c.join(t, cond, "left")
-    per_bill = Window.partitionBy("common_bill_id")
-    ranked = Window.partitionBy("common_bill_id").orderBy("tenant_id")
-    paise = (F.col("amount") * 100).cast("long")
-    k = F.count("tenant_id").over(per_bill)
-    rn = F.row_number().over(ranked)
-    spare = F.pmod(paise, F.nullif(k, F.lit(0)))
-    share_paise = F.when(k == 0, paise).otherwise(
-        ((paise - spare) / F.nullif(k, F.lit(0))).cast("long") + F.when(rn <= spare, 1).otherwise(0))
-    return pairs.select(
-        "common_bill_id", "user_id", "tenant_id",
-        (share_paise.cast("decimal(20,0)") / 100).cast("decimal(10,2)").alias("share"))
+    pairs = sized.join(t, (sized["user_id"] == t["__t_user"]) & (t["move_out_date"].isNull() | (t["move_out_date"] > sized["on"])), "left")
+    ranked = position(pairs, ["common_bill_id"], ["tenant_id"], id_block(F.col("tenant_id")), "rank")
+    spare = F.pmod("paise", "k")
+    share = F.when(F.col("k").isNull(), F.col("paise")).otherwise(((F.col("paise") - spare) / F.col("k")).cast("long") + (F.col("rank") <= spare).cast("int"))
+    return ranked.select("common_bill_id", "user_id", "tenant_id", (share.cast("decimal(20,0)") / 100).cast("decimal(10,2)").alias("share"))
 
 
 def meter_consumption(readings: DataFrame) -> DataFrame:

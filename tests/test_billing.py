@@ -102,3 +102,17 @@ def test_shares_of_a_credit_add_up(spark):
     tenants = spark.range(1, 4).selectExpr("id tenant_id", "1L user_id", "CAST(NULL AS DATE) move_out_date")
     shares = {r.tenant_id: str(r.share) for r in billing.split_common_area(bills, tenants).collect()}
     assert shares == {1: "-0.33", 2: "-0.33", 3: "-0.34"}
+
+
+def test_a_bill_with_very_many_sharers_is_split_in_several_tasks(spark):
+    tenants = spark.range(0, 45_000).selectExpr("id tenant_id", "1L user_id", "IF(id % 3 = 0, DATE'2025-01-01', NULL) move_out_date")
+    bills = spark.sql("SELECT 1L common_bill_id, 1L user_id, DATE'2025-01-01' bill_date, CAST(90000.07 AS DECIMAL(10,2)) amount")
+    shares = billing.split_common_area(bills, tenants)
+    assert shares.agg(F.count("*"), F.sum("share")).first() == (30_000, m("90000.07"))
+    more = sorted(r.tenant_id for r in shares.where("share > 3").collect())
+    assert more == [1, 2, 4, 5, 7, 8, 10]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # else small tasks are joined
+    try:
+        assert shares.groupBy(F.spark_partition_id()).count().count() > 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
