@@ -25,9 +25,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = materialize(_tidy(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))))
     before = _fingerprint(edges)
     while before[0]:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        large = _tidy(spread_join(both.filter("b > a"), lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")))
+        # In every link, a is the larger node.
+        upward = edges.select(F.col("b").alias("a"), F.col("a").alias("b"))
+        lowest = edges.unionByName(upward).groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+        large = _tidy(spread_join(upward, lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")))
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
         small = spread_join(large, lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = materialize(_tidy(small.unionByName(lowest.select("a", F.col("low").alias("b")))))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -71,3 +73,19 @@ def materialize(df):
     """
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+@contextmanager
+def no_bloom_filters(spark: SparkSession) -> Iterator[None]:
+    """Plan joins without runtime Bloom filters.
+
+    Every task of the filtered side makes one of about a megabyte, and all of
+    them meet in a single task, so their cost grows with the number of tasks.
+    """
+    key = "spark.sql.optimizer.runtime.bloomFilter.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
