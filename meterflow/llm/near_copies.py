@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.components import connected_components
 from meterflow.functions.joins import spread_join
 from meterflow.llm.common import doc_texts, joined_bytes, mixed, packed, text_slices, word_hashes
-from meterflow.session import materialize
+from meterflow.session import materialize, no_bloom_filters
 
 WORDS = 5
 #: 25 bands of 5 registers miss a pair of similarity 0.8 once in 20,000 times.
@@ -229,8 +229,10 @@ def _links_between_groups(shared: DataFrame, docs: DataFrame, groups: DataFrame,
                .select("bucket", F.col("top.component").alias("largest"), blocks(F.col("top.n"), F.col("top.words")).alias("inner"),
                        blocks(F.col("n") - F.col("top.n"), F.col("words") - F.col("top.words")).alias("outer")))
     deal = F.xxhash64("doc_id", "bucket")
-    members = materialize(spread_join(members, several, "bucket").withColumn("block", F.when(
-        F.col("component") != F.col("largest"), F.pmod(deal, "outer")).otherwise(F.col("outer") + F.pmod(deal, "inner")).cast("int")))
+    members = spread_join(members, several, "bucket").withColumn("block", F.when(
+        F.col("component") != F.col("largest"), F.pmod(deal, "outer")).otherwise(F.col("outer") + F.pmod(deal, "inner")).cast("int"))
+    with no_bloom_filters(docs.sparkSession):
+        members = materialize(members)
     # Blocks below ``outer`` hold the members outside the largest group. Each is compared with itself and all later blocks.
     one = members.filter("block < outer").select("doc_id", "component", "bucket", F.lit(0).alias("side"), F.col("block").alias("first"),
                                                  F.explode(F.sequence("block", F.expr("outer + inner - 1"))).alias("second"))
