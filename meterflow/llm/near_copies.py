@@ -35,6 +35,8 @@ BANDS, BAND_REGISTERS = 25, 5
 REGISTERS = BANDS * BAND_REGISTERS
 #: Most documents and words on each side of a block, but for one document that is longer itself.
 BLOCK_ROWS, BLOCK_WORDS = 512, 1 << 20
+#: Bytes of text that are hashed at a time. Hashing takes some 50 times as much memory.
+SLICE_BYTES = 1 << 20
 
 
 def shingles(words: np.ndarray, row: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -95,7 +97,7 @@ def probability_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, n
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in text_slices(batches):
+    for part in text_slices(batches, max_bytes=SLICE_BYTES):
         rows = part.num_rows
         words, row = word_hashes(*joined_bytes(part["text"]))
         registers = signatures(*shingles(words, row, rows), rows).reshape(rows, BANDS, BAND_REGISTERS)
@@ -123,7 +125,7 @@ def _verified(least: float):
         return {name: (value[a:b], weight[a:b]) for name, a, b in zip(first, ends[:-1], ends[1:])}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text_a"):
+        for part in text_slices(batches, "text_a", SLICE_BYTES):
             a, b = sets(part["a"], part["text_a"]), sets(part["b"], part["text_b"])
             alike = [probability_jaccard(a[x], b[y]) for x, y in zip(part["a"].to_pylist(), part["b"].to_pylist())]
             keep = pa.array(np.flatnonzero(np.array(alike) >= least))
@@ -153,7 +155,7 @@ def _hub_pairs(shared: DataFrame) -> DataFrame:
 
 
 def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in text_slices(batches):
+    for part in text_slices(batches, max_bytes=SLICE_BYTES):
         row, value, weight = shingles(*word_hashes(*joined_bytes(part["text"])), part.num_rows)
         ends = pa.array(np.searchsorted(row, np.arange(part.num_rows + 1)).astype(np.int32))
         yield pa.RecordBatch.from_arrays([
