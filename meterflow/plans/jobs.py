@@ -24,6 +24,7 @@ from meterflow.operators import (accounts, admission, billing, context, conversa
 from meterflow.plans import queries as q
 from meterflow.plans.tables import Tables
 from meterflow.session import materialize, new_run_dir
+from meterflow.sources import buckets
 from meterflow.sources.schemas import TENANTS, USER_SETTINGS
 from meterflow.sources.snapshots import apply_updates, insert_missing
 from meterflow.sources.tables import load_conformed, write_snapshot
@@ -163,6 +164,9 @@ def _tenant_images(changes: DataFrame) -> DataFrame:
                           F.col("new_tenant.move_out_date").alias("move_out_date"))
 
 
+TENANT_IMAGE_COLUMNS = ["user_id", "name", "room", "property_name", "move_out_date"]
+
+
 def _as_tenants(df: DataFrame) -> DataFrame:
     return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
                        for f in TENANTS.fields])
@@ -185,8 +189,7 @@ def insert_missing_tenants(spark: SparkSession, table_dir: str) -> DataFrame:
 def apply_tenant_updates_job(spark: SparkSession, table_dir: str, run_dir: str) -> JobResult:
     t = Tables(spark, table_dir)
     ups = _tenant_images(_incoming_tenants(t.changes, "update"))
-    snap = apply_updates(t.tenants, ups, "tenant_id", "change_id",
-                         ["user_id", "name", "room", "property_name", "move_out_date"])
+    snap = apply_updates(t.tenants, ups, "tenant_id", "change_id", TENANT_IMAGE_COLUMNS)
     res = JobResult()
     _write(res, snap, run_dir, "tenants")
     return res
@@ -197,6 +200,26 @@ def apply_tenant_updates(spark: SparkSession, table_dir: str) -> DataFrame:
         .read(spark, "tenants")
 
 
+def bucketed_tenants_job(spark: SparkSession, table_dir: str, run_dir: str, n_buckets: int = 16) -> JobResult:
+    """Keep the tenants in hash buckets and bring them up to date from the change log: new tenants, then updates.
+
+    Each step rewrites only the buckets of the tenants that it names. The
+    output is read with ``buckets.read_buckets``; versions 1 to 3 are the stored
+    table, the table with new tenants, and the updated one.
+    """
+    t = Tables(spark, table_dir)
+    path = f"{run_dir}/tenants"
+    buckets.store_in_buckets(_as_tenants(t.tenants), path, "tenant_id", n_buckets)
+    buckets.insert_into_buckets(spark, path, _tenant_images(_incoming_tenants(t.changes, "insert")), "change_id")
+    buckets.update_buckets(spark, path, _tenant_images(_incoming_tenants(t.changes, "update")), "change_id", TENANT_IMAGE_COLUMNS)
+    return JobResult({"tenants": path})
+
+
+def bucketed_tenants_job_query(spark: SparkSession, table_dir: str) -> DataFrame:
+    res = bucketed_tenants_job(spark, table_dir, new_run_dir(spark, "bucketed_tenants_job"))
+    return buckets.read_buckets(spark, res.outputs["tenants"])
+
+
 def unify_property_names_job(spark: SparkSession, table_dir: str, run_dir: str) -> JobResult:
     """Write the spellings to unify and a tenants snapshot in which each property has one name."""
     t = Tables(spark, table_dir)
