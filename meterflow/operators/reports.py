@@ -27,14 +27,29 @@ def _sum0(c: Column, dtype: str = D20) -> Column:
 
 def tenant_summary(tenants: DataFrame, reconciled: DataFrame) -> DataFrame:
     """One row per tenant: status, bill count, billed, paid, outstanding, average units, last bill."""
-    per_tenant = reconciled.groupBy("tenant_id").agg(
+    return summary_from_totals(tenants, bill_totals(reconciled))
+
+
+def bill_totals(reconciled: DataFrame) -> DataFrame:
+    """What the summary takes from bills, for each tenant that has any."""
+    return reconciled.groupBy("tenant_id").agg(
         F.count("*").alias("bills"),
         _sum0(F.col("amount")).alias("billed"),
         _sum0(F.col("paid")).alias("paid"),
         F.round(F.avg("units"), 2).cast("decimal(14,2)").alias("avg_units"),
         F.max_by(F.struct("bill_date", "status", "amount"),
-                 F.struct("bill_date", "bill_id")).alias("__last"),
-    ).withColumnRenamed("tenant_id", "__tid")
+                 F.struct("bill_date", "bill_id")).alias("__last"))
+
+
+def totals_in_summary(summary: DataFrame) -> DataFrame:
+    """The ``bill_totals`` that a stored summary was made from."""
+    last = F.struct(F.col("last_bill_date").alias("bill_date"), F.col("last_bill_status").alias("status"), F.col("last_bill_amount").alias("amount"))
+    return summary.select("tenant_id", "bills", "billed", "paid", "avg_units", last.alias("__last"))
+
+
+def summary_from_totals(tenants: DataFrame, totals: DataFrame) -> DataFrame:
+    """Tenants with their totals; those without bills have zeros."""
+    per_tenant = totals.withColumnRenamed("tenant_id", "__tid")
     t = tenants.select("tenant_id", "user_id", "name", "room", "move_out_date", "property_name")
     j = t.join(per_tenant, t["tenant_id"] == per_tenant["__tid"], "left")
     return j.select(

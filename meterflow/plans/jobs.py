@@ -19,8 +19,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.functions.timeutil import ts_lit
 from meterflow.operators import (accounts, admission, billing, context, conversations, policies, property_names,
-                                 reports, subscriptions, tenant_log)
+                                 refresh, reports, subscriptions, tenant_log)
 from meterflow.plans import queries as q
 from meterflow.plans.tables import Tables
 from meterflow.session import materialize, new_run_dir
@@ -96,6 +97,42 @@ def owner_dashboard_job_query(spark: SparkSession, table_dir: str) -> DataFrame:
     return res.read(spark, "owner_stats")
 
 
+def refresh_dashboard_job(spark: SparkSession, table_dir: str, run_dir: str, previous: JobResult, since) -> JobResult:
+    """Dashboard tables from those of a ``previous`` run that saw all rows recorded before ``since``.
+
+    Only tenants with news are priced and reconciled again. The result equals
+    a full ``owner_dashboard_job``, late payments included.
+    """
+    t = Tables(spark, table_dir)
+    old = previous.read(spark, "tenant_summary")
+    news = materialize(refresh.tenants_with_news(t.bills, t.payments, t.settings, t.tenants, old, since))
+    res = JobResult()
+    _write(res, refresh.reconcile_some(news, t.bills, t.payments, t.settings), run_dir, "reconciled_bills")
+    rec = res.read(spark, "reconciled_bills")
+    _write(res, refresh.refresh_summary(old, news, rec, t.tenants), run_dir, "tenant_summary")
+    _write(res, refresh.refresh_months(previous.read(spark, "monthly_history"), news, rec), run_dir, "monthly_history")
+    _write(res, reports.owner_stats(res.read(spark, "tenant_summary")), run_dir, "owner_stats")
+    return res
+
+
+def dashboard_known_before(spark: SparkSession, table_dir: str, run_dir: str, before) -> JobResult:
+    """The summary and monthly history as a run at that time gave them, from the bills and payments recorded by then."""
+    t = Tables(spark, table_dir)
+    res = JobResult()
+    rec = materialize(billing.reconcile(billing.price_bills(t.bills.where(F.col("created_at") < ts_lit(before)), t.settings),
+                                        t.payments.where(F.col("recorded_at") < ts_lit(before))))
+    _write(res, reports.tenant_summary(t.tenants.where(F.col("created_at") < ts_lit(before)), rec), run_dir, "tenant_summary")
+    _write(res, reports.monthly_history(rec), run_dir, "monthly_history")
+    return res
+
+
+def refresh_dashboard_job_query(spark: SparkSession, table_dir: str, since: str = "2025-06-24 00:00:00") -> DataFrame:
+    """Owner totals after a refresh of the dashboard as it stood at ``since``."""
+    run_dir = new_run_dir(spark, "refresh_dashboard_job")
+    previous = dashboard_known_before(spark, table_dir, f"{run_dir}/before", since)
+    return refresh_dashboard_job(spark, table_dir, f"{run_dir}/after", previous, since).read(spark, "owner_stats")
+
+
 def clean_payments_job(spark: SparkSession, table_dir: str, run_dir: str) -> JobResult:
     """Deduplicate payments; ok ones go to a clean table, the rest to a quarantine with their status."""
     t = Tables(spark, table_dir)
