@@ -25,19 +25,24 @@ def tenants_with_news(bills: DataFrame, payments: DataFrame, settings: DataFrame
             .unionByName(tenants.join(old_summary, "tenant_id", "left_anti").select("tenant_id")).distinct())
 
 
+def _with_news(rows: DataFrame, news: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows of the tenants in ``news`` (``left_anti``: of all others). Rows without a tenant count as one tenant's."""
+    return rows.join(news, rows["tenant_id"].eqNullSafe(news["tenant_id"]), how)
+
+
 def reconcile_some(news: DataFrame, bills: DataFrame, payments: DataFrame, settings: DataFrame) -> DataFrame:
     """All bills of the tenants in ``news``, priced and matched with their payments."""
-    some = bills.join(news, "tenant_id", "left_semi")
+    some = _with_news(bills, news)
     return billing.reconcile(billing.price_bills(some, settings), payments.join(some.select("bill_id"), "bill_id", "left_semi"))
 
 
 def refresh_summary(old: DataFrame, news: DataFrame, reconciled: DataFrame, tenants: DataFrame) -> DataFrame:
     """The tenant summary as a full run would give it; ``reconciled`` holds the bills of the tenants in ``news``."""
-    kept = reports.totals_in_summary(old).join(news, "tenant_id", "left_anti")
+    kept = _with_news(reports.totals_in_summary(old), news, "left_anti")
     return reports.summary_from_totals(tenants, kept.unionByName(reports.bill_totals(reconciled)))
 
 
 def refresh_months(old: DataFrame, news: DataFrame, reconciled: DataFrame) -> DataFrame:
     """The monthly history as a full run would give it."""
     new = reports.monthly_history(reconciled)
-    return old.join(news, "tenant_id", "left_anti").select(new.columns).unionByName(new)
+    return _with_news(old, news, "left_anti").select(new.columns).unionByName(new)

@@ -44,7 +44,8 @@ def bill_totals(reconciled: DataFrame) -> DataFrame:
 def totals_in_summary(summary: DataFrame) -> DataFrame:
     """The ``bill_totals`` that a stored summary was made from."""
     last = F.struct(F.col("last_bill_date").alias("bill_date"), F.col("last_bill_status").alias("status"), F.col("last_bill_amount").alias("amount"))
-    return summary.select("tenant_id", "bills", "billed", "paid", "avg_units", last.alias("__last"))
+    # A tenant stored twice has the same totals twice.
+    return summary.select("tenant_id", "bills", "billed", "paid", "avg_units", last.alias("__last")).dropDuplicates(["tenant_id"])
 
 
 def summary_from_totals(tenants: DataFrame, totals: DataFrame) -> DataFrame:

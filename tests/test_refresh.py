@@ -10,14 +10,23 @@ from meterflow.session import new_run_dir
 SINCE = "2025-06-24 00:00:00"
 
 
-def test_refresh_equals_a_full_run(spark, sf001):
-    old = jobs.dashboard_known_before(spark, sf001, new_run_dir(spark, "t"), SINCE)
-    new = jobs.refresh_dashboard_job(spark, sf001, new_run_dir(spark, "t"), old, SINCE)
-    full = jobs.owner_dashboard_job(spark, sf001, new_run_dir(spark, "t"))
+def refreshed_like_full(spark, table_dir):
+    old = jobs.dashboard_known_before(spark, table_dir, new_run_dir(spark, "t"), SINCE)
+    new = jobs.refresh_dashboard_job(spark, table_dir, new_run_dir(spark, "t"), old, SINCE)
+    full = jobs.owner_dashboard_job(spark, table_dir, new_run_dir(spark, "t"))
     for name in ("tenant_summary", "monthly_history", "owner_stats"):
         a, b = new.read(spark, name), full.read(spark, name)
         assert a.columns == b.columns
         assert a.exceptAll(b).count() == b.exceptAll(a).count() == 0, name
+    return old, new, full
+
+
+def test_refresh_with_nulls_and_repeated_rows(spark, data_root):
+    refreshed_like_full(spark, str(data_root / "odd"))
+
+
+def test_refresh_equals_a_full_run(spark, sf001):
+    old, new, full = refreshed_like_full(spark, sf001)
     # The cases that matter are there: late payments of older bills, and tenants with a newer last bill.
     t = Tables(spark, sf001)
     since = F.lit(SINCE).cast("timestamp")
