@@ -39,6 +39,9 @@ SLICE_SCHEMA = ("slice string, doc_ids array<bigint>, n_a array<bigint>, n_b arr
                 "piece_pairs array<int>, pairs array<bigint>, pair_links array<bigint>")
 #: A slice is one row, and its arrays take a few times as much memory as its texts.
 SLICE_BYTES = 1 << 20
+#: Parquet is written and read by the row group, of a hundred rows at least where the file doesn't end before. So many slices
+#: take hundreds of megabytes in each task.
+SLICES_IN_FILE = 8
 #: The libraries' own results take about a kilobyte for each piece.
 PIECES_AT_ONCE = 10_000
 RESULT_SCHEMA = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
@@ -201,7 +204,7 @@ def align_tokenizers(docs: DataFrame, byte_path: str, piece_path: str) -> DataFr
     spark = docs.sparkSession
     send_package(spark)
     path = new_run_dir(spark, "aligned-slices")
-    doc_texts(docs).mapInArrow(_slices(byte_path, piece_path), SLICE_SCHEMA).write.parquet(path)
+    doc_texts(docs).mapInArrow(_slices(byte_path, piece_path), SLICE_SCHEMA).write.option("maxRecordsPerFile", SLICES_IN_FILE).parquet(path)
     slices = lambda: spark.read.schema(SLICE_SCHEMA).parquet(path)
     seen = slices().select("slice", F.posexplode(F.arrays_zip("pairs", "pair_links")).alias("place", "seen")).select(
         "slice", "place", F.col("seen.pairs").alias("pair"), F.col("seen.pair_links").alias("links"))

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -131,6 +132,15 @@ def test_alignment_equals_a_search_over_all_token_pairs(spark):
                                  sum(count[p] for p in near), digest), texts[i]
 
 
+def test_files_hold_few_slices(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_alignment, "SLICE_BYTES", 1)
+    monkeypatch.setattr(token_alignment, "new_run_dir", lambda *_: str(tmp_path / "slices"))
+    docs = table(spark, [f"text {i}" for i in range(50)]).coalesce(1)
+    assert token_alignment.align_tokenizers(docs, BYTE, PIECE).count() == 50
+    rows = [pq.read_metadata(file).num_rows for file in (tmp_path / "slices").glob("*.parquet")]
+    assert sum(rows) == 50 and max(rows) <= 8
+
+
 def test_pointers_end_at_the_last_token_of_a_group():
     rng = np.random.default_rng(2)
     for _ in range(50):
