@@ -118,12 +118,11 @@ def paid_per_bill(payments: DataFrame) -> DataFrame:
     """Total paid per bill_id, each payment counted once.
 
     Copies of a payment are whole-row equal, so grouping by (bill_id,
-    payment_id) removes them. Payments are shuffled once, by bill_id: that
-    partitioning satisfies both aggregations and a sort-merge join to bills,
-    where grouping first by (bill_id, payment_id) would shuffle twice.
+    payment_id) removes them. That has a shuffle of its own: dealt by bill_id
+    from the start, one task would hold the payments, the totals and both
+    sides of a join to bills at the same time.
     """
-    once = (payments.repartition("bill_id").groupBy("bill_id", "payment_id")
-            .agg(F.max("amount").alias("amount")))
+    once = payments.groupBy("bill_id", "payment_id").agg(F.max("amount").alias("amount"))
     return once.groupBy("bill_id").agg(F.sum("amount").cast("decimal(20,2)").alias("paid"))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.money import ratio
 from meterflow.functions.timeutil import date_lit, month_index, year_month
+from meterflow.session import materialize
 
 D20 = "decimal(20,2)"
 
@@ -260,17 +261,24 @@ def property_occupancy(tenants: DataFrame, bills: DataFrame, as_of) -> DataFrame
 
 
 def revenue_rollup(reconciled: DataFrame, tenants: DataFrame) -> DataFrame:
-    """Billed and paid with subtotals by (owner, property, month), (owner, property), owner and overall."""
+    """Billed and paid with subtotals by (owner, property, month), (owner, property), owner and overall.
+
+    Bills are grouped once, and the subtotals come from those groups. A
+    ``rollup`` would hold four copies of each bill's group in memory.
+    """
     t = tenants.select(F.col("tenant_id").alias("__tid"), "property_name")
-    b = (reconciled.join(t, reconciled["tenant_id"] == t["__tid"], "left")
-         .withColumn("ym", year_month(F.col("bill_date"))))
-    r = b.rollup("user_id", "property_name", "ym").agg(
-        F.count("*").alias("bills"),
-        _sum0(F.col("amount"), "decimal(22,2)").alias("billed"),
-        _sum0(F.col("paid"), "decimal(22,2)").alias("paid"),
-        F.grouping_id().alias("__gid"))
-    level = (F.lit(3) - F.bit_count(F.col("__gid"))).cast("int")
-    return r.select(level.alias("level"), "user_id", "property_name", "ym", "bills", "billed", "paid")
+    by = ["user_id", "property_name", "ym"]
+    months = materialize(reconciled.join(t, reconciled["tenant_id"] == t["__tid"], "left")
+                         .withColumn("ym", year_month(F.col("bill_date"))).groupBy(*by).agg(
+        F.count("*").alias("bills"), _sum0(F.col("amount"), "decimal(22,2)").alias("billed"), _sum0(F.col("paid"), "decimal(22,2)").alias("paid")))
+
+    def subtotals(level: int) -> DataFrame:
+        sums = months.groupBy(*by[:level]).agg(F.sum("bills").alias("bills"), *[F.sum(c).cast("decimal(22,2)").alias(c) for c in ("billed", "paid")])
+        return sums.where(F.col("bills").isNotNull()).select(
+            F.lit(level).alias("level"), *by[:level], *[F.lit(None).cast(months.schema[c].dataType).alias(c) for c in by[level:]], "bills", "billed", "paid")
+
+    return (months.select(F.lit(3).alias("level"), *by, "bills", "billed", "paid")
+            .unionByName(subtotals(2)).unionByName(subtotals(1)).unionByName(subtotals(0)))
 
 
 def tenant_churn_by_month(tenants: DataFrame) -> DataFrame:

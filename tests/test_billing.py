@@ -116,3 +116,11 @@ def test_a_bill_with_very_many_sharers_is_split_in_several_tasks(spark):
         assert shares.groupBy(F.spark_partition_id()).count().count() > 1
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_rollup_makes_no_copies_of_bills(spark):
+    from meterflow.operators import reports
+    rec = billing.reconcile(billing.price_bills(make(spark, "bills", []), make(spark, "user_settings", [])), make(spark, "payments", []))
+    found = reports.revenue_rollup(rec, make(spark, "tenants", []))
+    assert found.collect() == []
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
