@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from meterflow.functions.ordering import position, prior_sum
 from meterflow.functions.plan_catalog import plan_attr
 from meterflow.operators.conversations import valid_history_turn
+from meterflow.operators.questions import tenants_named
+from meterflow.session import materialize
 
 # Lines in one part of a context document.
 PART_ITEMS = 200
@@ -157,30 +159,37 @@ def request_history(requests: DataFrame, messages: DataFrame, turns: int = 20, c
 ASKED_HEADING = "\n\nTenants in the question\n"
 
 
-def _asked_notes(links: DataFrame, notes: DataFrame) -> DataFrame:
-    """Per request, the notes of the tenants that its question names: request_id, asked."""
-    named = links.where(F.col("by_name") | F.col("by_room")).select("request_id", "tenant_id")
-    return named.join(notes, "tenant_id").groupBy("request_id").agg(
-        F.array_join(F.sort_array(F.collect_list(F.struct("tenant_id", "note")))["note"], "\n").alias("asked"))
+def _reaching(classified: DataFrame, named: DataFrame) -> DataFrame:
+    """Requests that reach the model, and the names and rooms in their questions (NULL without any)."""
+    reach = classified.where(F.col("outcome").isin("answered", "provider_failed")).select(
+        "request_id", "user_id", "conv_id", "upto_turn", "effective_plan_id")
+    return reach.join(named.select("request_id", "named"), "request_id", "left")
 
 
-def _reaching(classified: DataFrame) -> DataFrame:
-    """Requests that reach the model."""
-    return classified.where(F.col("outcome").isin("answered", "provider_failed"))
+def _asked(reach: DataFrame, known: DataFrame, notes: DataFrame) -> DataFrame:
+    """Notes on the tenants meant, found once for all questions of an owner that name the same: user_id, named and the columns of ``notes``."""
+    sets = reach.where(F.col("named").isNotNull()).select("user_id", "named").distinct()
+    return tenants_named(sets, known).select("user_id", "named", "tenant_id").join(notes, "tenant_id")
 
 
-def build_chat_requests(classified: DataFrame, messages: DataFrame, contexts: DataFrame, links: DataFrame, notes: DataFrame,
-                        preamble: str = DEFAULT_PREAMBLE, temperature: float = 0.25) -> DataFrame:
+def build_chat_requests(classified: DataFrame, messages: DataFrame, contexts: DataFrame, named: DataFrame, known: DataFrame, notes: DataFrame,
+                        preamble: str = DEFAULT_PREAMBLE, temperature: float = 0.25, share: int = 20) -> DataFrame:
     """Model requests for every request that reaches the model (answered or provider_failed).
 
     The system prompt is the preamble, the owner's short document, and all
-    notes on the tenants whose name or room stands in the question (``links``
-    and ``notes``), whatever the owner's size.
+    notes on the tenants whose name or room stands in the question (``named``,
+    ``known`` and ``notes``), whatever the owner's size.
+
+    Documents are joined last, once for each ``share`` requests of an owner. So
+    whole prompts are never shuffled, and a large owner's are put together in many tasks.
     """
-    reach = _reaching(classified)
-    ctx = contexts.select(F.col("user_id").alias("__o"), "context")
-    j = (reach.join(request_history(reach, messages), "request_id", "left").join(_asked_notes(links, notes), "request_id", "left")
-         .join(ctx, reach["user_id"] == ctx["__o"], "left"))
+    in_order = Window.partitionBy("user_id").orderBy("request_id")
+    reach = materialize(_reaching(classified, named).withColumn("share", F.floor((F.row_number().over(in_order) - 1) / share)))
+    asked = _asked(reach, known, notes).groupBy("user_id", "named").agg(
+        F.array_join(F.sort_array(F.collect_list(F.struct("tenant_id", "note")))["note"], "\n").alias("asked"))
+    owners = reach.select("user_id", "share").distinct().join(contexts.select("user_id", "context"), "user_id")
+    j = (reach.join(request_history(reach, messages), "request_id", "left").join(asked, ["user_id", "named"], "left")
+         .join(owners, ["user_id", "share"], "left"))
     empty_hist = F.array().cast("array<struct<role:string,content:string>>")
     system = F.concat(F.lit(preamble + "\n\n"), F.coalesce("context", F.lit("")), F.coalesce(F.concat(F.lit(ASKED_HEADING), "asked"), F.lit("")))
     return j.select("request_id", "user_id", system.alias("system_prompt"),
@@ -189,18 +198,17 @@ def build_chat_requests(classified: DataFrame, messages: DataFrame, contexts: Da
                     F.lit(float(temperature)).alias("temperature"))
 
 
-def chat_request_sizes(classified: DataFrame, messages: DataFrame, contexts: DataFrame, links: DataFrame, notes: DataFrame,
+def chat_request_sizes(classified: DataFrame, messages: DataFrame, contexts: DataFrame, named: DataFrame, known: DataFrame, notes: DataFrame,
                        preamble: str = DEFAULT_PREAMBLE) -> DataFrame:
     """Characters of each model request's system prompt and history, from the lengths of their pieces; no prompt is put together."""
-    reach = _reaching(classified).select("request_id", "user_id", "conv_id", "upto_turn")
+    reach = materialize(_reaching(classified, named))
     size = F.aggregate("history", F.lit(0).cast("long"), lambda total, said: total + F.length(said["content"]))
     history = request_history(reach, messages).select("request_id", size.alias("history"))
-    named = links.where(F.col("by_name") | F.col("by_room")).select("request_id", "tenant_id")
     # Each note but the first has a line break before it.
-    asked = named.join(notes.select("tenant_id", F.length("note").alias("n")), "tenant_id").groupBy("request_id").agg(
+    asked = _asked(reach, known, notes.select("tenant_id", F.length("note").alias("n"))).groupBy("user_id", "named").agg(
         (F.sum(F.col("n") + 1) - 1 + len(ASKED_HEADING)).alias("asked"))
     owner = contexts.select("user_id", F.length("context").alias("n"))
-    return (reach.join(history, "request_id", "left").join(asked, "request_id", "left").join(owner, "user_id", "left")
+    return (reach.join(history, "request_id", "left").join(asked, ["user_id", "named"], "left").join(owner, "user_id", "left")
             .select("user_id", (len(preamble) + 2 + F.coalesce("n", F.lit(0)) + F.coalesce("asked", F.lit(0))).alias("system"),
                     F.coalesce("history", F.lit(0)).alias("history")))
 

@@ -42,8 +42,8 @@ class JobResult:
         return reader.load(self.outputs[name])
 
 
-def _write(res: JobResult, df: DataFrame, run_dir: str, name: str, fmt: str = "parquet") -> str:
-    res.outputs[name] = write_snapshot(df, run_dir, name, fmt)
+def _write(res: JobResult, df: DataFrame, run_dir: str, name: str, fmt: str = "parquet", **options) -> str:
+    res.outputs[name] = write_snapshot(df, run_dir, name, fmt, **options)
     return res.outputs[name]
 
 
@@ -456,16 +456,13 @@ def handle_chat_requests(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def build_chat_requests_job(spark: SparkSession, table_dir: str, run_dir: str, as_of=q.AS_OF,
                             preamble: str = context.DEFAULT_PREAMBLE) -> JobResult:
-    """Write the batch-inference dataset as JSON lines."""
+    """Write the batch-inference dataset as gzipped JSON lines."""
     t = Tables(spark, table_dir)
-    classified = materialize(q.classified_requests(t, as_of))
     messages = conversations.dedupe_messages(t.messages)
-    ds = context.build_chat_requests(classified, messages, *q.prompt_parts(t, messages), preamble)
-    # Joining contexts puts a large owner's prompts (one context copy per
-    # request) in one partition; spread rows by request before encoding.
-    ds = ds.repartition("request_id")
+    ds = context.build_chat_requests(q.classified_requests(t, as_of), messages, *q.prompt_parts(t, messages), preamble)
     res = JobResult()
-    _write(res, ds, run_dir, "chat_requests", fmt="json")
+    # An owner's document stands in each of the owner's prompts, so they shrink to a fraction.
+    _write(res, ds, run_dir, "chat_requests", fmt="json", compression="gzip")
     return res
 
 

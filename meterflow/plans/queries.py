@@ -374,18 +374,24 @@ def daily_active_askers_approx(spark: SparkSession, table_dir: str) -> DataFrame
 # assistant context
 
 def owner_context(t: Tables, rec: DataFrame | None = None) -> DataFrame:
-    rec = materialize(reconciled(t)) if rec is None else rec
+    rec = bills_in_context(t) if rec is None else rec
     summ = materialize(summary_of(t, rec))
     return context.build_owner_context(reports.owner_stats(summ), summ, reports.recent_bills(rec, t.tenants),
                                        reports.monthly_history(rec), t.tenants)
 
 
-def prompt_parts(t: Tables, messages: DataFrame, rec: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """What chat prompts are made of: each owner's short document, the tenants that questions name, and the notes on each tenant."""
-    rec = materialize(reconciled(t)) if rec is None else rec
+def bills_in_context(t: Tables) -> DataFrame:
+    """Reconciled bills, stored with the columns that context documents use."""
+    return materialize(reconciled(t).select("bill_id", "user_id", "tenant_id", "bill_date", "units", "amount", "paid", "status", "pump", "slab", "notes"))
+
+
+def prompt_parts(t: Tables, messages: DataFrame, rec: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """What chat prompts are made of: each owner's short document, the names and rooms in questions, those of each tenant, and the notes on each tenant."""
+    rec = bills_in_context(t) if rec is None else rec
     summ, monthly = materialize(summary_of(t, rec)), materialize(reports.monthly_history(rec))
     owners = context.build_prompt_context(reports.owner_stats(summ), summ, reports.recent_bills(rec, t.tenants), monthly)
-    return owners, questions.link_questions(t.requests, messages, t.tenants), context.tenant_notes(summ, monthly)
+    known = materialize(questions.tenant_values(t.tenants, ("name", "room")))
+    return owners, questions.named_values(t.requests, messages, known), known, context.tenant_notes(summ, monthly)
 
 
 def link_questions_to_tenants(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -75,8 +75,8 @@ def load_conformed(spark: SparkSession, table_dir: str, table: str) -> DataFrame
     return reduce(DataFrame.unionByName, parts)
 
 
-def write_snapshot(df: DataFrame, run_dir: str, name: str, fmt: str = "parquet") -> str:
+def write_snapshot(df: DataFrame, run_dir: str, name: str, fmt: str = "parquet", **options) -> str:
     """Write ``df`` as a new snapshot folder ``run_dir/name``; never overwrites."""
     path = f"{run_dir.rstrip('/')}/{name}"
-    df.write.mode("errorifexists").format(fmt).save(path)
+    df.write.mode("errorifexists").format(fmt).options(**options).save(path)
     return path

@@ -75,3 +75,10 @@ def test_sizes_are_those_of_the_prompts(spark, sf0001):
         want[r.user_id] = (old[0] + 1, max(old[1], history), max(old[2], history + len(r.system_prompt)))
     got = {r.user_id: (r.requests, r.max_history_chars, r.max_prompt_chars) for r in jobs.owner_context_size_report(spark, sf0001).collect()}
     assert {k: v for k, v in got.items() if v[0]} == want
+
+
+def test_prompts_are_stored_compressed(spark, sf0001, tmp_path):
+    found = jobs.build_chat_requests_job(spark, sf0001, str(tmp_path))
+    files = [f for f in (tmp_path / "chat_requests").iterdir() if f.name.startswith("part-")]
+    assert files and all(f.name.endswith(".json.gz") for f in files)
+    assert found.read(spark, "chat_requests", "json", jobs.CHAT_REQUEST_SCHEMA).where("system_prompt IS NULL").count() == 0
