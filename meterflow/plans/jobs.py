@@ -478,6 +478,6 @@ def build_chat_requests(spark: SparkSession, table_dir: str) -> DataFrame:
 def owner_context_size_report(spark: SparkSession, table_dir: str) -> DataFrame:
     """Sizes of each owner's context document and chat prompts, to find those that outgrow the model's window."""
     t = Tables(spark, table_dir)
-    messages, rec = conversations.dedupe_messages(t.messages), materialize(q.reconciled(t))
-    sizes = context.chat_request_sizes(materialize(q.classified_requests(t)), messages, *q.prompt_parts(t, messages, rec))
+    messages, rec = conversations.dedupe_messages(t.messages), q.bills_in_context(t)
+    sizes = context.chat_request_sizes(q.classified_requests(t), messages, *q.prompt_parts(t, messages, rec))
     return context.context_sizes(t.tenants, q.owner_context(t, rec), sizes)

@@ -82,3 +82,11 @@ def test_prompts_are_stored_compressed(spark, sf0001, tmp_path):
     files = [f for f in (tmp_path / "chat_requests").iterdir() if f.name.startswith("part-")]
     assert files and all(f.name.endswith(".json.gz") for f in files)
     assert found.read(spark, "chat_requests", "json", jobs.CHAT_REQUEST_SCHEMA).where("system_prompt IS NULL").count() == 0
+
+
+def test_questions_that_name_the_same_share_their_notes(spark):
+    known = spark.createDataFrame([(t, 1, [("r1", "by_room"), (f"t{t}", "by_name")]) for t in range(5)],
+                                  "tenant_id long, user_id long, known array<struct<value string, kind string>>")
+    reach = spark.createDataFrame([(r, 1, ["r1", "t2"]) for r in range(40)] + [(99, 1, None)], "request_id long, user_id long, named array<string>")
+    notes = spark.createDataFrame([(t, 10) for t in range(5)], "tenant_id long, n int")
+    assert sorted(r.tenant_id for r in context._asked(reach, known, notes).collect()) == [0, 1, 2, 3, 4]
