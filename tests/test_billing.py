@@ -119,7 +119,6 @@ def test_a_bill_with_very_many_sharers_is_split_in_several_tasks(spark):
 
 
 def test_rollup_makes_no_copies_of_bills(spark):
-    from meterflow.operators import reports
     rec = billing.reconcile(billing.price_bills(make(spark, "bills", []), make(spark, "user_settings", [])), make(spark, "payments", []))
     found = reports.revenue_rollup(rec, make(spark, "tenants", []))
     assert found.collect() == []
