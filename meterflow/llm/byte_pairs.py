@@ -21,7 +21,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from meterflow.llm.common import doc_texts, ranges, text_slices
+from meterflow.llm.common import doc_texts, give_back_memory, ranges, text_slices
 from meterflow.llm.word_codes import WordCodes, send_package
 
 #: The split pattern that belongs to the rank files.
@@ -29,6 +29,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Longer words go through a heap, since the query takes a step for every merge.
 LONGEST_QUERIED = 256
 WORDS_PER_QUERY = 25_000
+#: Bytes of text that are encoded and decoded at a time, which takes some 100 times as much memory.
+SLICE_BYTES = 1 << 19
 
 MERGE_QUERY = """
 WITH RECURSIVE token(word, pos, next_pos, id, step) AS (
@@ -91,7 +93,7 @@ def merge_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class BytePairs:
-    """One rank file's merges and vocabulary in an in-memory DuckDB of a worker."""
+    """One rank file's merges and vocabulary, queried in an in-memory DuckDB of a worker."""
 
     def __init__(self, rank_path: str, pattern: str = SPLIT):
         with open(rank_path, "rb") as lines:
@@ -100,14 +102,25 @@ class BytePairs:
         self.bytes = np.array([self.ranks[bytes([i])] for i in range(256)], dtype=np.int32)
         pairs = [(self.ranks[t[:i]], self.ranks[t[i:]], rank) for t, rank in self.ranks.items()
                  for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks]
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
-        self._table("pairs", dict(zip(("first", "second", "merged"), np.array(pairs, dtype=np.int32).T)))
-        self.db.execute("CREATE TABLE merge AS FROM pairs")
-        self._table("pieces", {"id": np.array(list(self.ranks.values()), dtype=np.int32),
-                               "piece": pa.array(list(self.ranks), pa.binary())})
-        self.db.execute("CREATE TABLE vocabulary AS FROM pieces")
+        self.pairs = dict(zip(("first", "second", "merged"), np.array(pairs, dtype=np.int32).T))
+        self.pieces = {"id": np.array(list(self.ranks.values()), dtype=np.int32), "piece": pa.array(list(self.ranks), pa.binary())}
         self.words = WordCodes(self.encode, most=500_000)
 
+    @functools.cached_property
+    def db(self) -> duckdb.DuckDBPyConnection:
+        """The database, made when it is first needed and again after :meth:`close`."""
+        db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+        for name, columns in (("merge", self.pairs), ("vocabulary", self.pieces)):
+            db.register("given", pa.table(columns))
+            db.execute(f"CREATE TABLE {name} AS FROM given")
+        return db
+
+    def close(self) -> None:
+        """Drop the database, which keeps the memory of its largest query as long as it is open. Known words stay."""
+        if "db" in self.__dict__:
+            self.db.close()
+            del self.db
+
     def _table(self, name: str, columns: dict) -> None:
         self.db.register(name, pa.table(columns))
 
@@ -173,9 +186,13 @@ def _coded(batches: Iterator[pa.RecordBatch], rank_path: str) -> Iterator[tuple[
     """For slices of documents: doc_id, all ids, where each document's ids start and end, and the bytes decoded from them."""
     from meterflow.llm.byte_pairs import byte_pairs
     pairs = byte_pairs(rank_path)
-    for part in text_slices(batches, max_bytes=1 << 20):
-        ids, lengths = pairs.words.ids(part["text"].to_pylist())
-        yield part["doc_id"], ids, np.concatenate(([0], np.cumsum(lengths))), pairs.decode(ids, lengths)
+    for batch in batches:
+        give_back_memory()
+        for part in text_slices(iter([batch]), max_bytes=SLICE_BYTES):
+            ids, lengths = pairs.words.ids(part["text"].to_pylist())
+            yield part["doc_id"], ids, np.concatenate(([0], np.cumsum(lengths))), pairs.decode(ids, lengths)
+        pairs.close()
+    give_back_memory()
 
 
 def encode_documents(docs: DataFrame, rank_path: str) -> DataFrame:

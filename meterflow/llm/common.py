@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +31,18 @@ def packed(docs: DataFrame) -> DataFrame:
                        F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_key(F.col("text")).alias("text_key")).alias("row"))
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system.
+
+    Python workers outlive their tasks. What Arrow's pool and the C library
+    keep for later use would be missing to the executor meanwhile.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str | int = "text",
                 max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each slice holds about ``max_bytes`` of text, one row at least."""

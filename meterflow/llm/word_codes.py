@@ -22,13 +22,19 @@ Encode = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
 
 class _Codes(dict):
-    """Piece to number. A piece after an unsafe cut (white space follows the space) has no number."""
+    """Piece to number. A piece after an unsafe cut (white space follows the space) has no number.
+
+    New pieces are numbered in ``fresh``, so that those which aren't kept never make the large dictionary grow.
+    """
+
+    def __init__(self):
+        super().__init__()
+        self.fresh: dict[str, int] = {}
 
     def __missing__(self, piece: str) -> int:
         if not piece or (piece[0].isspace() and piece[-1] != " "):
             return -1
-        code = self[piece] = len(self)
-        return code
+        return self.fresh.setdefault(piece, len(self) + len(self.fresh))
 
 
 class WordCodes:
@@ -55,7 +61,7 @@ class WordCodes:
             pieces += found
         known = len(self.codes)
         codes = np.fromiter(map(self.codes.__getitem__, pieces), dtype=np.int64, count=len(pieces))
-        fresh = list(self.codes)[known:] if len(self.codes) > known else []
+        fresh, self.codes.fresh = self.codes.fresh, {}
         row = np.repeat(np.arange(len(texts)), counts)
         odd = np.unique(row[codes < 0])
         # Texts with an unsafe cut are encoded whole; each stands as one piece.
@@ -71,10 +77,8 @@ class WordCodes:
         taken = all_length[codes]
         ids = all_flat[ranges(starts[codes], taken)]
         per_text = np.bincount(row, weights=taken, minlength=len(texts)).astype(np.int64)
-        if len(self.codes) > self.most:
-            for piece in fresh:
-                del self.codes[piece]
-        elif fresh:
+        if fresh and known + len(fresh) <= self.most:
+            self.codes.update(fresh)
             self.length = all_length[:known + len(fresh)]
             self.flat = all_flat[:int(self.length.sum())]
         return ids, per_text

@@ -5,16 +5,18 @@ import hashlib
 import math
 import os
 import random
+import sys
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from meterflow.llm import byte_pairs, embedding_links, quality_model, shards, source_mix, token_files
+from meterflow.llm import byte_pairs, embedding_links, quality_model, shards, source_mix, token_files, word_codes
 
 RANKS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.tiktoken")
 ODD = [None, "", " ", "  two  spaces ", "\n\n a\n b", "don't  stop now x", "a" * 3000, "ab" * 700 + "!?" * 300, "你好 мир 🙂🙂 é", "<|endoftext|> x",
@@ -46,6 +48,24 @@ def test_long_words_merge_like_short_ones():
     assert [x.tolist() for x in pairs.merge(words)] == [byte_pairs.merge_long_word(w, pairs.ranks) for w in words]
 
 
+def test_workers_keep_words_but_no_database_between_tasks():
+    texts = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": ["unwonted gallimaufry", "a gallimaufry"]})
+    first, again = ([(ids.tolist(), data) for _, ids, _, data in byte_pairs._coded(iter([texts]), RANKS)] for _ in range(2))
+    assert first == again and first[0][1] == [b"unwonted gallimaufry", b"a gallimaufry"]
+    pairs = byte_pairs.byte_pairs(RANKS)
+    assert "gallimaufry" in pairs.words.codes and "db" not in vars(pairs)
+
+
+def test_full_word_cache_stops_growing():
+    words = word_codes.WordCodes(lambda texts: (np.array([len(t) for t in texts], dtype=np.uint32), np.ones(len(texts), dtype=np.int64)), most=1000)
+    words.ids([" ".join(f"known{i}" for i in range(990))])
+    size = sys.getsizeof(words.codes)
+    for n in range(20):
+        ids, counts = words.ids([" ".join(f"new{n}-{i}" for i in range(500)) + " known1 new"])
+        assert counts.tolist() == [502] and ids[-2:].tolist() == [len(" known1"), len(" new")]
+    assert len(words.codes) == 990 and sys.getsizeof(words.codes) == size
+
+
 @pytest.mark.parametrize("plain", [False, True])
 def test_token_files_round_trip(spark, tmp_path, plain):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
