@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 
@@ -37,17 +38,20 @@ class PieceNumbers:
             self.forget()
         found = [text.split(" ") for text in texts]
         # Splitting at all spaces is right unless white space follows one, or the text begins with one.
-        wrong = {piece for pieces in found for piece in pieces if not piece or piece[0].isspace()}
+        distinct = dict.fromkeys(chain.from_iterable(found))
+        wrong = {piece for piece in distinct if not piece or piece[0].isspace()}
         if wrong:
             found = [pieces if wrong.isdisjoint(pieces) else CUT.split(text) for pieces, text in zip(found, texts)]
         if self.mark_opening:
             for pieces in found:
                 pieces[0] += OPENING
-        new = list(dict.fromkeys(piece for pieces in found for piece in pieces if piece not in self.known))
+        if wrong or self.mark_opening:
+            distinct = dict.fromkeys(chain.from_iterable(found))
+        new = [piece for piece in distinct if piece not in self.known]
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
         self.learn(new)
         counts = np.array([len(pieces) for pieces in found], dtype=np.int64)
-        numbers = np.fromiter((self.known[piece] for pieces in found for piece in pieces), dtype=np.int64, count=int(counts.sum()))
+        numbers = np.fromiter(map(self.known.__getitem__, chain.from_iterable(found)), dtype=np.int64, count=int(counts.sum()))
         return numbers, counts
 
 

@@ -18,9 +18,9 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import os
 import uuid
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -42,8 +42,10 @@ SLICE_BYTES = 1 << 20
 #: Parquet is written and read by the row group, of a hundred rows at least where the file doesn't end before. So many slices
 #: take hundreds of megabytes in each task.
 SLICES_IN_FILE = 8
-#: The libraries' own results take about a kilobyte for each piece.
+#: The libraries' own results take up to a kilobyte for each piece.
 PIECES_AT_ONCE = 10_000
+#: So many pieces are encoded as one text. Each as a text of its own takes the byte-level library about twice as long.
+PIECES_IN_RUN = 100
 RESULT_SCHEMA = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
 
 
@@ -74,46 +76,73 @@ class Aligner:
     """Aligns pieces of text once and remembers their token pairs and the text of their groups."""
 
     def __init__(self, byte_path: str, piece_path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
         import sentencepiece
-        from tokenizers import Tokenizer, decoders
-        self.byte_model = Tokenizer.from_file(byte_path)
-        self.byte_model.encode_special_tokens = True
-        self.piece_model = sentencepiece.SentencePieceProcessor(model_file=piece_path)
+        from tokenizers import Tokenizer
+        byte_model = Tokenizer.from_file(byte_path)
+        byte_model.encode_special_tokens = True
+        piece_model = sentencepiece.SentencePieceProcessor(model_file=piece_path)
+        #: Each side's ids of texts that begin with a space. The second side adds that space itself.
+        self.encode = [lambda texts: [found.ids for found in byte_model.encode_batch_fast(texts, add_special_tokens=False)],
+                       lambda texts: piece_model.encode([text[1:] for text in texts], num_threads=1)]
         # Every character of a byte-level token stands for one byte: the visible Latin-1 characters for themselves, the rest in order from 256.
         visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
         byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in visible)}
-        byte_tokens = {i: bytes(map(byte_of.get, name)) for name, i in self.byte_model.get_vocab(with_added_tokens=False).items()}
-        names = [self.piece_model.id_to_piece(i) for i in range(self.piece_model.get_piece_size())]
+        byte_tokens = {i: bytes(map(byte_of.get, name)) for name, i in byte_model.get_vocab(with_added_tokens=False).items()}
+        names = [piece_model.id_to_piece(i) for i in range(piece_model.get_piece_size())]
         #: The bytes of each side's tokens by id.
         self.tokens = [[byte_tokens.get(i, b"") for i in range(max(byte_tokens) + 1)],
-                       [bytes([int(name[3:5], 16)]) if self.piece_model.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)]]
+                       [bytes([int(name[3:5], 16)]) if piece_model.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)]]
         self.sizes = [np.array([len(token) for token in side]) for side in self.tokens]
-        self.pieces = PieceNumbers(self._learn, self._forget, most=150_000)
+        most = max(map(len, self.tokens))
+        #: Each id in decimal digits, filled up with zero bytes.
+        self.digits = np.arange(most).astype(f"S{len(str(most))}").view(np.uint8).reshape(most, -1)
+        self.pieces = PieceNumbers(self._learn, self._forget, most=300_000)
         self._forget()
 
     def _forget(self) -> None:
         #: For each piece: tokens of either side, groups, links, and whether both sides hold the piece's bytes.
         self.counts = np.zeros((0, 5), dtype=np.int64)
-        self.groups: list[str] = []
+        self.groups: list[bytes] = []
         self.pairs = np.zeros(0, dtype=np.int64)
 
     def _learn(self, pieces: list[str]) -> None:
         for at in range(0, len(pieces), PIECES_AT_ONCE):
             self._align_pieces(pieces[at:at + PIECES_AT_ONCE])
 
+    def _encode(self, k: int, runs: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """One side's ids of all pieces, and how many each piece has: none if its tokens hold other bytes than the piece.
+
+        The pieces of a run are encoded as one text and told apart by their bytes. Where these differ, each piece is encoded alone.
+        """
+        ids, sizes = [], []
+        texts = ["".join([" " + piece for piece in run]) for run in runs]
+        for run, text, found in zip(runs, texts, self.encode[k](texts)):
+            if b"".join(map(self.tokens[k].__getitem__, found)) == text.encode():
+                ids.append(np.array(found, dtype=np.int64))
+                sizes += [1 + len(piece.encode()) for piece in run]
+            elif len(run) == 1:
+                sizes.append(0)
+            else:
+                found, counts = self._encode(k, [[piece] for piece in run])
+                ids.append(found)
+                sizes += np.where(counts, [1 + len(piece.encode()) for piece in run], 0).tolist()
+        flat = np.concatenate([np.zeros(0, dtype=np.int64), *ids])
+        return flat, np.diff(np.searchsorted(np.cumsum(self.sizes[k][flat]), np.cumsum(sizes), side="right"), prepend=0)
+
     def _align_pieces(self, pieces: list[str]) -> None:
-        spaced = [" " + piece for piece in pieces]
-        sides = [[found.ids for found in self.byte_model.encode_batch_fast(spaced, add_special_tokens=False)],
-                 self.piece_model.encode(pieces, num_threads=1)]
-        counts = np.ones((len(pieces), 5), dtype=np.int64)
-        for k, (side, tokens) in enumerate(zip(sides, self.tokens)):
-            counts[:, k] = [len(ids) for ids in side]
-            counts[:, 4] &= [b"".join([tokens[i] for i in ids]) == text.encode() for ids, text in zip(side, spaced)]
-        counts *= counts[:, 4:]
-        groups = [""] * len(pieces)
-        good = np.flatnonzero(counts[:, 4])
-        if len(good):
-            ids_a, ids_b = (np.fromiter(chain.from_iterable(side[i] for i in good.tolist()), dtype=np.int64) for side in sides)
+        # Next to a piece with white space at an end, or none but that, another one could change its tokens.
+        alone = [not piece or piece.strip() != piece for piece in pieces]
+        starts = [i for i in range(len(pieces)) if i % PIECES_IN_RUN == 0 or alone[i] or alone[i - 1]]
+        runs = [pieces[start:end] for start, end in zip(starts, [*starts[1:], len(pieces)])]
+        (ids_a, n_a), (ids_b, n_b) = (self._encode(k, runs) for k in range(2))
+        whole = (n_a > 0) & (n_b > 0)
+        ids_a, ids_b = ids_a[np.repeat(whole, n_a)], ids_b[np.repeat(whole, n_b)]
+        counts = np.zeros((len(pieces), 5), dtype=np.int64)
+        counts[whole, 0], counts[whole, 1], counts[:, 4] = n_a[whole], n_b[whole], whole
+        groups = [b""] * len(pieces)
+        if whole.any():
+            good = np.flatnonzero(whole)
             ends_a, ends_b = np.cumsum(self.sizes[0][ids_a]), np.cumsum(self.sizes[1][ids_b])
             last_a, last_b = last_tokens(ends_a, ends_b)
             piece_b = np.repeat(good, counts[good, 1])
@@ -127,16 +156,16 @@ class Aligner:
         self.groups += groups
         self.counts = np.concatenate([self.counts, counts])
 
-    @staticmethod
-    def _written(ids_a: np.ndarray, last_a: np.ndarray, ids_b: np.ndarray, last_b: np.ndarray, group_ends: np.ndarray,
-                 piece_b: np.ndarray) -> list[str]:
+    def _written(self, ids_a: np.ndarray, last_a: np.ndarray, ids_b: np.ndarray, last_b: np.ndarray, group_ends: np.ndarray,
+                 piece_b: np.ndarray) -> list[bytes]:
         """Each piece's groups as text: ids of a side parted by commas, sides by a bar, groups by semicolons."""
         order = np.argsort(np.concatenate([2 * last_a, 2 * last_b + 1]), kind="stable")
-        after_a = np.where(np.append(last_a[1:] != last_a[:-1], True), "|", ",")
+        after_a = np.where(np.append(last_a[1:] != last_a[:-1], True), ord("|"), ord(","))
         piece_ends = np.append(piece_b[1:] != piece_b[:-1], True)
-        after_b = np.where(piece_ends, "\n", np.where(group_ends, ";", ","))
-        ids, marks = np.concatenate([ids_a, ids_b])[order].tolist(), np.concatenate([after_a, after_b])[order].tolist()
-        return "".join(map(str.__add__, map(str, ids), marks)).split("\n")[:-1]
+        after_b = np.where(piece_ends, ord("\n"), np.where(group_ends, ord(";"), ord(",")))
+        marks = np.concatenate([after_a, after_b]).astype(np.uint8)
+        text = np.column_stack([self.digits[np.concatenate([ids_a, ids_b])], marks])[order]
+        return text[text > 0].tobytes().split(b"\n")[:-1]
 
     def align(self, doc_ids: pa.Array, texts: list[str]) -> pa.RecordBatch:
         """One row of :data:`SLICE_SCHEMA` for a slice of documents."""
@@ -145,13 +174,14 @@ class Aligner:
         numbers, n_pieces = numbers[np.repeat(whole, n_pieces)], np.where(whole, n_pieces, 0)
         totals = [per_text(self.counts[numbers, k], n_pieces) for k in range(4)]
         text_of, ends = self.groups.__getitem__, np.cumsum(n_pieces)
-        digests = [hashlib.sha256(";".join(map(text_of, numbers[end - n:end].tolist())).encode()).hexdigest() if n else ""
+        digests = [hashlib.sha256(b";".join(map(text_of, numbers[end - n:end].tolist()))).hexdigest() if n else ""
                    for end, n in zip(ends.tolist(), n_pieces.tolist())]
-        distinct, local, uses = np.unique(numbers, return_inverse=True, return_counts=True)
+        uses = np.bincount(numbers, minlength=len(self.counts))
+        distinct, local = np.flatnonzero(uses), (np.cumsum(uses > 0) - 1)[numbers]
         n_pairs = self.counts[distinct, 3]
         first = np.cumsum(self.counts[:, 3]) - self.counts[:, 3]
         pairs, piece_pairs = np.unique(self.pairs[ranges(first[distinct], n_pairs)], return_inverse=True)
-        found = np.bincount(piece_pairs, weights=np.repeat(uses, n_pairs), minlength=len(pairs)).astype(np.int64)
+        found = np.bincount(piece_pairs, weights=np.repeat(uses[distinct], n_pairs), minlength=len(pairs)).astype(np.int64)
         columns = [[uuid.uuid4().hex], [doc_ids], *[[x] for x in totals], [digests], [n_pieces], [local], [n_pairs], [piece_pairs], [pairs], [found]]
         types = [pa.string(), *[pa.list_(pa.int64())] * 5, pa.list_(pa.string()), *[pa.list_(pa.int32())] * 4, *[pa.list_(pa.int64())] * 2]
         return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, types)],

@@ -132,6 +132,19 @@ def test_alignment_equals_a_search_over_all_token_pairs(spark):
                                  sum(count[p] for p in near), digest), texts[i]
 
 
+def test_pieces_are_encoded_in_runs_and_aligned_as_if_alone(monkeypatch):
+    texts = [t or "" for t in ODD] + random_texts(120, 6) + ["plain words " * 3 + "▁mark " + "more words"]
+    rows = {}
+    for most in (1, 100):
+        monkeypatch.setattr(token_alignment, "PIECES_IN_RUN", most)
+        rows[most] = token_alignment.Aligner(BYTE, PIECE).align(list(range(len(texts))), texts).drop_columns(["slice"])
+    assert rows[1].equals(rows[100])
+    both, passed = token_alignment.Aligner(BYTE, PIECE), []
+    both.encode = [lambda texts, encode=encode: passed.extend(texts) or encode(texts) for encode in both.encode]
+    both.align([1], [" ".join(f"word{i}" for i in range(1000))])
+    assert len(passed) == 20
+
+
 def test_files_hold_few_slices(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(token_alignment, "SLICE_BYTES", 1)
     monkeypatch.setattr(token_alignment, "new_run_dir", lambda *_: str(tmp_path / "slices"))
