@@ -139,30 +139,33 @@ def request_history(requests: DataFrame, messages: DataFrame, turns: int = 20, c
 
     Turns are numbered within their conversation, and the same pass counts
     the turns up to each request. A request then looks up at most ``turns``
-    turns by number, however long its conversation is.
+    turns by number, however long its conversation is. Only the turns found
+    are joined with their texts.
     """
-    said = messages.where(valid_history_turn()).select(
-        "conv_id", F.col("turn").cast("long").alias("at"), F.lit(None).cast("long").alias("request_id"), "role",
-        F.substring("text", 1, chars).alias("content"))
-    asked = requests.select("conv_id", F.col("upto_turn").cast("long").alias("at"), "request_id",
-                            F.lit(None).cast("string").alias("role"), F.lit(None).cast("string").alias("content"))
+    said = messages.where(valid_history_turn()).select("conv_id", F.col("turn").cast("long").alias("at"), F.lit(None).cast("long").alias("request_id"))
+    asked = requests.select("conv_id", F.col("upto_turn").cast("long").alias("at"), "request_id")
     is_turn = F.col("request_id").isNull()
     counted = prior_sum(said.unionByName(asked), ["conv_id"], ["at", "request_id"], F.floor(F.col("at") / 1000),
                         is_turn.cast("long"), "number", inclusive=True)  # NULL request ids, the turns, sort first
     wanted = counted.where(~is_turn & (F.col("number") > 0)).select(
         "request_id", "conv_id", F.explode(F.sequence(F.greatest(F.lit(1), F.col("number") - turns + 1), F.col("number"))).alias("number"))
-    found = wanted.join(counted.where(is_turn).select("conv_id", "number", "role", "content"), ["conv_id", "number"])
-    return found.groupBy("request_id").agg(F.sort_array(F.collect_list(F.struct(
-        "number", F.struct("role", "content").alias("said"))))["said"].alias("history"))
+    texts = messages.where(valid_history_turn()).select(
+        "conv_id", F.col("turn").cast("long").alias("at"), F.struct("role", F.substring("text", 1, chars).alias("content")).alias("said"))
+    found = wanted.join(counted.where(is_turn).select("conv_id", "number", "at"), ["conv_id", "number"]).join(texts, ["conv_id", "at"])
+    return found.groupBy("request_id").agg(F.sort_array(F.collect_list(F.struct("number", "said")))["said"].alias("history"))
 
 
 ASKED_HEADING = "\n\nTenants in the question\n"
 
 
-def _reaching(classified: DataFrame, named: DataFrame) -> DataFrame:
-    """Requests that reach the model, and the names and rooms in their questions (NULL without any)."""
-    reach = classified.where(F.col("outcome").isin("answered", "provider_failed")).select(
+def reaching_model(classified: DataFrame) -> DataFrame:
+    """Requests that reach the model (answered or provider_failed)."""
+    return classified.where(F.col("outcome").isin("answered", "provider_failed")).select(
         "request_id", "user_id", "conv_id", "upto_turn", "effective_plan_id")
+
+
+def _with_named(reach: DataFrame, named: DataFrame) -> DataFrame:
+    """Requests with the names and rooms in their questions (NULL without any)."""
     return reach.join(named.select("request_id", "named"), "request_id", "left")
 
 
@@ -172,9 +175,9 @@ def _asked(reach: DataFrame, known: DataFrame, notes: DataFrame) -> DataFrame:
     return tenants_named(sets, known).select("user_id", "named", "tenant_id").join(notes, "tenant_id")
 
 
-def build_chat_requests(classified: DataFrame, messages: DataFrame, contexts: DataFrame, named: DataFrame, known: DataFrame, notes: DataFrame,
+def build_chat_requests(reaching: DataFrame, messages: DataFrame, contexts: DataFrame, named: DataFrame, known: DataFrame, notes: DataFrame,
                         preamble: str = DEFAULT_PREAMBLE, temperature: float = 0.25, share: int = 20) -> DataFrame:
-    """Model requests for every request that reaches the model (answered or provider_failed).
+    """Model requests for every request that reaches the model (see :func:`reaching_model`).
 
     The system prompt is the preamble, the owner's short document, and all
     notes on the tenants whose name or room stands in the question (``named``,
@@ -184,7 +187,7 @@ def build_chat_requests(classified: DataFrame, messages: DataFrame, contexts: Da
     whole prompts are never shuffled, and a large owner's are put together in many tasks.
     """
     in_order = Window.partitionBy("user_id").orderBy("request_id")
-    reach = materialize(_reaching(classified, named).withColumn("share", F.floor((F.row_number().over(in_order) - 1) / share)))
+    reach = materialize(_with_named(reaching, named).withColumn("share", F.floor((F.row_number().over(in_order) - 1) / share)))
     asked = _asked(reach, known, notes).groupBy("user_id", "named").agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("tenant_id", "note")))["note"], "\n").alias("asked"))
     owners = reach.select("user_id", "share").distinct().join(contexts.select("user_id", "context"), "user_id")
@@ -198,10 +201,10 @@ def build_chat_requests(classified: DataFrame, messages: DataFrame, contexts: Da
                     F.lit(float(temperature)).alias("temperature"))
 
 
-def chat_request_sizes(classified: DataFrame, messages: DataFrame, contexts: DataFrame, named: DataFrame, known: DataFrame, notes: DataFrame,
+def chat_request_sizes(reaching: DataFrame, messages: DataFrame, contexts: DataFrame, named: DataFrame, known: DataFrame, notes: DataFrame,
                        preamble: str = DEFAULT_PREAMBLE) -> DataFrame:
     """Characters of each model request's system prompt and history, from the lengths of their pieces; no prompt is put together."""
-    reach = materialize(_reaching(classified, named))
+    reach = materialize(_with_named(reaching, named))
     size = F.aggregate("history", F.lit(0).cast("long"), lambda total, said: total + F.length(said["content"]))
     history = request_history(reach, messages).select("request_id", size.alias("history"))
     # Each note but the first has a line break before it.

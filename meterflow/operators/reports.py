@@ -31,6 +31,18 @@ def tenant_summary(tenants: DataFrame, reconciled: DataFrame) -> DataFrame:
     return summary_from_totals(tenants, bill_totals(reconciled))
 
 
+def bills_that_count(bills: DataFrame, tenants: DataFrame, owners: DataFrame) -> DataFrame:
+    """All bills that the figures of ``owners`` and of their ``tenants`` need, and few others.
+
+    A tenant's figures take in every bill that names the tenant, also one that
+    another owner entered. So that owner's bills stay as well.
+    """
+    entered_by = bills.join(tenants, "tenant_id", "left_semi").select("user_id")
+    kept = owners.select("user_id").unionByName(entered_by).distinct().withColumnRenamed("user_id", "__owner")
+    # Bills without an owner count for the tenants they name.
+    return bills.join(kept, F.col("user_id").eqNullSafe(F.col("__owner")), "left_semi")
+
+
 def bill_totals(reconciled: DataFrame) -> DataFrame:
     """What the summary takes from bills, for each tenant that has any."""
     return reconciled.groupBy("tenant_id").agg(

@@ -458,8 +458,9 @@ def build_chat_requests_job(spark: SparkSession, table_dir: str, run_dir: str, a
                             preamble: str = context.DEFAULT_PREAMBLE) -> JobResult:
     """Write the batch-inference dataset as gzipped JSON lines."""
     t = Tables(spark, table_dir)
-    messages = conversations.dedupe_messages(t.messages)
-    ds = context.build_chat_requests(q.classified_requests(t, as_of), messages, *q.prompt_parts(t, messages), preamble)
+    messages = materialize(conversations.dedupe_messages(t.messages))
+    reach = materialize(context.reaching_model(q.classified_requests(t, as_of, messages)))
+    ds = context.build_chat_requests(reach, messages, *q.prompt_parts(t, messages, reach), preamble)
     res = JobResult()
     # An owner's document stands in each of the owner's prompts, so they shrink to a fraction.
     _write(res, ds, run_dir, "chat_requests", fmt="json", compression="gzip")
@@ -478,6 +479,7 @@ def build_chat_requests(spark: SparkSession, table_dir: str) -> DataFrame:
 def owner_context_size_report(spark: SparkSession, table_dir: str) -> DataFrame:
     """Sizes of each owner's context document and chat prompts, to find those that outgrow the model's window."""
     t = Tables(spark, table_dir)
-    messages, rec = conversations.dedupe_messages(t.messages), q.bills_in_context(t)
-    sizes = context.chat_request_sizes(q.classified_requests(t), messages, *q.prompt_parts(t, messages, rec))
-    return context.context_sizes(t.tenants, q.owner_context(t, rec), sizes)
+    messages = materialize(conversations.dedupe_messages(t.messages))
+    reach = materialize(context.reaching_model(q.classified_requests(t, messages=messages)))
+    sizes = context.chat_request_sizes(reach, messages, *q.prompt_parts(t, messages, reach))
+    return context.context_sizes(t.tenants, q.owner_context(t), sizes)

@@ -7,6 +7,7 @@ from meterflow.plans import jobs
 from meterflow.plans import queries as query
 from meterflow.plans.tables import Tables
 from meterflow.session import materialize
+from tests.builders import make
 
 
 def test_parts_hold_every_tenant_once(spark, sf0001):
@@ -90,3 +91,24 @@ def test_questions_that_name_the_same_share_their_notes(spark):
     reach = spark.createDataFrame([(r, 1, ["r1", "t2"]) for r in range(40)] + [(99, 1, None)], "request_id long, user_id long, named array<string>")
     notes = spark.createDataFrame([(t, 10) for t in range(5)], "tenant_id long, n int")
     assert sorted(r.tenant_id for r in context._asked(reach, known, notes).collect()) == [0, 1, 2, 3, 4]
+
+
+def test_only_bills_that_count_for_the_owners_are_kept(spark):
+    # Owner 2 entered a bill for a tenant of owner 1; bill 5 has no owner, and bills 6 and 7 are nobody's concern here.
+    bills = make(spark, "bills", [{"bill_id": b, "user_id": u, "tenant_id": t} for b, u, t in
+                                  [(1, 1, 10), (2, 1, 99), (3, 2, 10), (4, 2, 20), (5, None, 10), (6, 3, 30), (7, 3, 99)]])
+    tenants = make(spark, "tenants", [{"tenant_id": 10, "user_id": 1}, {"tenant_id": 10, "user_id": 1}])
+    kept = reports.bills_that_count(bills, tenants, spark.createDataFrame([(1,)], "user_id long"))
+    assert sorted(r.bill_id for r in kept.collect()) == [1, 2, 3, 4, 5]
+
+
+def test_documents_are_made_for_owners_whose_requests_reach_the_model(spark, sf0001):
+    t = Tables(spark, sf0001)
+    messages = conversations.dedupe_messages(t.messages)
+    reach = materialize(context.reaching_model(query.classified_requests(t, messages=messages)))
+    asking = {r.user_id for r in reach.collect()}
+    documents, named, known, _ = query.prompt_parts(t, messages, reach)
+    with_tenants = {r.user_id for r in t.tenants.collect()}
+    assert {r.user_id for r in known.collect()} == asking & with_tenants < with_tenants
+    assert asking & with_tenants <= {r.user_id for r in documents.collect()}
+    assert {r.request_id for r in named.collect()} <= {r.request_id for r in reach.collect()}
