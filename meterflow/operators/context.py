Context documents: total bills once and deal most owners' lines once

Symptom: owner_context_size_report shuffled over ten times its input.
Evidence: Spark's event log, 0.07 GB, joins never broadcast: 809 MB written. 198 MB of it moved the document lines twice, first to number them and then to put parts together. Bills were also priced, matched with payments and totalled twice, for the documents and again for the prompts.
Fix: Both kinds of documents use the same stored figures. Lines are dealt by owner, which serves numbering and parts alike; only owners with over 50,000 lines are still split over tasks. Their ids are broadcast, at most one for each 50,000 lines.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1908 -> 1530 s, shuffle 9.34 -> 5.58 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.59 GB, longest task 31 -> 26 s, peak JVM execution memory of a task 491 -> 336 MB; at 6 GB of input CPU 7448 -> 5722 s, shuffle 65.05 -> 39.50 GB, spill 0.00 -> 0.00 GB, read 4.52 -> 3.53 GB, longest task 55 -> 48 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1372 -> 1545 s, shuffle 8.72 -> 5.44 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.61 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 457 -> 336 MB.

@@ -20,6 +20,8 @@ from meterflow.session import materialize
 
 # Lines in one part of a context document.
 PART_ITEMS = 200
+# One task numbers the lines of an owner with up to this many.
+OWNER_ITEMS = 50_000
 
 OPENING = ("Money is in rupees and use in units of electricity. What is open is what was billed and not yet paid; less than 0 was paid in advance. "
            "A tenant who isn't here has moved out.")
@@ -58,17 +60,34 @@ def _items(df: DataFrame, section: int, text: Column, order: Column | None = Non
                      (F.lit(0) if item_id is None else item_id).cast("long").alias("item_id"), text.alias("text"))
 
 
-def in_parts(items: DataFrame, headings: list[str], opening: str = "", part_items: int = PART_ITEMS) -> DataFrame:
+def _numbered(items: DataFrame, owner_items: int) -> tuple[DataFrame, DataFrame]:
+    """The items of small and of large owners with their ``place`` in the owner's document.
+
+    Most owners' items are dealt by owner, and so are their parts, which
+    then need no second shuffle. Only owners with over ``owner_items`` items are
+    numbered by ``position``, which splits them over tasks.
+    """
+    order = ["section", "order", "item_id"]
+    stored = materialize(items)
+    # At most one owner for every ``owner_items`` items.
+    large = F.broadcast(stored.groupBy(F.col("user_id").alias("__large")).agg(F.count("*").alias("n")).where(F.col("n") > owner_items).select("__large"))
+    is_large = F.col("user_id").eqNullSafe(F.col("__large"))
+    block = F.struct("section", "order", F.floor(F.col("item_id") / 1000).alias("block"))
+    small = stored.join(large, is_large, "left_anti").withColumn("place", F.row_number().over(Window.partitionBy("user_id").orderBy(*order)).cast("long"))
+    return small, position(stored.join(large, is_large, "left_semi"), ["user_id"], order, block, "place")
+
+
+def in_parts(items: DataFrame, headings: list[str], opening: str = "", part_items: int = PART_ITEMS, owner_items: int = OWNER_ITEMS) -> DataFrame:
     """Each owner's items in numbered parts of at most ``part_items`` lines: user_id, part, items, context.
 
     Every item stands in exactly one part. A part repeats the opening and the
-    headings of its own sections, so it can be read alone. Items are
-    numbered by ``position``, so no task holds all items of a large owner.
+    headings of its own sections, so it can be read alone. No task holds all
+    items of an owner with over ``owner_items``.
     """
-    block = F.struct("section", "order", F.floor(F.col("item_id") / 1000).alias("block"))
-    numbered = position(items, ["user_id"], ["section", "order", "item_id"], block, "place")
-    parts = (numbered.withColumn("part", F.floor((F.col("place") - 1) / part_items).cast("long") + 1)
-             .groupBy("user_id", "part").agg(F.sort_array(F.collect_list(F.struct("place", "section", "text"))).alias("lines")))
+    small, large = (numbered.withColumn("part", F.floor((F.col("place") - 1) / part_items).cast("long") + 1)
+                    .groupBy("user_id", "part").agg(F.sort_array(F.collect_list(F.struct("place", "section", "text"))).alias("lines"))
+                    for numbered in _numbered(items, owner_items))
+    parts = small.unionByName(large)
     titles = F.array(*[F.lit(h) for h in headings])
     lines = F.transform("lines", lambda line, i: F.when(
         (i > 0) & (F.get("lines", i - 1)["section"] == line["section"]), line["text"])

@@ -32,7 +32,7 @@ def tenant_summary(tenants: DataFrame, reconciled: DataFrame) -> DataFrame:
 
 
 def bills_that_count(bills: DataFrame, tenants: DataFrame, owners: DataFrame) -> DataFrame:
-    """All bills that the figures of ``owners`` and of their ``tenants`` need, and few others.
+    """All bills, or months of bills, that the figures of ``owners`` and of their ``tenants`` need, and few others.
 
     A tenant's figures take in every bill that names the tenant, also one that
     another owner entered. So that owner's bills stay as well.

@@ -481,5 +481,7 @@ def owner_context_size_report(spark: SparkSession, table_dir: str) -> DataFrame:
     t = Tables(spark, table_dir)
     messages = materialize(conversations.dedupe_messages(t.messages))
     reach = materialize(context.reaching_model(q.classified_requests(t, messages=messages)))
-    sizes = context.chat_request_sizes(reach, messages, *q.prompt_parts(t, messages, reach))
-    return context.context_sizes(t.tenants, q.owner_context(t), sizes)
+    summary, recent, monthly = q.context_figures(t, q.bills_in_context(t))
+    figures = summary, materialize(recent), materialize(monthly)
+    sizes = context.chat_request_sizes(reach, messages, *q.prompt_parts(t, messages, reach, figures))
+    return context.context_sizes(t.tenants, q.owner_context(t, figures), sizes)

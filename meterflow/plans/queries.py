@@ -373,11 +373,14 @@ def daily_active_askers_approx(spark: SparkSession, table_dir: str) -> DataFrame
 # ----------------------------------------------------------------------------
 # assistant context
 
-def owner_context(t: Tables, rec: DataFrame | None = None) -> DataFrame:
-    rec = bills_in_context(t) if rec is None else rec
-    summ = materialize(summary_of(t, rec))
-    return context.build_owner_context(reports.owner_stats(summ), summ, reports.recent_bills(rec, t.tenants),
-                                       reports.monthly_history(rec), t.tenants)
+def owner_context(t: Tables, figures: tuple[DataFrame, DataFrame, DataFrame] | None = None) -> DataFrame:
+    summ, recent, monthly = context_figures(t, bills_in_context(t)) if figures is None else figures
+    return context.build_owner_context(reports.owner_stats(summ), summ, recent, monthly, t.tenants)
+
+
+def context_figures(t: Tables, rec: DataFrame, tenants: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What all context documents show: the tenant summary (stored), each owner's newest bills, and the months."""
+    return materialize(summary_of(t, rec, tenants)), reports.recent_bills(rec, t.tenants), reports.monthly_history(rec)
 
 
 def bills_in_context(t: Tables, bills: DataFrame | None = None) -> DataFrame:
@@ -385,18 +388,25 @@ def bills_in_context(t: Tables, bills: DataFrame | None = None) -> DataFrame:
     return materialize(reconciled(t, bills).select("bill_id", "user_id", "tenant_id", "bill_date", "units", "amount", "paid", "status", "pump", "slab", "notes"))
 
 
-def prompt_parts(t: Tables, messages: DataFrame, reach: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+def prompt_parts(t: Tables, messages: DataFrame, reach: DataFrame,
+                 figures: tuple[DataFrame, DataFrame, DataFrame] | None = None) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """What the prompts of the requests in ``reach`` are made of.
 
     These are each owner's short document, the names and rooms in questions,
     those of each tenant, and the notes on each tenant. Owners without such a
-    request are left out from the start.
+    request are left out from the start. ``figures`` are stored
+    :func:`context_figures` of all owners, if there are any.
     """
     owners = reach.select("user_id").distinct()
     tenants = materialize(t.tenants.join(owners, "user_id", "left_semi"))
-    rec = bills_in_context(t, reports.bills_that_count(t.bills, tenants, owners))
-    summ, monthly = materialize(summary_of(t, rec, tenants)), materialize(reports.monthly_history(rec))
-    documents = context.build_prompt_context(reports.owner_stats(summ), summ, reports.recent_bills(rec, t.tenants), monthly)
+    if figures is None:
+        rec = bills_in_context(t, reports.bills_that_count(t.bills, tenants, owners))
+        summ, recent, monthly = context_figures(t, rec, tenants)
+    else:
+        summ, recent = (f.join(owners, "user_id", "left_semi") for f in figures[:2])
+        monthly = reports.bills_that_count(figures[2], tenants, owners)
+    monthly = materialize(monthly)
+    documents = context.build_prompt_context(reports.owner_stats(summ), summ, recent, monthly)
     known = materialize(questions.tenant_values(tenants, ("name", "room")))
     requests = t.requests.join(reach, "request_id", "left_semi")
     return documents, questions.named_values(requests, messages, known), known, context.tenant_notes(summ, monthly)

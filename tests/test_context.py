@@ -1,6 +1,7 @@
 """Context documents leave nobody out, and prompts carry the right turns."""
 
 import json
+import re
 
 from meterflow.operators import context, conversations, reports
 from meterflow.plans import jobs
@@ -36,6 +37,19 @@ def test_part_repeats_its_headings(spark):
     assert found == {1: "Key\n\nOne\na\n\nTwo\nb\nc", 2: "Key\n\nTwo\nd"}
 
 
+def test_parts_are_the_same_however_owners_are_numbered(spark):
+    items = spark.createDataFrame([(u, n % 3, str(n % 5), n * 400, f"line {n}") for u, size in ((1, 30), (2, 9), (None, 12), (3, 1)) for n in range(size)],
+                                  "user_id long, section int, order string, item_id long, text string")
+    found = [{tuple(r) for r in context.in_parts(items, ["A", "B", "C"], part_items=4, owner_items=n).collect()} for n in (0, 10, 1000)]
+    assert len(found[0]) == 8 + 3 + 3 + 1 and found[0] == found[1] == found[2]
+
+
+def test_only_large_owners_lines_are_shuffled_again_for_their_parts(spark):
+    items = spark.createDataFrame([(1, 0, "", 1, "a")], "user_id long, section int, order string, item_id long, text string")
+    plan = context.in_parts(items, ["A"])._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"hashpartitioning\(user_id#\d+L, part#", plan)) == 1
+
+
 def test_history_is_the_trimmed_conversation_up_to_the_request(spark, sf0001):
     t = Tables(spark, sf0001)
     messages = conversations.dedupe_messages(t.messages)
