@@ -180,6 +180,22 @@ def _links_of_length(usable_rows: DataFrame, total: int, least_cosine: float, pi
     return found.unionByName(together)
 
 
+def unit_vectors(embeddings: DataFrame) -> DataFrame:
+    """Embeddings divided by their length, as vec_id and vector. The vector is NULL where it has no direction or a component that isn't a finite number.
+
+    What all components are divided by is passed on by ``aggregate``. As a
+    column of its own, it would be worked out again for each component.
+    """
+    value = F.transform("embedding", lambda x: x.cast("double"))
+    usable = F.coalesce((F.size("v") > 0) & ~F.exists("v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))), F.lit(False))
+    # Dividing by the largest component first keeps very large and very small vectors in range.
+    scaled = F.aggregate("v", F.lit(0.0), lambda largest, x: F.greatest(largest, F.abs(x)),
+                         lambda largest: F.when(largest > 0, F.transform("v", lambda x: x / largest)))
+    unit = F.aggregate("v", F.lit(0.0), lambda squares, x: squares + x * x, lambda squares: F.transform("v", lambda x: x / F.sqrt(squares)))
+    return (embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), value.alias("v"))
+            .withColumn("v", F.when(usable, scaled)).select("vec_id", unit.alias("vector")))
+
+
 def link_embeddings(embeddings: DataFrame, least_cosine: float = 0.95, pivots: int = 256, rows_per_cell: int = 8192) -> DataFrame:
     """Find all pairs of vectors with a cosine of at least ``least_cosine`` and group what they connect.
 
@@ -194,16 +210,7 @@ def link_embeddings(embeddings: DataFrame, least_cosine: float = 0.95, pivots: i
     ``pivots`` vectors, chosen by hash, are sent to every task; more of them
     catch smaller groups in balls. Results don't depend on them.
     """
-    value = F.transform("embedding", lambda x: x.cast("double"))
-    size = F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)
-    usable = F.coalesce((F.size("v") > 0) & ~F.exists("v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))), F.lit(False))
-    rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), value.alias("v"))
-    # Dividing by the largest component first keeps very large and very small vectors in range.
-    largest = F.array_max(F.transform("v", lambda x: F.abs(x)))
-    scaled = F.when(usable & (largest > 0), F.transform("v", lambda x: x / F.col("largest")))
-    rows = (rows.withColumn("largest", largest).withColumn("v", scaled).withColumn("length", F.sqrt(size))
-            .select(F.monotonically_increasing_id().alias("row"), "vec_id", F.transform("v", lambda x: x / F.col("length")).alias("vector")))
-    rows = materialize(rows)
+    rows = materialize(unit_vectors(embeddings).select(F.monotonically_increasing_id().alias("row"), "vec_id", "vector"))
     lengths = rows.filter("vector IS NOT NULL").groupBy(F.size("vector").alias("d")).agg(F.count("*").alias("n")).filter("n > 1").collect()
     if not lengths:
         return _result(rows, None, None)

@@ -5,6 +5,7 @@ import hashlib
 import math
 import os
 import random
+import re
 import sys
 import zlib
 from collections import defaultdict
@@ -185,6 +186,16 @@ def test_quality_without_labels_or_rows(spark):
     assert {r.score for r in quality_model.score_quality(table, model).collect()} == {0.5}
 
 
+def test_unit_vectors_of_odd_embeddings(spark):
+    inf = math.inf
+    odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-inf, 1.0], [1e-300, 0.0], [3e300, -4e300], [5e-324], [-0.0, -2.0], [3.0, 4.0], [3.0, 4.0]]
+    rows = spark.createDataFrame([(None if n == 10 else n, v) for n, v in enumerate(odd)], "vec_id long, embedding array<double>")
+    found = embedding_links.unit_vectors(rows)
+    assert [r.vector for r in found.coalesce(1).collect()] == [None] * 6 + [[1.0, 0.0], pytest.approx([0.6, -0.8]), [1.0], [-0.0, -1.0]] + [pytest.approx([0.6, 0.8])] * 2
+    # No component is divided by a total that is worked out for it alone.
+    assert not re.search(r"/ (SQRT\()?(aggregate|array_max)\(", found._jdf.queryExecution().optimizedPlan().toString())
+
+
 @pytest.mark.parametrize("pivots,cell", [(1, 10_000), (40, 30)])
 def test_embedding_links_match_all_pairs(spark, pivots, cell):
     rng = np.random.default_rng(10)
